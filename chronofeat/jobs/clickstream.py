@@ -132,3 +132,85 @@ def shipment_supplier_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Each line item with its supplier's quantity on the latest ship date at or before its own."""
     spine = lineitem(spark, folder).select("l_orderkey", "l_suppkey", F.col("l_shipdate").alias("event_timestamp"))
     return get_historical_features(spark, spine, [supplier_daily_view(folder)], ["supplier_daily:total_quantity"])
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what each job above
+# returns, written as join-then-rank so that it is independent of the sweep. Full ties of event and
+# created time are broken by the greatest feature values, as the engine does.
+
+PURCHASE_RECENT_ACTIVITY_SQL = """
+WITH s AS (SELECT event_id, user_id, ts AS event_timestamp, row_number() OVER () AS rid
+           FROM events WHERE event_type = 'purchase'),
+     f AS (SELECT user_id, ts, value, event_type FROM events
+           WHERE event_type IS NOT NULL AND event_type <> 'purchase')
+SELECT s.event_timestamp, s.event_id, s.user_id,
+       f.value AS activity__value, f.event_type AS activity__event_type
+FROM s LEFT JOIN f ON f.user_id = s.user_id
+  AND f.ts BETWEEN s.event_timestamp - INTERVAL 12 HOUR AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid
+  ORDER BY f.ts DESC NULLS LAST, f.value DESC NULLS LAST, f.event_type DESC NULLS LAST) = 1
+"""
+
+PURCHASE_LAST_ACTIVITY_SQL = """
+WITH s AS (SELECT event_id, user_id, ts AS event_timestamp, row_number() OVER () AS rid
+           FROM events WHERE event_type = 'purchase'),
+     f AS (SELECT user_id, ts, value, event_type FROM events
+           WHERE event_type IS NOT NULL AND event_type <> 'purchase')
+SELECT s.event_timestamp, s.event_id, s.user_id,
+       f.value AS activity__value, f.event_type AS activity__event_type
+FROM s LEFT JOIN f ON f.user_id = s.user_id AND f.ts <= s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid
+  ORDER BY f.ts DESC NULLS LAST, f.value DESC NULLS LAST, f.event_type DESC NULLS LAST) = 1
+"""
+
+PURCHASE_DAILY_VALUE_SQL = """
+WITH s AS (SELECT event_id, user_id, ts AS event_timestamp, row_number() OVER () AS rid
+           FROM events WHERE event_type = 'purchase'),
+     f AS (SELECT user_id, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS day, ts, value FROM events
+           WHERE event_type IS NOT NULL AND event_type <> 'purchase')
+SELECT s.event_timestamp, s.event_id, s.user_id, f.value AS daily__value
+FROM s LEFT JOIN f ON f.user_id = s.user_id
+  AND f.day BETWEEN s.event_timestamp - INTERVAL 2 DAY AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid
+  ORDER BY f.day DESC NULLS LAST, f.ts DESC NULLS LAST, f.value DESC NULLS LAST) = 1
+"""
+
+PURCHASE_ERROR_COUNT_SQL = """
+WITH s AS (SELECT event_id, user_id, ts AS event_timestamp, row_number() OVER () AS rid
+           FROM events WHERE event_type = 'purchase'),
+     f AS (SELECT max(ts) AS ts, count(*) AS error_count FROM events
+           WHERE event_type = 'error' AND ts IS NOT NULL GROUP BY CAST(ts AS DATE))
+SELECT s.event_timestamp, s.event_id, s.user_id, f.error_count AS errors__error_count
+FROM s LEFT JOIN f ON f.ts <= s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.ts DESC NULLS LAST, f.error_count DESC NULLS LAST) = 1
+"""
+
+PURCHASE_TRAINING_SET_SQL = """
+WITH s AS (SELECT event_id, user_id, ts AS event_timestamp, row_number() OVER () AS rid
+           FROM events WHERE event_type = 'purchase'),
+     f AS (SELECT user_id, ts, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS day, value, event_type FROM events
+           WHERE event_type IS NOT NULL AND event_type <> 'purchase'),
+     a AS (SELECT s.rid, f.value, f.event_type FROM s LEFT JOIN f ON f.user_id = s.user_id
+             AND f.ts BETWEEN s.event_timestamp - INTERVAL 12 HOUR AND s.event_timestamp
+           QUALIFY row_number() OVER (PARTITION BY s.rid
+             ORDER BY f.ts DESC NULLS LAST, f.value DESC NULLS LAST, f.event_type DESC NULLS LAST) = 1),
+     d AS (SELECT s.rid, f.value FROM s LEFT JOIN f ON f.user_id = s.user_id
+             AND f.day BETWEEN s.event_timestamp - INTERVAL 2 DAY AND s.event_timestamp
+           QUALIFY row_number() OVER (PARTITION BY s.rid
+             ORDER BY f.day DESC NULLS LAST, f.ts DESC NULLS LAST, f.value DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.event_id, s.user_id, a.value AS activity__value,
+       a.event_type AS activity__event_type, d.value AS daily__value
+FROM s JOIN a USING (rid) JOIN d USING (rid)
+"""
+
+SHIPMENT_SUPPLIER_QUANTITY_SQL = """
+WITH s AS (SELECT l_orderkey, l_suppkey, l_shipdate AS event_timestamp, row_number() OVER () AS rid
+           FROM lineitem),
+     f AS (SELECT l_suppkey, l_shipdate, sum(l_quantity) AS total_quantity FROM lineitem
+           WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL GROUP BY l_suppkey, l_shipdate)
+SELECT s.event_timestamp, s.l_orderkey, s.l_suppkey, f.total_quantity AS supplier_daily__total_quantity
+FROM s LEFT JOIN f ON f.l_suppkey = s.l_suppkey
+  AND f.l_shipdate BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid
+  ORDER BY f.l_shipdate DESC NULLS LAST, f.total_quantity DESC NULLS LAST) = 1
+"""

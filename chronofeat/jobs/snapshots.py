@@ -227,3 +227,177 @@ def activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     materialize(store, history, datetime(2024, 1, 10), datetime(2024, 1, 20))
     store.merge(window_filter(history, "event_timestamp", datetime(2024, 1, 20), None))
     return store.read()
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what each job above
+# returns. "Newest" orders by event time, then created time (null lowest), then the row's values.
+
+_DRIVER_NEWEST = (
+    "ORDER BY event_timestamp DESC, created DESC NULLS LAST, conv_rate DESC NULLS LAST, "
+    "acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST"
+)
+
+MATERIALIZE_LATEST_SQL = f"""
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats
+WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2025-03-01' AND event_timestamp < TIMESTAMP '2025-06-01'
+QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1
+"""
+
+MATERIALIZE_INCREMENTAL_SQL = f"""
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats
+WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2024-04-01' AND event_timestamp < TIMESTAMP '2025-06-01'
+QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1
+"""
+
+MATERIALIZE_DAILY_REPLAY_SQL = f"""
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats
+WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2024-01-02' AND event_timestamp < TIMESTAMP '2025-07-01'
+QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1
+"""
+
+SNAPSHOT_UPSERT_SQL = f"""
+WITH old AS (SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips, 0 AS p
+             FROM driver_stats
+             WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2025-01-01'
+               AND event_timestamp < TIMESTAMP '2025-06-01'
+             QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1),
+     batch AS (SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips, 1 AS p
+               FROM driver_updates WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips
+FROM (SELECT * FROM old UNION ALL SELECT * FROM batch)
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created DESC NULLS LAST, p DESC,
+  conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) = 1
+"""
+
+_DRIVER_SNAPSHOT = f"""
+  snap AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1)"""
+
+LATEST_FEATURE_LOOKUP_SQL = f"""
+WITH {_DRIVER_SNAPSHOT}
+SELECT r.request_id, r.driver_id, snap.event_timestamp, snap.conv_rate, snap.acc_rate, snap.avg_daily_trips
+FROM lookup_requests r LEFT JOIN snap ON snap.driver_id = r.driver_id
+"""
+
+MULTI_VIEW_LOOKUP_SQL = f"""
+WITH {_DRIVER_SNAPSHOT},
+  cs AS (SELECT * FROM customer_stats WHERE customer_id IS NOT NULL AND event_ts IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_ts DESC, created_ts DESC NULLS LAST,
+           current_balance DESC NULLS LAST, avg_passenger_count DESC NULLS LAST,
+           lifetime_trip_count DESC NULLS LAST) = 1)
+SELECT r.request_id, r.driver_id, r.customer_id, snap.conv_rate, snap.acc_rate, snap.avg_daily_trips,
+       cs.current_balance, cs.avg_passenger_count, cs.lifetime_trip_count
+FROM lookup_requests r LEFT JOIN snap ON snap.driver_id = r.driver_id LEFT JOIN cs ON cs.customer_id = r.customer_id
+"""
+
+ONLINE_OFFLINE_CONSISTENCY_SQL = f"""
+WITH online AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL
+                  AND event_timestamp >= TIMESTAMP '2025-07-01' - INTERVAL 365 DAY
+                  AND event_timestamp < TIMESTAMP '2025-07-01'
+                QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1),
+     offline AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL
+                  AND event_timestamp BETWEEN TIMESTAMP '2025-07-01' - INTERVAL 365 DAY AND TIMESTAMP '2025-07-01'
+                QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1)
+SELECT r.request_id, r.driver_id, online.conv_rate AS online_conv_rate, offline.conv_rate AS offline_conv_rate
+FROM lookup_requests r LEFT JOIN online ON online.driver_id = r.driver_id
+LEFT JOIN offline ON offline.driver_id = r.driver_id
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2025-01-01'
+             AND event_timestamp < TIMESTAMP '2025-04-01'
+           QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1),
+     b AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2025-01-01'
+             AND event_timestamp < TIMESTAMP '2025-06-01'
+           QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1)
+SELECT b.driver_id,
+       CASE WHEN a.driver_id IS NULL THEN 'added'
+            WHEN b.event_timestamp > a.event_timestamp
+              OR (b.event_timestamp = a.event_timestamp AND b.created IS NOT NULL
+                  AND (a.created IS NULL OR b.created > a.created)) THEN 'updated'
+            ELSE 'unchanged' END AS status,
+       a.event_timestamp AS old_event_time, b.event_timestamp AS new_event_time
+FROM b LEFT JOIN a ON a.driver_id = b.driver_id
+"""
+
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats
+WHERE driver_id IS NOT NULL
+  AND event_timestamp BETWEEN TIMESTAMP '2025-05-01' - INTERVAL 365 DAY AND TIMESTAMP '2025-05-01'
+QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1
+"""
+
+SNAPSHOT_STALENESS_SQL = """
+SELECT driver_id, max(event_timestamp) AS latest_event_time,
+       CAST(floor(date_diff('microsecond', max(event_timestamp), TIMESTAMP '2025-07-01') / 1000000.0) AS BIGINT)
+         AS age_seconds,
+       max(event_timestamp) < TIMESTAMP '2025-07-01' - INTERVAL 365 DAY AS expired
+FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY driver_id
+"""
+
+CUSTOMER_SNAPSHOT_SQL = """
+SELECT * FROM customer_stats
+WHERE customer_id IS NOT NULL AND event_ts >= TIMESTAMP '2025-03-01' AND event_ts < TIMESTAMP '2025-06-01'
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_ts DESC, created_ts DESC NULLS LAST,
+  current_balance DESC NULLS LAST, avg_passenger_count DESC NULLS LAST, lifetime_trip_count DESC NULLS LAST) = 1
+"""
+
+ZONE_SNAPSHOT_SQL = """
+SELECT * FROM driver_zone_stats
+WHERE driver_id IS NOT NULL AND zone IS NOT NULL AND event_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY driver_id, zone ORDER BY event_timestamp DESC, created DESC NULLS LAST,
+  trips_in_zone DESC NULLS LAST, avg_wait_minutes DESC NULLS LAST) = 1
+"""
+
+LATE_DATA_BACKFILL_SQL = f"""
+WITH seen AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND created IS NOT NULL AND (
+                (event_timestamp >= TIMESTAMP '2024-04-01' AND event_timestamp < TIMESTAMP '2025-04-01'
+                 AND created < TIMESTAMP '2025-04-01')
+             OR (event_timestamp >= TIMESTAMP '2025-04-01' AND event_timestamp < TIMESTAMP '2025-06-01'
+                 AND created < TIMESTAMP '2025-06-01'))),
+     i AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1),
+     f AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2024-04-01'
+             AND event_timestamp < TIMESTAMP '2025-06-01'
+           QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1)
+SELECT f.driver_id, f.event_timestamp, f.created, f.conv_rate, f.acc_rate, f.avg_daily_trips
+FROM f LEFT JOIN i ON i.driver_id = f.driver_id
+WHERE i.driver_id IS NULL OR f.event_timestamp IS DISTINCT FROM i.event_timestamp
+   OR f.created IS DISTINCT FROM i.created
+"""
+
+_ACTIVITY_NEWEST = "ORDER BY ts DESC, value DESC NULLS LAST, event_type DESC NULLS LAST"
+
+ACTIVITY_SNAPSHOT_SQL = f"""
+SELECT user_id, ts AS event_timestamp, value, event_type FROM events
+WHERE event_type IS NOT NULL AND event_type <> 'purchase' AND user_id IS NOT NULL
+  AND ts >= TIMESTAMP '2024-01-10' AND ts < TIMESTAMP '2024-01-20'
+QUALIFY row_number() OVER (PARTITION BY user_id {_ACTIVITY_NEWEST}) = 1
+"""
+
+ACTIVITY_INCREMENTAL_SNAPSHOT_SQL = f"""
+SELECT user_id, ts AS event_timestamp, value, event_type FROM events
+WHERE event_type IS NOT NULL AND event_type <> 'purchase' AND user_id IS NOT NULL
+  AND ts >= TIMESTAMP '2024-01-09 12:00:00' AND ts < TIMESTAMP '2024-01-20'
+QUALIFY row_number() OVER (PARTITION BY user_id {_ACTIVITY_NEWEST}) = 1
+"""
+
+ACTIVITY_LOOKUP_SQL = f"""
+WITH snap AS (SELECT user_id, ts AS event_timestamp, value, event_type FROM events
+              WHERE event_type IS NOT NULL AND event_type <> 'purchase' AND user_id IS NOT NULL
+                AND ts >= TIMESTAMP '2024-01-10' AND ts < TIMESTAMP '2024-01-20'
+              QUALIFY row_number() OVER (PARTITION BY user_id {_ACTIVITY_NEWEST}) = 1),
+     k AS (SELECT DISTINCT user_id FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL)
+SELECT k.user_id, snap.event_timestamp, snap.value, snap.event_type FROM k LEFT JOIN snap USING (user_id)
+"""
+
+ACTIVITY_UPSERT_SQL = """
+WITH rows AS (SELECT user_id, ts, value, event_type FROM events
+              WHERE event_type IS NOT NULL AND event_type <> 'purchase' AND user_id IS NOT NULL AND ts IS NOT NULL),
+     old AS (SELECT *, 0 AS p FROM rows WHERE ts >= TIMESTAMP '2024-01-10' AND ts < TIMESTAMP '2024-01-20'
+             QUALIFY row_number() OVER (PARTITION BY user_id
+               ORDER BY ts DESC, value DESC NULLS LAST, event_type DESC NULLS LAST) = 1),
+     batch AS (SELECT *, 1 AS p FROM rows WHERE ts >= TIMESTAMP '2024-01-20')
+SELECT user_id, ts AS event_timestamp, value, event_type FROM (SELECT * FROM old UNION ALL SELECT * FROM batch)
+QUALIFY row_number() OVER (PARTITION BY user_id
+  ORDER BY ts DESC, p DESC, value DESC NULLS LAST, event_type DESC NULLS LAST) = 1
+"""

@@ -216,3 +216,274 @@ def request_time_features(spark: SparkSession, folder: str) -> DataFrame:
     views = [R.driver_hourly_stats(folder), R.customer_profile(folder)]
     refs = ["driver_hourly_stats:conv_rate", "driver_hourly_stats:acc_rate", "customer_profile:current_balance"]
     return get_historical_features(spark, spine, views, refs)
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what each job above
+# returns, written as join-then-rank so that it is independent of the sweep. ``rid`` tells duplicate
+# spine rows apart. Full ties of event and created time go to the greatest feature values.
+
+ASOF_JOIN_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
+SELECT s.event_timestamp, s.order_id, s.customer_id,
+       f.current_balance AS customer_profile__current_balance,
+       f.avg_passenger_count AS customer_profile__avg_passenger_count,
+       f.lifetime_trip_count AS customer_profile__lifetime_trip_count
+FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id AND f.event_ts <= s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST, f.created_ts DESC NULLS LAST,
+  f.current_balance DESC NULLS LAST, f.avg_passenger_count DESC NULLS LAST, f.lifetime_trip_count DESC NULLS LAST) = 1
+"""
+
+ENTITY_JOIN_KEYS_SQL = ASOF_JOIN_SQL
+
+ASOF_JOIN_TTL_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       f.conv_rate AS driver_recent_stats__conv_rate, f.acc_rate AS driver_recent_stats__acc_rate,
+       f.avg_daily_trips AS driver_recent_stats__avg_daily_trips
+FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+  AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 6 HOUR AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1
+"""
+
+ASOF_JOIN_CREATED_TIEBREAK_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       f.event_timestamp AS version_event_time, f.created AS version_created,
+       f.conv_rate AS driver_hourly_stats__conv_rate, f.acc_rate AS driver_hourly_stats__acc_rate,
+       f.avg_daily_trips AS driver_hourly_stats__avg_daily_trips
+FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+  AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1
+"""
+
+ASOF_JOIN_COMPOSITE_KEY_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.zone,
+       f.trips_in_zone AS driver_zone_hourly__trips_in_zone, f.avg_wait_minutes AS driver_zone_hourly__avg_wait_minutes
+FROM s LEFT JOIN driver_zone_stats f ON f.driver_id = s.driver_id AND f.zone = s.zone
+  AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.trips_in_zone DESC NULLS LAST, f.avg_wait_minutes DESC NULLS LAST) = 1
+"""
+
+ASOF_JOIN_KEYLESS_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
+SELECT s.event_timestamp, s.order_id,
+       f.active_drivers AS market__active_drivers, f.open_requests AS market__open_requests,
+       f.surge_multiplier AS market__surge_multiplier, f.weather AS market__weather
+FROM s LEFT JOIN market_conditions f ON f.event_timestamp <= s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.active_drivers DESC NULLS LAST, f.open_requests DESC NULLS LAST, f.surge_multiplier DESC NULLS LAST,
+  f.weather DESC NULLS LAST) = 1
+"""
+
+INTERVAL_JOIN_SQL = """
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       f.event_timestamp AS version_event_time, f.created AS version_created, f.conv_rate
+FROM order_spine s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+  AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 1 HOUR AND s.event_timestamp
+"""
+
+_DRIVER_365 = """
+  d AS (SELECT s.rid, f.conv_rate, f.acc_rate, f.avg_daily_trips FROM s LEFT JOIN driver_stats f
+          ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST,
+          f.avg_daily_trips DESC NULLS LAST) = 1)"""
+
+_CUSTOMER_7 = """
+  c AS (SELECT s.rid, f.current_balance, f.avg_passenger_count, f.lifetime_trip_count FROM s
+          LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST,
+          f.avg_passenger_count DESC NULLS LAST, f.lifetime_trip_count DESC NULLS LAST) = 1)"""
+
+ASOF_JOIN_MULTI_SQL = (
+    """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),"""
+    + _DRIVER_365.replace("f.conv_rate, f.acc_rate, f.avg_daily_trips", "f.conv_rate").replace(
+        "f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST,\n          f.avg_daily_trips DESC NULLS LAST",
+        "f.conv_rate DESC NULLS LAST",
+    )
+    + """,
+  r AS (SELECT s.rid, f.avg_daily_trips FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 6 HOUR AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1),
+  c AS (SELECT s.rid, f.current_balance FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.customer_id, s.zone, s.order_is_success, s.request_context,
+       d.conv_rate AS driver_hourly_stats__conv_rate, r.avg_daily_trips AS driver_recent_stats__avg_daily_trips,
+       c.current_balance AS customer_profile__current_balance
+FROM s JOIN d USING (rid) JOIN r USING (rid) JOIN c USING (rid)
+"""
+)
+
+SPINE_TIME_BOUNDS_SQL = """
+SELECT min(event_timestamp) AS min_time, max(event_timestamp) AS max_time, count(*) AS n_rows FROM order_spine
+"""
+
+ON_DEMAND_FEATURES_SQL = (
+    """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),"""
+    + _DRIVER_365
+    + """
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       d.conv_rate AS driver_hourly_stats__conv_rate, d.acc_rate AS driver_hourly_stats__acc_rate,
+       CAST(d.conv_rate AS DOUBLE) * CAST(d.acc_rate AS DOUBLE) AS driver_quality__conv_x_acc,
+       dayofweek(s.event_timestamp) IN (0, 6) AS driver_quality__weekend_order
+FROM s JOIN d USING (rid)
+"""
+)
+
+DECLARED_TYPE_ENFORCEMENT_SQL = (
+    """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),"""
+    + _CUSTOMER_7
+    + """
+SELECT s.event_timestamp, s.order_id, s.customer_id,
+       CAST(c.current_balance AS DOUBLE) AS customer_profile__current_balance,
+       TRY_CAST(c.lifetime_trip_count AS INTEGER) AS customer_profile__lifetime_trip_count
+FROM s JOIN c USING (rid)
+"""
+)
+
+HISTORICAL_FEATURES_SQL = (
+    """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),"""
+    + _DRIVER_365
+    + ","
+    + _CUSTOMER_7
+    + """,
+  z AS (SELECT s.rid, f.trips_in_zone, f.avg_wait_minutes FROM s LEFT JOIN driver_zone_stats f
+          ON f.driver_id = s.driver_id AND f.zone = s.zone
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.trips_in_zone DESC NULLS LAST, f.avg_wait_minutes DESC NULLS LAST) = 1),
+  m AS (SELECT s.rid, f.active_drivers, f.open_requests, f.surge_multiplier, f.weather FROM s
+          LEFT JOIN market_conditions f
+            ON f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 3 HOUR AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.active_drivers DESC NULLS LAST, f.open_requests DESC NULLS LAST,
+          f.surge_multiplier DESC NULLS LAST, f.weather DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.customer_id, s.zone, s.order_is_success, s.request_context,
+       d.conv_rate AS driver_hourly_stats__conv_rate, d.acc_rate AS driver_hourly_stats__acc_rate,
+       d.avg_daily_trips AS driver_hourly_stats__avg_daily_trips,
+       c.current_balance AS customer_profile__current_balance,
+       c.avg_passenger_count AS customer_profile__avg_passenger_count,
+       c.lifetime_trip_count AS customer_profile__lifetime_trip_count,
+       z.trips_in_zone AS driver_zone_hourly__trips_in_zone, z.avg_wait_minutes AS driver_zone_hourly__avg_wait_minutes,
+       m.active_drivers AS market__active_drivers, m.open_requests AS market__open_requests,
+       m.surge_multiplier AS market__surge_multiplier, m.weather AS market__weather
+FROM s JOIN d USING (rid) JOIN c USING (rid) JOIN z USING (rid) JOIN m USING (rid)
+"""
+)
+
+TRAINING_SET_EXPORT_SQL = HISTORICAL_FEATURES_SQL
+
+SPINE_FROM_SQL_SQL = """
+WITH s AS (SELECT order_id, driver_id, event_timestamp, row_number() OVER () AS rid
+           FROM order_spine WHERE order_is_success = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       f.conv_rate AS driver_hourly_stats__conv_rate, f.acc_rate AS driver_hourly_stats__acc_rate,
+       f.avg_daily_trips AS driver_hourly_stats__avg_daily_trips
+FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+  AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1
+"""
+
+SELECT_FEATURES_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+  d AS (SELECT s.rid, f.conv_rate, f.avg_daily_trips FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1),
+  c AS (SELECT s.rid, f.current_balance FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.customer_id, s.zone, s.order_is_success, s.request_context,
+       d.conv_rate AS driver_hourly_stats__conv_rate, d.avg_daily_trips AS driver_hourly_stats__avg_daily_trips,
+       c.current_balance AS customer_profile__current_balance
+FROM s JOIN d USING (rid) JOIN c USING (rid)
+"""
+
+FULL_FEATURE_NAMES_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+  d AS (SELECT s.rid, f.conv_rate FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST) = 1),
+  p AS (SELECT s.rid, f.conv_rate FROM s LEFT JOIN driver_updates f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id,
+       d.conv_rate AS driver_hourly_stats__conv_rate, p.conv_rate AS driver_pushed_stats__conv_rate
+FROM s JOIN d USING (rid) JOIN p USING (rid)
+"""
+
+SHORT_FEATURE_NAMES_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+  d AS (SELECT s.rid, f.conv_rate FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST) = 1),
+  c AS (SELECT s.rid, f.current_balance FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.customer_id, d.conv_rate, c.current_balance
+FROM s JOIN d USING (rid) JOIN c USING (rid)
+"""
+
+FIELD_MAPPING_SQL = """
+SELECT customer_id, event_ts AS event_timestamp, created_ts AS created, current_balance AS balance,
+       avg_passenger_count, lifetime_trip_count
+FROM customer_stats
+"""
+
+TIME_RANGE_FILTER_SQL = """
+SELECT * FROM driver_stats
+WHERE event_timestamp BETWEEN (SELECT min(event_timestamp) FROM order_spine) - INTERVAL 1 DAY
+                          AND (SELECT max(event_timestamp) FROM order_spine)
+"""
+
+SOURCE_SCAN_SQL = "SELECT * FROM driver_stats"
+
+SPINE_INTAKE_SQL = "SELECT * FROM order_spine"
+
+KEYLESS_TIME_BUCKETED_JOIN_SQL = """
+WITH s AS (SELECT ingested_at, driver_id, batch_id, row_number() OVER () AS rid FROM driver_updates)
+SELECT s.ingested_at, s.driver_id, s.batch_id,
+       f.active_drivers AS market__active_drivers, f.open_requests AS market__open_requests,
+       f.surge_multiplier AS market__surge_multiplier, f.weather AS market__weather
+FROM s LEFT JOIN market_conditions f
+  ON f.event_timestamp BETWEEN s.ingested_at - INTERVAL 3 HOUR AND s.ingested_at
+QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST, f.created DESC NULLS LAST,
+  f.active_drivers DESC NULLS LAST, f.open_requests DESC NULLS LAST, f.surge_multiplier DESC NULLS LAST,
+  f.weather DESC NULLS LAST) = 1
+"""
+
+REQUEST_TIME_FEATURES_SQL = """
+WITH s AS (SELECT *, requested_at AS event_timestamp, row_number() OVER () AS rid FROM lookup_requests),
+  d AS (SELECT s.rid, f.conv_rate, f.acc_rate FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST) = 1),
+  c AS (SELECT s.rid, f.current_balance FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST) = 1)
+SELECT s.requested_at, s.request_id, s.driver_id, s.customer_id,
+       d.conv_rate AS driver_hourly_stats__conv_rate, d.acc_rate AS driver_hourly_stats__acc_rate,
+       c.current_balance AS customer_profile__current_balance
+FROM s JOIN d USING (rid) JOIN c USING (rid)
+"""

@@ -25,7 +25,7 @@ from typing import Mapping, Optional, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
-from chronofeat.functions.ordering import newest_key, tie_hash
+from chronofeat.functions.ordering import newest_key, orderable, tie_key
 from chronofeat.functions.time import is_positive, micros
 
 SIDE_SOURCE = 0
@@ -67,10 +67,11 @@ def asof_match(
 ) -> DataFrame:
     """Attach to each spine row the chosen source version as one struct column ``out``.
 
-    The struct has fields ``t`` (event time), ``c`` (created time), ``f`` (a struct of the
-    feature values, whole and as stored) and ``h`` (the hash that breaks full ties); it is null
-    when no version qualifies. Spine columns are
-    returned unchanged and in order, followed by ``out``.
+    The struct has fields ``t`` (event time), ``c`` (created time) and ``f`` (a struct of the
+    feature values, whole and as stored); it is null when no version qualifies. Among versions
+    equal in event and created time, the one with the greatest values (in feature order, null
+    lowest, NaN highest) is chosen. Spine columns are returned unchanged and in order, followed by
+    ``out``.
 
     ``spine_keys`` name the spine's key columns when they differ from the source's ``keys``.
     ``prune`` first restricts the source to ``[min(t) - ttl, max(t)]`` of the spine, a filter that
@@ -117,12 +118,24 @@ def asof_match(
     kcols = [f"_k{i}" for i in range(len(keys))]
     key_types = [_field_type(source, k) for k in keys]
     created_col = F.col(created_time).cast(created_type) if created_time else F.lit(None).cast(created_type)
-    version = F.struct(
+    feature_types = [_field_type(source, f) for f in features]
+    sortable = all(orderable(t) for t in feature_types)
+    fields = [
         F.col(event_time).alias("t"),
         created_col.alias("c"),
         F.struct(*[F.col(f) for f in features]).alias("f"),
-        tie_hash([F.col(f) for f in features]).alias("h"),
-    )
+    ]
+    if not sortable:
+        fields.append(tie_key([F.col(f) for f in features], feature_types).alias("h"))
+    # The version struct sorts as (event time, created time, values): the newest sorts last and
+    # full ties are broken by the values themselves; unsortable values go through the hash ``h``.
+    version = F.struct(*fields)
+    if sortable:
+        version_order = [F.col("_v")]
+        seed_order = F.col("_v")
+    else:
+        version_order = [F.col("_c"), F.col("_v.h")]
+        seed_order = newest_key(F.col("_v.t"), F.col("_v.c"), tie=F.col("_v.h"))
 
     def bucket_of(c: Column) -> Column:
         return F.floor(micros(c, time_type) / F.lit(width_us)).cast("bigint")
@@ -150,7 +163,7 @@ def asof_match(
 
     # Seeds: the newest version from buckets before each (keys, bucket) the spine touches.
     per_bucket = src_b.groupBy(*kcols, "_b").agg(
-        F.max_by("_v", newest_key(F.col("_v.t"), F.col("_v.c"), tie=F.col("_v.h"))).alias("_v"),
+        F.max_by("_v", seed_order).alias("_v"),
         F.lit(1).alias("_o"),
     )
     sp_valid = aux_b
@@ -184,7 +197,6 @@ def asof_match(
             "_t",
             F.lit(SIDE_SOURCE).alias("_o"),
             F.col("_v.c").alias("_c"),
-            F.col("_v.h").alias("_h"),
             "_v",
             F.lit(None).cast(spine_type).alias("_s"),
         )
@@ -195,7 +207,6 @@ def asof_match(
         "_t",
         F.lit(SIDE_SPINE).alias("_o"),
         F.lit(None).cast(created_type).alias("_c"),
-        F.lit(None).cast("bigint").alias("_h"),
         F.lit(None).cast(version_type).alias("_v"),
         "_s",
     )
@@ -203,7 +214,7 @@ def asof_match(
 
     sweep = (
         Window.partitionBy(*kcols, "_b")
-        .orderBy("_t", "_o", "_c", "_h")
+        .orderBy(F.col("_t"), F.col("_o"), *version_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = F.last("_v", ignorenulls=True).over(sweep)

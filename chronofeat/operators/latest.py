@@ -11,13 +11,14 @@ from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from chronofeat.functions.ordering import newest_key, tie_hash
+from chronofeat.functions.ordering import newest_key, tie_key
 
 
-def _payload_hash(cols, keys, event_time, created_time):
-    # Hash of the non-key, non-time values: the same tie-break the as-of sweep uses.
+def _payload_tie(df, keys, event_time, created_time):
+    # The non-key, non-time values in column order: the same tie-break the as-of sweep uses.
     skip = {*keys, event_time, created_time}
-    return tie_hash([F.col(c) for c in cols if c not in skip])
+    vals = [f for f in df.schema.fields if f.name not in skip]
+    return tie_key([F.col(f.name) for f in vals], [f.dataType for f in vals])
 
 
 def latest_per_key(
@@ -31,7 +32,8 @@ def latest_per_key(
     """One row per key: the newest row (greatest event time, then created, null created lowest).
 
     Rows with a null event time never win; with ``drop_null_keys`` rows with a null key part are
-    dropped. Among full ties any one row is returned, whole. Columns keep their order and values.
+    dropped. Among full ties the row with the greatest values (column order, null lowest) wins,
+    whole, as in the as-of join. Columns keep their order and values.
     """
     keys = list(keys)
     cols = df.columns
@@ -40,7 +42,7 @@ def latest_per_key(
         for k in keys:
             src = src.where(F.col(k).isNotNull())
     created = F.col(created_time) if created_time else None
-    order = newest_key(F.col(event_time), created, tie=_payload_hash(cols, keys, event_time, created_time))
+    order = newest_key(F.col(event_time), created, tie=_payload_tie(df, keys, event_time, created_time))
     row = F.struct(*[F.col(c) for c in cols])
     if keys:
         agg = src.groupBy(*keys).agg(F.max_by(row, order).alias("_r"))
@@ -69,7 +71,7 @@ def merge_newest(
     inc = inc.where(F.col(event_time).isNotNull())
     both = stored.withColumn("_p", F.lit(0)).unionByName(inc.withColumn("_p", F.lit(1)))
     created = F.col(created_time) if created_time else None
-    order = newest_key(F.col(event_time), created, F.col("_p"), tie=_payload_hash(cols, keys, event_time, created_time))
+    order = newest_key(F.col(event_time), created, F.col("_p"), tie=_payload_tie(stored, keys, event_time, created_time))
     row = F.struct(*[F.col(c) for c in cols])
     agg = both.groupBy(*keys).agg(F.max_by(row, order).alias("_r"))
     return agg.select(*[F.col("_r").getField(c).alias(c) for c in cols])

@@ -200,3 +200,46 @@ def get_historical_features(
         final_features.append(name)
     others = [c for c in spine_df.columns if c != time_col]
     return result.select(time_col, *others, *final_features)
+
+
+def get_historical_versions(
+    spark: SparkSession,
+    spine: Any,
+    views: Sequence[FeatureView],
+    *,
+    event_time_column: Optional[str] = None,
+    prune: bool = True,
+) -> DataFrame:
+    """Like :func:`get_historical_features`, but one struct column ``{view}__version`` per view.
+
+    The struct holds the chosen version's event time ``t``, created time ``c`` and values ``f``, and
+    is null when no version qualifies -- which tells a miss apart from a match with null values.
+    """
+    spine_df = spine_intake(spark, spine)
+    time_col = event_time_column or infer_event_time(spine_df.schema)
+    result = spine_df
+    for view in views:
+        src_spec = view.source
+        cols = list(
+            dict.fromkeys(
+                [*view.join_keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *view.feature_names]
+            )
+        )
+        out = f"{view.name}__version"
+        if out in result.columns:
+            raise FeatureRefError(f"column {out!r} already exists")
+        result = asof_match(
+            result,
+            read_source(spark, src_spec, columns=cols),
+            spine_time=time_col,
+            event_time=src_spec.event_time,
+            keys=view.join_keys,
+            created_time=src_spec.created_time,
+            features=view.feature_names,
+            ttl=view.ttl,
+            bucket=view.bucket,
+            prune=prune,
+            out=out,
+            base_spine=spine_df,
+        )
+    return result
