@@ -25,14 +25,22 @@ def ts_literal(value: TimeLike, dtype: DataType = TimestampNTZType()) -> Column:
     return F.lit(text).cast(dtype.simpleString() if isinstance(dtype, TimestampNTZType) else "timestamp")
 
 
-def micros(col: Column, dtype: DataType) -> Column:
-    """Microseconds since the epoch, monotone in ``col``.
+def micros(col: Union[Column, str], dtype: DataType) -> Column:
+    """Microseconds since the epoch, monotone in the timestamp ``col``.
 
     For ``TIMESTAMP_NTZ`` this is built from the stored calendar fields, never through a zone
-    conversion, so a daylight-saving gap in the session zone cannot reorder values.
+    conversion, so a daylight-saving gap in the session zone cannot reorder values. ``col`` may be a
+    SQL reference such as ```_v`.`t``` -- then the whole expression is built in one call.
     """
     if isinstance(dtype, TimestampType):
-        return F.unix_micros(col)
+        return F.unix_micros(F.expr(col) if isinstance(col, str) else col)
+    if isinstance(col, str):
+        x = f"CAST({col} AS TIMESTAMP_NTZ)"
+        return F.expr(
+            f"CAST(unix_date(CAST({x} AS DATE)) AS BIGINT) * 86400000000"
+            f" + (CAST(hour({x}) AS BIGINT) * 3600 + CAST(minute({x}) AS BIGINT) * 60) * 1000000"
+            f" + CAST(date_part('SECOND', {x}) * 1000000 AS BIGINT)"
+        )
     c = col.cast("timestamp_ntz")
     day_us = F.unix_date(c.cast("date")).cast("bigint") * F.lit(86_400_000_000)
     clock_us = (F.hour(c).cast("bigint") * 3600 + F.minute(c).cast("bigint") * 60) * F.lit(1_000_000)
@@ -40,6 +48,11 @@ def micros(col: Column, dtype: DataType) -> Column:
     return day_us + clock_us + sec_us
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def interval(td: timedelta) -> Column:
     """A day-time interval literal."""
     return F.lit(td)

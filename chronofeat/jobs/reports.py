@@ -12,20 +12,21 @@ from chronofeat.plans.retrieval import get_historical_features, get_historical_v
 from chronofeat.sources.parquet import check_columns, read_source
 from chronofeat.workspace import job_folder
 
-# Validation rules of driver rows, in priority order: the first failing rule is the reason.
-DRIVER_RULES = (
-    ("null_key", F.col("driver_id").isNull()),
-    ("null_event_time", F.col("event_timestamp").isNull()),
-    ("rate_out_of_range", out_of_range(F.col("conv_rate"), 0, 1) | out_of_range(F.col("acc_rate"), 0, 1)),
-    ("negative_trips", F.col("avg_daily_trips") < 0),
-)
+def driver_rules():
+    """Validation rules of driver rows, in priority order: the first failing rule is the reason."""
+    return (
+        ("null_key", F.col("driver_id").isNull()),
+        ("null_event_time", F.col("event_timestamp").isNull()),
+        ("rate_out_of_range", out_of_range(F.col("conv_rate"), 0, 1) | out_of_range(F.col("acc_rate"), 0, 1)),
+        ("negative_trips", F.col("avg_daily_trips") < 0),
+    )
 
 
 def source_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined driver rows with the first failing rule; clean rows go to their own table."""
     df = spark.read.parquet(R.table(folder, "driver_stats"))
     check_columns(df.schema, R.DRIVER_STATS_COLUMNS, where="driver_stats")
-    _, quarantine = write_validated(df.select(*R.DRIVER_STATS_COLUMNS), DRIVER_RULES, job_folder(spark, "driver_validation"))
+    _, quarantine = write_validated(df.select(*R.DRIVER_STATS_COLUMNS), driver_rules(), job_folder(spark, "driver_validation"))
     return spark.read.parquet(quarantine)
 
 

@@ -10,11 +10,12 @@ which is quadratic per key. The sweep instead unions source and spine rows, sort
 (time, side, created) inside each partition group, and carries the last version forward with a
 running ``last(..., ignorenulls)`` window -- one exchange, one sort, one window, linear work.
 
-Partition groups are (keys, time bucket), not keys alone, so a key that holds a third of all rows,
-or a view with no key at all, is spread over many tasks. Each group is seeded with the newest
-version from earlier buckets: a partial-aggregated ``max_by`` per (keys, bucket) followed by a
-small running window over buckets per key. The seed work touches one row per (key, bucket), not
-per version.
+Skew. A key that holds a third of all rows, or a view with no key at all, must not land in one
+task. Hot keys are found with two partial aggregations over the key columns (a bounded set, so it
+is broadcast); their rows -- and all rows of a keyless view -- are partitioned by (key, time bucket)
+instead of by key. Each such group is seeded with the newest version from earlier buckets: a
+partial-aggregated ``max_by`` per (key, bucket) followed by a small running window over buckets
+per key. Ordinary keys are swept whole and cost no seed work.
 """
 
 from __future__ import annotations
@@ -23,16 +24,21 @@ from datetime import timedelta
 from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DataType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
 
 from chronofeat.functions.ordering import newest_key, orderable, tie_key
-from chronofeat.functions.time import is_positive, micros
+from chronofeat.functions.time import is_positive, micros, quote
+from chronofeat.operators.bounds import reach_filters
 
 SIDE_SOURCE = 0
 SIDE_SPINE = 1
 
-DEFAULT_KEYED_BUCKET = timedelta(days=1)
+DEFAULT_KEYED_BUCKET = timedelta(hours=1)
 DEFAULT_KEYLESS_BUCKET = timedelta(hours=1)
+# A key with this many spine and history rows is swept in time buckets even when it is below a
+# fair task's share; the hot-key set broadcast to both sides never exceeds MAX_HOT_KEYS rows.
+DEFAULT_MAX_GROUP_ROWS = 5_000_000
+MAX_HOT_KEYS = 100_000
 
 
 def unique_name(existing: Sequence[str], base: str) -> str:
@@ -49,6 +55,32 @@ def _field_type(df: DataFrame, name: str) -> DataType:
     return df.schema[name].dataType
 
 
+def hot_keys(key_rows: DataFrame, kcols: Sequence[str], max_group_rows: Optional[int] = None,
+             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys whose rows would overload one task, with a proven bound on their number.
+
+    A key is hot when it holds at least ``max_group_rows`` rows, or at least a fair task's share
+    (all rows / shuffle partitions) -- the lower of the two. At most ``max_hot_keys`` keys are kept,
+    the heaviest first with ties broken by key, so the result is deterministic and safe to
+    broadcast. Two partial aggregations over key columns only; nothing is collected.
+    """
+    spark = key_rows.sparkSession
+    try:
+        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        parts = 200
+    cap = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    total = key_rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    threshold = F.least(F.ceil(total / F.lit(parts)), F.lit(cap))
+    counts = key_rows.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counts.where(F.col("_n") >= threshold)
+        .orderBy(F.col("_n").desc(), *kcols)
+        .limit(max_hot_keys)
+        .select(*kcols, F.lit(True).alias("_hot"))
+    )
+
+
 def asof_match(
     spine: DataFrame,
     source: DataFrame,
@@ -61,9 +93,10 @@ def asof_match(
     features: Optional[Sequence[str]] = None,
     ttl: Optional[timedelta] = None,
     bucket: Optional[timedelta] = None,
-    prune: bool = True,
+    prune=True,
     out: str = "_version",
     base_spine: Optional[DataFrame] = None,
+    max_group_rows: Optional[int] = None,
 ) -> DataFrame:
     """Attach to each spine row the chosen source version as one struct column ``out``.
 
@@ -74,11 +107,17 @@ def asof_match(
     ``out``.
 
     ``spine_keys`` name the spine's key columns when they differ from the source's ``keys``.
-    ``prune`` first restricts the source to ``[min(t) - ttl, max(t)]`` of the spine, a filter that
-    reaches the Parquet scan; it reads the spine's time column once more.
+    ``prune`` first restricts the source to the spine's reach: ``t >= min(spine) - ttl`` with a TTL,
+    else ``t <= max(spine)``, as a scalar subquery that the Parquet scan applies (it reads the spine's
+    time column once more). ``prune="eager"`` computes the bounds first in one small job, so they
+    also prune partitions. ``False`` reads the whole history.
+
+    Skew: keys found by :func:`hot_keys` (``max_group_rows`` tunes it; 0 makes every key hot)
+    and every row of a keyless view are swept in time buckets of width ``bucket``, seeded with the
+    newest version of earlier buckets. Other keys are swept whole, with no seed work.
 
     ``base_spine`` is the original spine when ``spine`` is the output of earlier joins over it
-    (same rows, same key and time columns). Time bounds and seed buckets are then computed from
+    (same rows, same key and time columns). Time bounds and hot keys are then computed from
     ``base_spine``, so folding several views never re-evaluates earlier sweeps.
     """
     keys = list(keys)
@@ -101,132 +140,115 @@ def asof_match(
     if width_us <= 0:
         raise ValueError("bucket must be a positive duration")
 
-    st = F.col(spine_time).cast(time_type)
-    src = source.where(F.col(event_time).isNotNull())
-    for k in keys:
-        src = src.where(F.col(k).isNotNull())
     aux = base_spine if base_spine is not None else spine
-    if prune:
-        lo_hi = aux.select(st.alias("t"))
-        hi = lo_hi.agg(F.max("t")).scalar()
-        cond = F.col(event_time) <= hi
-        if use_ttl:
-            lo = lo_hi.agg(F.min("t")).scalar()
-            cond = cond & (F.col(event_time) >= lo - F.lit(ttl))
-        src = src.where(cond)
-
     kcols = [f"_k{i}" for i in range(len(keys))]
     key_types = [_field_type(source, k) for k in keys]
-    created_col = F.col(created_time).cast(created_type) if created_time else F.lit(None).cast(created_type)
     feature_types = [_field_type(source, f) for f in features]
     sortable = all(orderable(t) for t in feature_types)
-    fields = [
-        F.col(event_time).alias("t"),
-        created_col.alias("c"),
-        F.struct(*[F.col(f) for f in features]).alias("f"),
-    ]
-    if not sortable:
-        fields.append(tie_key([F.col(f) for f in features], feature_types).alias("h"))
+
     # The version struct sorts as (event time, created time, values): the newest sorts last and
     # full ties are broken by the values themselves; unsortable values go through the hash ``h``.
+    created_col = F.col(created_time).cast(created_type) if created_time else F.lit(None).cast(created_type)
+    values = F.expr("struct(" + ", ".join(quote(f) for f in features) + ")") if features else F.struct()
+    fields = [F.col(event_time).alias("t"), created_col.alias("c"), values.alias("f")]
+    if not sortable:
+        fields.append(tie_key([F.col(f) for f in features], feature_types).alias("h"))
     version = F.struct(*fields)
     if sortable:
-        version_order = [F.col("_v")]
-        seed_order = F.col("_v")
+        version_order, seed_order = [F.col("_v")], F.col("_v")
     else:
         version_order = [F.col("_c"), F.col("_v.h")]
         seed_order = newest_key(F.col("_v.t"), F.col("_v.c"), tie=F.col("_v.h"))
 
-    def bucket_of(c: Column) -> Column:
-        return F.floor(micros(c, time_type) / F.lit(width_us)).cast("bigint")
+    def not_null(cols: Sequence[str], extra: Column) -> Column:
+        cond = extra
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return cond
 
+    # Source rows: null keys and times never match (R7); prune to the spine's reach.
+    src = source.where(not_null(keys, F.col(event_time).isNotNull()))
+    if prune:
+        # The single most selective bound is pushed into the Parquet scan; the other bound only
+        # saves rows that the sweep would never carry to a spine row anyway.
+        conds = reach_filters(event_time, time_type, aux, spine_time, ttl, eager=prune == "eager")
+        for c in conds if prune == "eager" else conds[:1]:
+            src = src.where(c)
     src_rows = src.select(
-        *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)],
-        F.col(event_time).alias("_t"),
-        version.alias("_v"),
+        *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], F.col(event_time).alias("_t"), version.alias("_v")
     )
     version_type = src_rows.schema["_v"].dataType
-    spine_struct = F.struct(*[F.col(c) for c in spine.columns])
-    sp_rows = spine.select(
-        *[F.col(sk).cast(kt).alias(kc) for sk, kt, kc in zip(spine_keys, key_types, kcols)],
-        st.alias("_t"),
-        spine_struct.alias("_s"),
-    )
-    spine_type: StructType = sp_rows.schema["_s"].dataType
-
-    src_b = src_rows.withColumn("_b", bucket_of(F.col("_t")))
-    sp_b = sp_rows.withColumn("_b", bucket_of(F.col("_t")))
-    aux_b = aux.select(
-        *[F.col(sk).cast(kt).alias(kc) for sk, kt, kc in zip(spine_keys, key_types, kcols)],
-        st.alias("_t"),
-    ).withColumn("_b", bucket_of(F.col("_t")))
-
-    # Seeds: the newest version from buckets before each (keys, bucket) the spine touches.
-    per_bucket = src_b.groupBy(*kcols, "_b").agg(
-        F.max_by("_v", seed_order).alias("_v"),
-        F.lit(1).alias("_o"),
+
+    st = F.col(spine_time).cast(time_type)
+    spine_keys_cast = [F.col(sk).cast(kt).alias(kc) for sk, kt, kc in zip(spine_keys, key_types, kcols)]
+    spine_struct = F.expr("struct(" + ", ".join(quote(c) for c in spine.columns) + ")").alias("_s")
+    spine_type = StructType([StructField(f.name, f.dataType, f.nullable) for f in spine.schema.fields])
+    aux_keys = aux.where(not_null(spine_keys, F.col(spine_time).isNotNull())).select(*spine_keys_cast, st.alias("_t"))
+
+    bucket_expr = F.floor(micros("`_t`", time_type) / F.lit(width_us)).cast("bigint")
+    if kcols:
+        hot = F.broadcast(hot_keys(src_rows.select(*kcols).union(aux_keys.select(*kcols)), kcols, max_group_rows))
+
+        def bucketed(df: DataFrame) -> DataFrame:
+            # Hot keys get time buckets; any other key is one group (bucket 0) and needs no seed.
+            tagged = df.join(hot, kcols, "left")
+            b = F.when(F.col("_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint"))
+            return tagged.select(*df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"), b.alias("_b"))
+    else:
+
+        def bucketed(df: DataFrame) -> DataFrame:
+            return df.select("*", F.lit(True).alias("_hot"), bucket_expr.alias("_b"))
+
+    src_b = bucketed(src_rows)
+
+    # Seeds: for hot keys, the newest version from buckets before each (keys, bucket) the spine
+    # touches. One row per (key, bucket) on both sides; the running window over buckets is small.
+    per_bucket = (
+        src_b.where(F.col("_hot")).groupBy(*kcols, "_b").agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
     )
-    sp_valid = aux_b
-    for kc in kcols:
-        sp_valid = sp_valid.where(F.col(kc).isNotNull())
     wanted = (
-        sp_valid.where(F.col("_t").isNotNull())
+        bucketed(aux_keys)
+        .where(F.col("_hot"))
         .select(*kcols, "_b")
         .distinct()
         .select(*kcols, "_b", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
     )
-    seed_window = (
-        Window.partitionBy(*kcols)
-        .orderBy("_b", "_o")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    seeds = (
-        per_bucket.unionByName(wanted)
-        .withColumn("_seed", F.last("_v", ignorenulls=True).over(seed_window))
-        .where((F.col("_o") == 0) & F.col("_seed").isNotNull())
-    )
+    seed_window = Window.partitionBy(*kcols).orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seed_ok = (F.col("_o") == 0) & F.col("_seed").isNotNull()
     if use_ttl:
         ttl_us = int(ttl.total_seconds() * 1_000_000)
-        seeds = seeds.where(micros(F.col("_seed.t"), time_type) >= F.col("_b") * F.lit(width_us) - F.lit(ttl_us))
-    seed_rows = seeds.select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.col("_seed").alias("_v"))
-
-    def as_source(df: DataFrame) -> DataFrame:
-        return df.select(
-            *kcols,
-            "_b",
-            "_t",
-            F.lit(SIDE_SOURCE).alias("_o"),
-            F.col("_v.c").alias("_c"),
-            "_v",
-            F.lit(None).cast(spine_type).alias("_s"),
-        )
-
-    spine_side = sp_b.select(
-        *kcols,
-        "_b",
-        "_t",
-        F.lit(SIDE_SPINE).alias("_o"),
-        F.lit(None).cast(created_type).alias("_c"),
-        F.lit(None).cast(version_type).alias("_v"),
-        "_s",
+        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.lit(width_us) - F.lit(ttl_us))
+    no_spine = F.lit(None).cast(spine_type).alias("_s")
+    seed_rows = (
+        per_bucket.unionByName(wanted)
+        .select(*kcols, "_b", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
+        .where(seed_ok)
+        .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
+                F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
+    )
+
+    src_side = src_b.select(
+        *kcols, "_b", "_t", F.lit(SIDE_SOURCE).alias("_o"), F.col("_v.c").alias("_c"), "_v", no_spine
+    )
+    spine_side = bucketed(spine.select(*spine_keys_cast, st.alias("_t"), spine_struct)).select(
+        *kcols, "_b", "_t", F.lit(SIDE_SPINE).alias("_o"), F.lit(None).cast(created_type).alias("_c"),
+        F.lit(None).cast(version_type).alias("_v"), "_s",
     )
-    unioned = as_source(src_b).unionByName(as_source(seed_rows)).unionByName(spine_side)
+    unioned = src_side.union(seed_rows).union(spine_side)
 
     sweep = (
         Window.partitionBy(*kcols, "_b")
         .orderBy(F.col("_t"), F.col("_o"), *version_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = F.last("_v", ignorenulls=True).over(sweep)
-    swept = unioned.withColumn("_m", carried).where(F.col("_o") == SIDE_SPINE)
-
-    valid = F.col("_t").isNotNull()
-    for kc in kcols:
-        valid = valid & F.col(kc).isNotNull()
+    valid = " AND ".join(f"{c} IS NOT NULL" for c in ["_t", *kcols])
     if use_ttl:
-        valid = valid & (F.col("_m.t") >= F.col("_t") - F.lit(ttl))
-    chosen = F.when(valid, F.col("_m"))
-    return swept.select(*[F.col("_s").getField(c).alias(c) for c in spine_type.fieldNames()], chosen.alias(out))
+        valid += f" AND _m.t >= _t - INTERVAL '{int(ttl.total_seconds() * 1_000_000)}' MICROSECOND"
+    swept = unioned.select("*", F.last("_v", ignorenulls=True).over(sweep).alias("_m")).where(F.col("_o") == SIDE_SPINE)
+    return swept.selectExpr(
+        *[f"_s.{quote(c)} AS {quote(c)}" for c in spine_type.fieldNames()],
+        f"CASE WHEN {valid} THEN _m END AS {quote(out)}",
+    )
 
 
 def asof_join(
@@ -244,6 +266,7 @@ def asof_join(
     prune: bool = True,
     prefix: Optional[str] = None,
     rename: Optional[Mapping[str, str]] = None,
+    max_group_rows: Optional[int] = None,
 ) -> DataFrame:
     """As-of join returning spine columns followed by one column per feature.
 
@@ -267,6 +290,7 @@ def asof_join(
         bucket=bucket,
         prune=prune,
         out=out,
+        max_group_rows=max_group_rows,
     )
 
     def name(f: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Optional
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from chronofeat.functions.time import is_positive
 
@@ -22,22 +22,61 @@ def spine_time_bounds(spine: DataFrame, time_col: str) -> DataFrame:
     )
 
 
+def reach_filters(
+    event_time: str,
+    dtype,
+    spine: DataFrame,
+    spine_time: str,
+    ttl: Optional[timedelta] = None,
+    *,
+    eager: bool = False,
+) -> list[Column]:
+    """Conditions keeping history rows with event time in ``[min(spine) - ttl, max(spine)]``.
+
+    Lazy form: each bound is an uncorrelated scalar subquery compared bare with the column. Spark
+    pushes one such condition into a Parquet scan, so the most selective one comes first: the
+    lower bound when a TTL applies (it cuts the long past), else the upper bound.
+
+    Eager form: one small aggregate job computes both bounds as literals, which the scan pushes
+    down together and which also prune partitions of a date-partitioned history. An empty or
+    all-null spine gives a condition that keeps nothing.
+    """
+    t = spine.select(F.col(spine_time).cast(dtype).alias("t"))
+    col = F.col(event_time)
+    use_ttl = is_positive(ttl)
+    if eager:
+        lo, hi = t.agg(F.min("t") - F.lit(ttl) if use_ttl else F.min("t"), F.max("t")).first()
+        if hi is None:
+            return [F.lit(False)]
+        conds = [col <= F.lit(hi).cast(dtype)]
+        if use_ttl:
+            conds.insert(0, col >= F.lit(lo).cast(dtype))
+        return conds
+    upper = col <= t.agg(F.max("t")).scalar()
+    if not use_ttl:
+        return [upper]
+    return [col >= t.agg(F.min("t") - F.lit(ttl)).scalar(), upper]
+
+
 def time_range_filter(
     history: DataFrame,
     event_time: str,
     spine: DataFrame,
     spine_time: str,
     ttl: Optional[timedelta] = None,
+    *,
+    eager: bool = True,
 ) -> DataFrame:
     """Keep history rows with event time in ``[min(spine) - ttl, max(spine)]``, both inclusive.
 
-    Without a TTL (or a zero one) only the upper bound applies. The bounds are uncorrelated scalar
-    subqueries, so the filter is pushed into the Parquet scan and no value passes through the
-    driver. An empty or all-null spine yields no rows. Pruning never changes an as-of result.
+    Without a TTL (or a zero one) only the upper bound applies. Rows with a null event time are
+    dropped, and an empty or all-null spine yields no rows. Pruning never changes an as-of result.
+    By default the two bounds are computed first (one small aggregate job) so that both reach the
+    scan as literals; ``eager=False`` keeps the plan lazy with scalar subqueries instead.
     """
     dtype = history.schema[event_time].dataType
-    t = spine.select(F.col(spine_time).cast(dtype).alias("t"))
-    cond = F.col(event_time) <= t.agg(F.max("t")).scalar()
-    if is_positive(ttl):
-        cond = cond & (F.col(event_time) >= t.agg(F.min("t")).scalar() - F.lit(ttl))
-    return history.where(F.col(event_time).isNotNull() & cond)
+    conds = reach_filters(event_time, dtype, spine, spine_time, ttl, eager=eager)
+    out = history.where(F.col(event_time).isNotNull() & conds[0])
+    for c in conds[1:]:
+        out = out.where(c)
+    return out

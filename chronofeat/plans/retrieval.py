@@ -12,6 +12,7 @@ from typing import Any, Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from chronofeat.functions.time import quote
 from chronofeat.operators.asof import asof_match, unique_name
 from chronofeat.sources.parquet import read_source
 from chronofeat.sources.spine import infer_event_time, spine_intake
@@ -57,11 +58,6 @@ def output_name(view: str, feature: str, full_feature_names: bool) -> str:
     return f"{view}__{feature}" if full_feature_names else feature
 
 
-def _cast_declared(col: Column, dtype: Optional[str]) -> Column:
-    # try_cast gives null where a value does not fit the declared type, e.g. bigint -> int.
-    return col.try_cast(dtype) if dtype else col
-
-
 def join_view(
     spark: SparkSession,
     spine: DataFrame,
@@ -94,11 +90,13 @@ def join_view(
         out=out,
         base_spine=base_spine,
     )
-    feats = [
-        _cast_declared(F.col(out).getField("f").getField(f), view.feature(f).dtype).alias(names[f])
-        for f in features
-    ]
-    return matched.select(*[F.col(c) for c in spine.columns], *feats)
+    feats = []
+    for f in features:
+        ref = f"{quote(out)}.f.{quote(f)}"
+        dtype = view.feature(f).dtype
+        # try_cast gives null where a value does not fit the declared type, e.g. bigint -> int.
+        feats.append(f"{f'try_cast({ref} AS {dtype})' if dtype else ref} AS {quote(names[f])}")
+    return matched.selectExpr(*[quote(c) for c in spine.columns], *feats)
 
 
 def get_historical_features(
