@@ -24,7 +24,7 @@ from datetime import timedelta
 from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, StructField, StructType, TimestampNTZType
 
 from chronofeat.functions.ordering import newest_key, orderable, tie_key
 from chronofeat.functions.time import is_positive, micros, quote
@@ -81,6 +81,32 @@ def hot_keys(key_rows: DataFrame, kcols: Sequence[str], max_group_rows: Optional
     )
 
 
+def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, width_us, ttl):
+    """Seed rows for hot keys: the newest version from buckets before each (key, bucket) the spine
+    touches. One row per (key, bucket) on both sides; the running window over buckets is small."""
+    per_bucket = (
+        src_b.where(F.col("_hot")).groupBy(*kcols, "_b").agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
+    )
+    wanted = (
+        aux_b.where(F.col("_hot"))
+        .select(*kcols, "_b")
+        .distinct()
+        .select(*kcols, "_b", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
+    )
+    seed_window = Window.partitionBy(*kcols).orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seed_ok = (F.col("_o") == 0) & F.col("_seed").isNotNull()
+    if ttl is not None:
+        ttl_us = int(ttl.total_seconds() * 1_000_000)
+        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.lit(width_us) - F.lit(ttl_us))
+    return (
+        per_bucket.unionByName(wanted)
+        .select(*kcols, "_b", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
+        .where(seed_ok)
+        .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
+                F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
+    )
+
+
 def asof_match(
     spine: DataFrame,
     source: DataFrame,
@@ -110,11 +136,14 @@ def asof_match(
     ``prune`` first restricts the source to the spine's reach: ``t >= min(spine) - ttl`` with a TTL,
     else ``t <= max(spine)``, as a scalar subquery that the Parquet scan applies (it reads the spine's
     time column once more). ``prune="eager"`` computes the bounds first in one small job, so they
-    also prune partitions. ``False`` reads the whole history.
+    also prune partitions; a ``(min, max)`` tuple of spine times passes them in. ``False`` reads
+    the whole history.
 
     Skew: keys found by :func:`hot_keys` (``max_group_rows`` tunes it; 0 makes every key hot)
     and every row of a keyless view are swept in time buckets of width ``bucket``, seeded with the
-    newest version of earlier buckets. Other keys are swept whole, with no seed work.
+    newest version of earlier buckets. Other keys are swept whole, with no seed work. Finding the
+    hot keys runs one small aggregate job while the plan is built; when there are none, the plan is
+    a single-shuffle sweep.
 
     ``base_spine`` is the original spine when ``spine`` is the output of earlier joins over it
     (same rows, same key and time columns). Time bounds and hot keys are then computed from
@@ -171,8 +200,10 @@ def asof_match(
     if prune:
         # The single most selective bound is pushed into the Parquet scan; the other bound only
         # saves rows that the sweep would never carry to a spine row anyway.
-        conds = reach_filters(event_time, time_type, aux, spine_time, ttl, eager=prune == "eager")
-        for c in conds if prune == "eager" else conds[:1]:
+        given = prune if isinstance(prune, tuple) else None
+        literal = prune == "eager" or given is not None
+        conds = reach_filters(event_time, time_type, aux, spine_time, ttl, eager=prune == "eager", bounds=given)
+        for c in conds if literal else conds[:1]:
             src = src.where(c)
     src_rows = src.select(
         *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], F.col(event_time).alias("_t"), version.alias("_v")
@@ -186,8 +217,21 @@ def asof_match(
     aux_keys = aux.where(not_null(spine_keys, F.col(spine_time).isNotNull())).select(*spine_keys_cast, st.alias("_t"))
 
     bucket_expr = F.floor(micros("`_t`", time_type) / F.lit(width_us)).cast("bigint")
+    hot_rows = None
     if kcols:
-        hot = F.broadcast(hot_keys(src_rows.select(*kcols).union(aux_keys.select(*kcols)), kcols, max_group_rows))
+        # One small job finds the hot keys; the list is bounded by MAX_HOT_KEYS, so it can come to
+        # the driver and go back out as a broadcast. Without hot keys the plan is a plain sweep.
+        key_rows = src_rows.select(*kcols).union(aux_keys.select(*kcols))
+        hot_rows = hot_keys(key_rows, kcols, max_group_rows).collect()
+    if kcols and not hot_rows:
+
+        def bucketed(df: DataFrame) -> DataFrame:
+            return df.select("*", F.lit(False).alias("_hot"), F.lit(0).cast("bigint").alias("_b"))
+    elif kcols:
+        hot_schema = StructType(
+            [StructField(kc, kt, True) for kc, kt in zip(kcols, key_types)] + [StructField("_hot", BooleanType(), False)]
+        )
+        hot = F.broadcast(source.sparkSession.createDataFrame([tuple(r) for r in hot_rows], hot_schema))
 
         def bucketed(df: DataFrame) -> DataFrame:
             # Hot keys get time buckets; any other key is one group (bucket 0) and needs no seed.
@@ -200,33 +244,7 @@ def asof_match(
             return df.select("*", F.lit(True).alias("_hot"), bucket_expr.alias("_b"))
 
     src_b = bucketed(src_rows)
-
-    # Seeds: for hot keys, the newest version from buckets before each (keys, bucket) the spine
-    # touches. One row per (key, bucket) on both sides; the running window over buckets is small.
-    per_bucket = (
-        src_b.where(F.col("_hot")).groupBy(*kcols, "_b").agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
-    )
-    wanted = (
-        bucketed(aux_keys)
-        .where(F.col("_hot"))
-        .select(*kcols, "_b")
-        .distinct()
-        .select(*kcols, "_b", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
-    )
-    seed_window = Window.partitionBy(*kcols).orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seed_ok = (F.col("_o") == 0) & F.col("_seed").isNotNull()
-    if use_ttl:
-        ttl_us = int(ttl.total_seconds() * 1_000_000)
-        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.lit(width_us) - F.lit(ttl_us))
     no_spine = F.lit(None).cast(spine_type).alias("_s")
-    seed_rows = (
-        per_bucket.unionByName(wanted)
-        .select(*kcols, "_b", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
-        .where(seed_ok)
-        .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
-                F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
-    )
-
     src_side = src_b.select(
         *kcols, "_b", "_t", F.lit(SIDE_SOURCE).alias("_o"), F.col("_v.c").alias("_c"), "_v", no_spine
     )
@@ -234,7 +252,12 @@ def asof_match(
         *kcols, "_b", "_t", F.lit(SIDE_SPINE).alias("_o"), F.lit(None).cast(created_type).alias("_c"),
         F.lit(None).cast(version_type).alias("_v"), "_s",
     )
-    unioned = src_side.union(seed_rows).union(spine_side)
+    if kcols and not hot_rows:
+        unioned = src_side.union(spine_side)
+    else:
+        seeds = _seed_rows(src_b, bucketed(aux_keys), kcols, version_type, seed_order, no_spine, time_type,
+                           width_us, ttl if use_ttl else None)
+        unioned = src_side.union(seeds).union(spine_side)
 
     sweep = (
         Window.partitionBy(*kcols, "_b")

@@ -7,7 +7,9 @@ from typing import Optional
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from chronofeat.functions.time import is_positive
+from pyspark.sql.types import TimestampNTZType
+
+from chronofeat.functions.time import is_positive, ts_literal
 
 
 def spine_time_bounds(spine: DataFrame, time_col: str) -> DataFrame:
@@ -22,6 +24,21 @@ def spine_time_bounds(spine: DataFrame, time_col: str) -> DataFrame:
     )
 
 
+def spine_bounds(spine: DataFrame, spine_time: str) -> tuple:
+    """Earliest and latest non-null spine time, computed by one small aggregate job.
+
+    Only the two values reach the driver. Both are None for an empty or all-null spine.
+    """
+    row = spine.agg(F.min(spine_time), F.max(spine_time)).first()
+    return (row[0], row[1])
+
+
+def _literal(value, dtype) -> Column:
+    if isinstance(dtype, TimestampNTZType):
+        return ts_literal(value)
+    return F.lit(value).cast(dtype)
+
+
 def reach_filters(
     event_time: str,
     dtype,
@@ -30,6 +47,7 @@ def reach_filters(
     ttl: Optional[timedelta] = None,
     *,
     eager: bool = False,
+    bounds: Optional[tuple] = None,
 ) -> list[Column]:
     """Conditions keeping history rows with event time in ``[min(spine) - ttl, max(spine)]``.
 
@@ -37,20 +55,21 @@ def reach_filters(
     pushes one such condition into a Parquet scan, so the most selective one comes first: the
     lower bound when a TTL applies (it cuts the long past), else the upper bound.
 
-    Eager form: one small aggregate job computes both bounds as literals, which the scan pushes
-    down together and which also prune partitions of a date-partitioned history. An empty or
-    all-null spine gives a condition that keeps nothing.
+    Eager form: one small aggregate job computes both bounds as literals (or ``bounds`` passes
+    them in, so several views share one job), which the scan pushes down together and which also
+    prune partitions of a date-partitioned history. An empty or all-null spine gives a condition
+    that keeps nothing.
     """
     t = spine.select(F.col(spine_time).cast(dtype).alias("t"))
     col = F.col(event_time)
     use_ttl = is_positive(ttl)
-    if eager:
-        lo, hi = t.agg(F.min("t") - F.lit(ttl) if use_ttl else F.min("t"), F.max("t")).first()
+    if eager or bounds is not None:
+        lo, hi = bounds if bounds is not None else spine_bounds(t, "t")
         if hi is None:
             return [F.lit(False)]
-        conds = [col <= F.lit(hi).cast(dtype)]
+        conds = [col <= _literal(hi, dtype)]
         if use_ttl:
-            conds.insert(0, col >= F.lit(lo).cast(dtype))
+            conds.insert(0, col >= _literal(lo - ttl, dtype))
         return conds
     upper = col <= t.agg(F.max("t")).scalar()
     if not use_ttl:

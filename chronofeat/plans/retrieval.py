@@ -11,9 +11,11 @@ from collections import OrderedDict
 from typing import Any, Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from chronofeat.functions.time import quote
 from chronofeat.operators.asof import asof_match, unique_name
+from chronofeat.operators.bounds import spine_bounds
 from chronofeat.sources.parquet import read_source
 from chronofeat.sources.spine import infer_event_time, spine_intake
 from chronofeat.specs import FeatureView, OnDemandView
@@ -66,7 +68,7 @@ def join_view(
     features: Sequence[str],
     names: Mapping[str, str],
     *,
-    prune: bool = True,
+    prune=True,
     source: Optional[DataFrame] = None,
     base_spine: Optional[DataFrame] = None,
 ) -> DataFrame:
@@ -99,6 +101,13 @@ def join_view(
     return matched.selectExpr(*[quote(c) for c in spine.columns], *feats)
 
 
+def _shared_bounds(spine_df: DataFrame, time_col: str, prune):
+    """Turn ``prune="eager"`` into one (min, max) pair shared by every view of a retrieval."""
+    if prune == "eager" and isinstance(spine_df.schema[time_col].dataType, TimestampNTZType):
+        return spine_bounds(spine_df, time_col)
+    return prune
+
+
 def get_historical_features(
     spark: SparkSession,
     spine: Any,
@@ -108,7 +117,7 @@ def get_historical_features(
     full_feature_names: bool = True,
     event_time_column: Optional[str] = None,
     on_demand: Sequence[OnDemandView] = (),
-    prune: bool = True,
+    prune="eager",
 ) -> DataFrame:
     """Build a training set.
 
@@ -116,6 +125,11 @@ def get_historical_features(
     then one column per requested feature: ``view__feature`` when ``full_feature_names`` is set,
     else the bare feature name. Bare names that collide with each other or with a spine column
     are refused before any job runs.
+
+    ``prune="eager"`` (the default) computes the spine's earliest and latest time once, in one small
+    aggregate job, and prunes every view's history to its reach with literal bounds that the scans
+    push down (and that prune date partitions). ``True`` keeps the plan fully lazy with per-view
+    scalar subqueries; ``False`` reads whole histories.
     """
     by_name = {v.name: v for v in views}
     odv_by_name = {v.name: v for v in on_demand}
@@ -181,6 +195,7 @@ def get_historical_features(
         plain_groups.setdefault(view, [])
     result = spine_df
     feature_cols: list[str] = []
+    prune = _shared_bounds(spine_df, time_col, prune)
     for view, feats in plain_groups.items():
         extra = [f for (v, f) in hidden if v == view and f not in feats]
         wanted = feats + extra
@@ -206,7 +221,7 @@ def get_historical_versions(
     views: Sequence[FeatureView],
     *,
     event_time_column: Optional[str] = None,
-    prune: bool = True,
+    prune="eager",
 ) -> DataFrame:
     """Like :func:`get_historical_features`, but one struct column ``{view}__version`` per view.
 
@@ -216,6 +231,7 @@ def get_historical_versions(
     spine_df = spine_intake(spark, spine)
     time_col = event_time_column or infer_event_time(spine_df.schema)
     result = spine_df
+    prune = _shared_bounds(spine_df, time_col, prune)
     for view in views:
         src_spec = view.source
         cols = list(
