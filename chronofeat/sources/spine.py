@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     BooleanType,
     DoubleType,
     LongType,
-    StringType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -59,13 +58,8 @@ def spine_intake(spark: SparkSession, spine: Any, schema: Optional[StructType] =
         return spine
     if isinstance(spine, str):
         return spine_from_sql(spark, spine)
-    try:
-        import pyspark.pandas as ps
-
-        if isinstance(spine, ps.DataFrame):
-            return spine.to_spark()
-    except ImportError:
-        pass
+    if type(spine).__module__.startswith("pyspark.pandas"):
+        return spine.to_spark()
     try:
         import pandas as pd
     except ImportError:
