@@ -220,7 +220,8 @@ def request_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables registered under their names) stating what each job above
 # returns, written as join-then-rank so that it is independent of the sweep. ``rid`` tells duplicate
-# spine rows apart. Full ties of event and created time go to the greatest feature values.
+# spine rows apart. Full ties of event and created time go to the greatest feature values (views
+# over the same source and keys share one sweep, so their ties follow their features together).
 
 ASOF_JOIN_SQL = """
 WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine)
@@ -307,13 +308,13 @@ ASOF_JOIN_MULTI_SQL = (
 WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),"""
     + _DRIVER_365.replace("f.conv_rate, f.acc_rate, f.avg_daily_trips", "f.conv_rate").replace(
         "f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST,\n          f.avg_daily_trips DESC NULLS LAST",
-        "f.conv_rate DESC NULLS LAST",
+        "f.conv_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST",
     )
     + """,
   r AS (SELECT s.rid, f.avg_daily_trips FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
          AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 6 HOUR AND s.event_timestamp
         QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
-          f.created DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1),
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1),
   c AS (SELECT s.rid, f.current_balance FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
          AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
         QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,

@@ -13,7 +13,7 @@ from typing import Any, Iterable, Mapping, Optional, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from chronofeat.functions.time import quote
+from chronofeat.functions.time import is_positive, quote
 from chronofeat.operators.asof import asof_match, unique_name
 from chronofeat.operators.bounds import spine_bounds
 from chronofeat.sources.parquet import read_source
@@ -60,23 +60,39 @@ def output_name(view: str, feature: str, full_feature_names: bool) -> str:
     return f"{view}__{feature}" if full_feature_names else feature
 
 
-def join_view(
+def _sweep_key(view: FeatureView) -> tuple:
+    """Views with equal sweep keys read the same rows with the same keys and can share one sweep."""
+    src = view.source
+    return (
+        src.path, id(src.frame) if src.frame is not None else None, src.event_time, src.created_time,
+        tuple(sorted(src.field_mapping.items())), tuple(view.join_keys), view.bucket,
+    )
+
+
+def join_views(
     spark: SparkSession,
     spine: DataFrame,
     spine_time: str,
-    view: FeatureView,
-    features: Sequence[str],
-    names: Mapping[str, str],
+    members: Sequence[tuple[FeatureView, Sequence[str], Mapping[str, str]]],
     *,
     prune=True,
-    source: Optional[DataFrame] = None,
     base_spine: Optional[DataFrame] = None,
 ) -> DataFrame:
-    """As-of join one view onto the spine; features are added under ``names[feature]``."""
-    src_spec = view.source
-    keys = view.join_keys
+    """As-of join views that share a source and keys in one sweep.
+
+    ``members`` lists (view, features, output names). The sweep picks the newest version once, with
+    the widest TTL of the group; each view then applies its own TTL to that version, which is
+    exactly its own as-of result because an expired newest version means every older one expired
+    too. Full ties are broken by the group's features in order of first request.
+    """
+    first = members[0][0]
+    src_spec = first.source
+    keys = first.join_keys
+    features = list(dict.fromkeys(f for _, feats, _ in members for f in feats))
     cols = list(dict.fromkeys([*keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *features]))
-    src = source if source is not None else read_source(spark, src_spec, columns=cols)
+    src = read_source(spark, src_spec, columns=cols)
+    ttls = [v.ttl if is_positive(v.ttl) else None for v, _, _ in members]
+    sweep_ttl = None if any(t is None for t in ttls) else max(ttls)
     out = unique_name(spine.columns, "_version")
     matched = asof_match(
         spine,
@@ -85,20 +101,25 @@ def join_view(
         event_time=src_spec.event_time,
         keys=keys,
         created_time=src_spec.created_time,
-        features=list(features),
-        ttl=view.ttl,
-        bucket=view.bucket,
+        features=features,
+        ttl=sweep_ttl,
+        bucket=first.bucket,
         prune=prune,
         out=out,
         base_spine=base_spine,
     )
-    feats = []
-    for f in features:
-        ref = f"{quote(out)}.f.{quote(f)}"
-        dtype = view.feature(f).dtype
-        # try_cast gives null where a value does not fit the declared type, e.g. bigint -> int.
-        feats.append(f"{f'try_cast({ref} AS {dtype})' if dtype else ref} AS {quote(names[f])}")
-    return matched.selectExpr(*[quote(c) for c in spine.columns], *feats)
+    exprs = []
+    for (view, feats, names), ttl in zip(members, ttls):
+        live = f"{quote(out)} IS NOT NULL"
+        if ttl is not None and ttl != sweep_ttl:
+            live += f" AND {quote(out)}.t >= {quote(spine_time)} - INTERVAL '{int(ttl.total_seconds() * 1_000_000)}' MICROSECOND"
+        for f in feats:
+            ref = f"{quote(out)}.f.{quote(f)}"
+            dtype = view.feature(f).dtype
+            # try_cast gives null where a value does not fit the declared type, e.g. bigint -> int.
+            value = f"try_cast({ref} AS {dtype})" if dtype else ref
+            exprs.append(f"CASE WHEN {live} THEN {value} END AS {quote(names[f])}")
+    return matched.selectExpr(*[quote(c) for c in spine.columns], *exprs)
 
 
 def _shared_bounds(spine_df: DataFrame, time_col: str, prune):
@@ -196,15 +217,17 @@ def get_historical_features(
     result = spine_df
     feature_cols: list[str] = []
     prune = _shared_bounds(spine_df, time_col, prune)
+    sweeps: "OrderedDict[tuple, list]" = OrderedDict()
     for view, feats in plain_groups.items():
         extra = [f for (v, f) in hidden if v == view and f not in feats]
         wanted = feats + extra
         names = {f: output_name(view, f, full_feature_names) for f in feats}
         names.update({f: hidden[(view, f)] for f in extra})
-        if not wanted:
-            continue
-        result = join_view(spark, result, time_col, by_name[view], wanted, names, prune=prune, base_spine=spine_df)
-        feature_cols.extend(names[f] for f in feats)
+        if wanted:
+            sweeps.setdefault(_sweep_key(by_name[view]), []).append((by_name[view], wanted, names))
+            feature_cols.extend(names[f] for f in feats)
+    for members in sweeps.values():
+        result = join_views(spark, result, time_col, members, prune=prune, base_spine=spine_df)
 
     if odv_columns:
         result = result.withColumns(dict(odv_columns))
