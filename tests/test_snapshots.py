@@ -105,3 +105,27 @@ def test_stream_survives_restart_without_double_effects(spark, tmp_path):
     # A third run with no new input changes nothing.
     stream_into_snapshot(read_parquet_stream(spark, str(inbox / "*"), schema), s, ckpt)
     assert len(s.versions()) == first + 1
+
+
+def test_stream_state_counts_each_row_once_across_restarts(spark, tmp_path):
+    from chronofeat.streaming.ingest import entity_state, stream_entity_state
+
+    schema = "k bigint, et timestamp_ntz, c timestamp_ntz, v double, arrived timestamp_ntz"
+    inbox = tmp_path / "in"
+    first = [(1, D, D, 1.0, D), (1, D + timedelta(days=1), D, 2.0, D), (2, None, None, 3.0, D), (None, D, D, 9.0, D)]
+    second = [(1, D - timedelta(days=5), D, 0.5, D + timedelta(days=3)), (2, D, D, 4.0, D + timedelta(days=2))]
+    spark.createDataFrame(first, schema).write.parquet(str(inbox / "a"))
+    st = spark.createDataFrame([], schema).schema
+    s = SnapshotStore(spark, tempfile.mkdtemp(prefix="state-"), ["k"], "et", "c")
+    ckpt = str(tmp_path / "ckpt")
+
+    def run():
+        state = entity_state(read_parquet_stream(spark, str(inbox / "*"), st), ["k"], "et", "c", "arrived", ["v"])
+        stream_entity_state(state, s, ckpt)
+
+    run()
+    spark.createDataFrame(second, schema).write.parquet(str(inbox / "b"))
+    run()
+    run()
+    got = {r["k"]: (r["n_received"], r["last_arrived"], r["v"]) for r in s.read().collect()}
+    assert got == {1: (3, D + timedelta(days=3), 2.0), 2: (2, D + timedelta(days=2), 4.0)}
