@@ -24,7 +24,7 @@ from datetime import timedelta
 from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
 from chronofeat.functions.ordering import newest_key, orderable, tie_key
 from chronofeat.functions.time import is_positive, micros, quote
@@ -33,8 +33,8 @@ from chronofeat.operators.bounds import reach_filters
 SIDE_SOURCE = 0
 SIDE_SPINE = 1
 
-DEFAULT_KEYED_BUCKET = timedelta(hours=1)
-DEFAULT_KEYLESS_BUCKET = timedelta(hours=1)
+# Hot-key time buckets are never narrower than this.
+MIN_BUCKET_US = 1_000_000
 # A key with this many spine and history rows is swept in time buckets even when it is below a
 # fair task's share; the hot-key set broadcast to both sides never exceeds MAX_HOT_KEYS rows.
 DEFAULT_MAX_GROUP_ROWS = 5_000_000
@@ -55,14 +55,17 @@ def _field_type(df: DataFrame, name: str) -> DataType:
     return df.schema[name].dataType
 
 
-def hot_keys(key_rows: DataFrame, kcols: Sequence[str], max_group_rows: Optional[int] = None,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys whose rows would overload one task, with a proven bound on their number.
+def hot_keys(key_rows: DataFrame, kcols: Sequence[str], time_type: DataType, max_group_rows: Optional[int] = None,
+             max_hot_keys: int = MAX_HOT_KEYS, width: Optional[timedelta] = None) -> DataFrame:
+    """Keys whose rows would overload one task, each with the time-bucket width to split it by.
 
-    A key is hot when it holds at least ``max_group_rows`` rows, or at least a fair task's share
-    (all rows / shuffle partitions) -- the lower of the two. At most ``max_hot_keys`` keys are kept,
-    the heaviest first with ties broken by key, so the result is deterministic and safe to
-    broadcast. Two partial aggregations over key columns only; nothing is collected.
+    ``key_rows`` has the key columns and ``_t``. A key is hot when it holds at least a fair task's
+    share of rows (all rows / shuffle partitions) or ``max_group_rows`` rows, whichever is lower.
+    Its bucket width ``_w`` (microseconds) spreads its time span so that one bucket holds about
+    that many rows -- so buckets get narrower as data grows -- unless ``width`` fixes it. At most
+    ``max_hot_keys`` keys are kept, the heaviest first with ties broken by key, so the result is
+    deterministic and safe to broadcast. With no key columns the single group is always returned.
+    Partial aggregations over key and time columns only; nothing is collected here.
     """
     spark = key_rows.sparkSession
     try:
@@ -71,36 +74,42 @@ def hot_keys(key_rows: DataFrame, kcols: Sequence[str], max_group_rows: Optional
         parts = 200
     cap = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     total = key_rows.agg(F.count(F.lit(1)).alias("n")).scalar()
-    threshold = F.least(F.ceil(total / F.lit(parts)), F.lit(cap))
-    counts = key_rows.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") >= threshold)
-        .orderBy(F.col("_n").desc(), *kcols)
-        .limit(max_hot_keys)
-        .select(*kcols, F.lit(True).alias("_hot"))
+    threshold = F.greatest(F.least(F.ceil(total / F.lit(parts)), F.lit(cap)), F.lit(1))
+    us = micros("`_t`", time_type)
+    counts = key_rows.where(F.col("_t").isNotNull()).groupBy(*kcols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi")
     )
+    if width is not None:
+        w = F.lit(int(width.total_seconds() * 1_000_000)).cast("bigint")
+    else:
+        span = F.col("_hi") - F.col("_lo") + F.lit(1)
+        w = F.greatest(F.floor(span.cast("double") * threshold / F.col("_n")), F.lit(MIN_BUCKET_US)).cast("bigint")
+    hot = counts.where(F.col("_n") >= threshold) if kcols else counts
+    return hot.orderBy(F.col("_n").desc(), *kcols).limit(max_hot_keys).select(*kcols, w.alias("_w"))
 
 
-def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, width_us, ttl):
+def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, ttl):
     """Seed rows for hot keys: the newest version from buckets before each (key, bucket) the spine
     touches. One row per (key, bucket) on both sides; the running window over buckets is small."""
     per_bucket = (
-        src_b.where(F.col("_hot")).groupBy(*kcols, "_b").agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
+        src_b.where(F.col("_hot"))
+        .groupBy(*kcols, "_b", "_w")
+        .agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
     )
     wanted = (
         aux_b.where(F.col("_hot"))
-        .select(*kcols, "_b")
+        .select(*kcols, "_b", "_w")
         .distinct()
-        .select(*kcols, "_b", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
+        .select(*kcols, "_b", "_w", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
     )
     seed_window = Window.partitionBy(*kcols).orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seed_ok = (F.col("_o") == 0) & F.col("_seed").isNotNull()
     if ttl is not None:
         ttl_us = int(ttl.total_seconds() * 1_000_000)
-        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.lit(width_us) - F.lit(ttl_us))
+        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.col("_w") - F.lit(ttl_us))
     return (
         per_bucket.unionByName(wanted)
-        .select(*kcols, "_b", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
+        .select(*kcols, "_b", "_w", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
         .where(seed_ok)
         .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
                 F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
@@ -140,8 +149,9 @@ def asof_match(
     the whole history.
 
     Skew: keys found by :func:`hot_keys` (``max_group_rows`` tunes it; 0 makes every key hot)
-    and every row of a keyless view are swept in time buckets of width ``bucket``, seeded with the
-    newest version of earlier buckets. Other keys are swept whole, with no seed work. Finding the
+    and every row of a keyless view are swept in time buckets -- sized so that one bucket holds
+    about a fair task's share of rows, or of width ``bucket`` when given -- seeded with the newest
+    version of earlier buckets. Other keys are swept whole, with no seed work. Finding the
     hot keys runs one small aggregate job while the plan is built; when there are none, the plan is
     a single-shuffle sweep.
 
@@ -163,10 +173,7 @@ def asof_match(
     time_type = _field_type(source, event_time)
     created_type = _field_type(source, created_time) if created_time else TimestampNTZType()
     use_ttl = is_positive(ttl)
-    if bucket is None:
-        bucket = DEFAULT_KEYED_BUCKET if keys else DEFAULT_KEYLESS_BUCKET
-    width_us = int(bucket.total_seconds() * 1_000_000)
-    if width_us <= 0:
+    if bucket is not None and bucket <= timedelta(0):
         raise ValueError("bucket must be a positive duration")
 
     aux = base_spine if base_spine is not None else spine
@@ -216,32 +223,36 @@ def asof_match(
     spine_type = StructType([StructField(f.name, f.dataType, f.nullable) for f in spine.schema.fields])
     aux_keys = aux.where(not_null(spine_keys, F.col(spine_time).isNotNull())).select(*spine_keys_cast, st.alias("_t"))
 
-    bucket_expr = F.floor(micros("`_t`", time_type) / F.lit(width_us)).cast("bigint")
-    hot_rows = None
-    if kcols:
-        # One small job finds the hot keys; the list is bounded by MAX_HOT_KEYS, so it can come to
-        # the driver and go back out as a broadcast. Without hot keys the plan is a plain sweep.
-        key_rows = src_rows.select(*kcols).union(aux_keys.select(*kcols))
-        hot_rows = hot_keys(key_rows, kcols, max_group_rows).collect()
-    if kcols and not hot_rows:
+    # One small job finds the hot keys and their bucket widths; the list is bounded by
+    # MAX_HOT_KEYS, so it can come to the driver and go back out as a broadcast. Without hot keys
+    # the plan is a plain one-shuffle sweep.
+    key_rows = src_rows.select(*kcols, "_t").union(aux_keys.select(*kcols, "_t"))
+    hot_rows = hot_keys(key_rows, kcols, time_type, max_group_rows, width=bucket).collect()
+    t_us = micros("`_t`", time_type)
+    if not kcols:
+        width_us = hot_rows[0]["_w"] if hot_rows else MIN_BUCKET_US
+
+        def bucketed(df: DataFrame) -> DataFrame:
+            w = F.lit(width_us).cast("bigint")
+            return df.select("*", F.lit(True).alias("_hot"), w.alias("_w"), F.floor(t_us / w).cast("bigint").alias("_b"))
+    elif not hot_rows:
 
         def bucketed(df: DataFrame) -> DataFrame:
-            return df.select("*", F.lit(False).alias("_hot"), F.lit(0).cast("bigint").alias("_b"))
-    elif kcols:
+            return df.select(
+                "*", F.lit(False).alias("_hot"), F.lit(None).cast("bigint").alias("_w"), F.lit(0).cast("bigint").alias("_b")
+            )
+    else:
         hot_schema = StructType(
-            [StructField(kc, kt, True) for kc, kt in zip(kcols, key_types)] + [StructField("_hot", BooleanType(), False)]
+            [StructField(kc, kt, True) for kc, kt in zip(kcols, key_types)] + [StructField("_w", LongType(), False)]
         )
         hot = F.broadcast(source.sparkSession.createDataFrame([tuple(r) for r in hot_rows], hot_schema))
 
         def bucketed(df: DataFrame) -> DataFrame:
-            # Hot keys get time buckets; any other key is one group (bucket 0) and needs no seed.
+            # Hot keys get time buckets of their own width; any other key is one group (bucket 0)
+            # and needs no seed.
             tagged = df.join(hot, kcols, "left")
-            b = F.when(F.col("_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint"))
-            return tagged.select(*df.columns, F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"), b.alias("_b"))
-    else:
-
-        def bucketed(df: DataFrame) -> DataFrame:
-            return df.select("*", F.lit(True).alias("_hot"), bucket_expr.alias("_b"))
+            b = F.when(F.col("_w").isNotNull(), F.floor(t_us / F.col("_w"))).otherwise(F.lit(0)).cast("bigint")
+            return tagged.select(*df.columns, F.col("_w").isNotNull().alias("_hot"), "_w", b.alias("_b"))
 
     src_b = bucketed(src_rows)
     no_spine = F.lit(None).cast(spine_type).alias("_s")
@@ -256,7 +267,7 @@ def asof_match(
         unioned = src_side.union(spine_side)
     else:
         seeds = _seed_rows(src_b, bucketed(aux_keys), kcols, version_type, seed_order, no_spine, time_type,
-                           width_us, ttl if use_ttl else None)
+                           ttl if use_ttl else None)
         unioned = src_side.union(seeds).union(spine_side)
 
     sweep = (

@@ -5,6 +5,7 @@ import io
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from chronofeat.operators.asof import asof_join, hot_keys
 
@@ -25,10 +26,17 @@ def _history(spark, n_hot=3000, n_cold=40):
 
 
 def test_hot_keys_bounded_and_deterministic(spark):
-    hist = _history(spark)
-    rows = hot_keys(hist.select(F.col("k").alias("_k0")), ["_k0"]).collect()
+    hist = _history(spark).select(F.col("k").alias("_k0"), F.col("et").alias("_t"))
+    ntz = TimestampNTZType()
+    rows = hot_keys(hist, ["_k0"], ntz).collect()
     assert [r["_k0"] for r in rows] == [7]
-    capped = hot_keys(hist.select(F.col("k").alias("_k0")), ["_k0"], max_group_rows=1, max_hot_keys=5).collect()
+    # 3,040 rows over 8 partitions: a fair share is 380 rows, so key 7 (one row a minute) gets
+    # buckets of about 380 minutes.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = -(-3040 // parts)
+    expected_us = (2999 * 60 * 1_000_000 + 1) * share / 3000
+    assert abs(rows[0]["_w"] - expected_us) <= 1
+    capped = hot_keys(hist, ["_k0"], ntz, max_group_rows=1, max_hot_keys=5).collect()
     assert len(capped) == 5 and capped[0]["_k0"] == 7
 
 
