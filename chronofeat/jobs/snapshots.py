@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 

@@ -3,7 +3,6 @@
 import tempfile
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from chronofeat.operators.latest import latest_per_key, merge_newest
