@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from chronofeat.functions.time import seconds_between
 from chronofeat.jobs import rides as R
+from chronofeat.operators.asof import asof_match
 from chronofeat.operators.latest import latest_per_key
 from chronofeat.plans.quality import out_of_range, profile_columns, write_validated
 from chronofeat.plans.retrieval import get_historical_features, get_historical_versions
+from chronofeat.plans.snapshot import lookup
 from chronofeat.sources.parquet import check_columns, read_source
 from chronofeat.workspace import job_folder
 
@@ -381,3 +385,76 @@ SELECT m.view, n.n_rows, m.n_matched,
        CASE WHEN n.n_rows > 0 THEN CAST(m.n_matched AS DOUBLE) / n.n_rows END AS match_rate
 FROM m, n
 """
+
+
+# Candidate TTLs for ttl_sensitivity; None means no expiry.
+CANDIDATE_TTLS = (
+    timedelta(hours=1), timedelta(hours=6), timedelta(days=1), timedelta(days=7),
+    timedelta(days=30), timedelta(days=365), None,
+)
+
+
+def ttl_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders would find a driver version under each candidate TTL.
+
+    One sweep without expiry finds each order's newest version; a version is within TTL ``d`` when
+    it is at most ``d`` old, so every candidate is answered from that one result.
+    """
+    spine = R.order_spine(spark, folder).select("order_id", "driver_id", "event_timestamp")
+    hist = read_source(spark, R.driver_source(folder))
+    m = asof_match(
+        spine, hist, spine_time="event_timestamp", event_time="event_timestamp", keys=["driver_id"],
+        created_time="created", features=list(R.DRIVER_FEATURES), ttl=None, out="_v",
+    )
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i, ttl in enumerate(CANDIDATE_TTLS):
+        within = F.col("_v").isNotNull()
+        if ttl is not None:
+            within = within & (F.col("_v.t") >= F.col("event_timestamp") - F.lit(ttl))
+        aggs.append(F.count_if(within).alias(f"m{i}"))
+    wide = m.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(int(ttl.total_seconds()) if ttl else None).cast("bigint").alias("ttl_seconds"),
+            F.col("n_rows").alias("n_rows"),
+            F.col(f"m{i}").alias("n_matched"),
+        )
+        for i, ttl in enumerate(CANDIDATE_TTLS)
+    ]
+    out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return out.withColumn("match_rate", F.when(F.col("n_rows") > 0, F.col("n_matched") / F.col("n_rows")))
+
+
+def lookup_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request day: lookup requests, how many found their driver in the serving snapshot."""
+    snap = latest_per_key(read_source(spark, R.driver_source(folder)), ["driver_id"], "event_timestamp", "created")
+    req = R.lookup_requests(spark, folder).select("request_id", "driver_id", "requested_at")
+    found = lookup(req, snap.select("driver_id", F.lit(True).alias("_found")), ["driver_id"], ["_found"])
+    daily = found.groupBy(F.col("requested_at").cast("date").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("_found")).alias("n_hits")
+    )
+    return daily.withColumn("hit_rate", F.col("n_hits") / F.col("n_requests"))
+
+
+TTL_SENSITIVITY_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+  d AS (SELECT s.rid, s.event_timestamp AS t, f.event_timestamp AS vt FROM s LEFT JOIN driver_stats f
+          ON f.driver_id = s.driver_id AND f.event_timestamp <= s.event_timestamp
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST) = 1),
+  c(ttl_seconds) AS (VALUES (3600), (21600), (86400), (604800), (2592000), (31536000), (NULL))
+SELECT c.ttl_seconds, count(*) AS n_rows,
+       count(*) FILTER (WHERE d.vt IS NOT NULL
+                          AND (c.ttl_seconds IS NULL OR d.vt >= d.t - to_seconds(c.ttl_seconds))) AS n_matched,
+       CAST(count(*) FILTER (WHERE d.vt IS NOT NULL
+                          AND (c.ttl_seconds IS NULL OR d.vt >= d.t - to_seconds(c.ttl_seconds))) AS DOUBLE)
+         / count(*) AS match_rate
+FROM d, c GROUP BY c.ttl_seconds
+"""
+
+LOOKUP_HIT_RATE_SQL = """
+WITH known AS (SELECT DISTINCT driver_id FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT CAST(r.requested_at AS DATE) AS request_date, count(*) AS n_requests,
+       count(k.driver_id) AS n_hits, CAST(count(k.driver_id) AS DOUBLE) / count(*) AS hit_rate
+FROM lookup_requests r LEFT JOIN known k ON k.driver_id = r.driver_id
+GROUP BY 1
+"""
