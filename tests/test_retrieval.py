@@ -96,3 +96,23 @@ def test_declared_schema_is_checked(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         read_source(spark, Source(path, "et", columns={"id": "int", "missing": "double"}))
     assert read_source(spark, Source(path, "et", columns={"id": "int", "et": "timestamp_ntz"})).count() == 1
+
+
+def test_on_demand_feature_as_pandas_udf(spark, views, spine):
+    import pandas as pd
+
+    @F.pandas_udf("double")
+    def squared(rate: pd.Series) -> pd.Series:
+        return rate * rate
+
+    odv = OnDemandView("od", ["a"], {"rate_sq": lambda c: squared(c("a:rate"))})
+    out = get_historical_features(spark, spine, list(views), ["a:rate", "od:rate_sq"], on_demand=[odv])
+    assert out.collect()[0]["od__rate_sq"] == 0.25
+
+
+def test_spine_given_as_sql_text(spark, views, spine):
+    spine.createOrReplaceTempView("spine_for_sql")
+    out = get_historical_features(spark, "SELECT id, event_timestamp FROM spine_for_sql", list(views), ["b:rate"])
+    assert out.columns == ["event_timestamp", "id", "b__rate"] and out.collect()[0]["b__rate"] == 0.25
+    with pytest.raises(SpineError):
+        spine_intake(spark, "   ")
