@@ -11,9 +11,9 @@ which is quadratic per key. The sweep instead unions source and spine rows, sort
 running ``last(..., ignorenulls)`` window -- one exchange, one sort, one window, linear work.
 
 Skew. A key that holds a third of all rows, or a view with no key at all, must not land in one
-task. Hot keys are found with two partial aggregations over the key columns (a bounded set, so it
-is broadcast); their rows -- and all rows of a keyless view -- are partitioned by (key, time bucket)
-instead of by key. Each such group is seeded with the newest version from earlier buckets: a
+task. Hot keys are found with partial aggregations over the key and time columns (a bounded set,
+so it is broadcast); their rows -- and all rows of a keyless view -- are partitioned by (key, time
+bucket) instead of by key, with a bucket width per key that holds about a fair task's share. Each such group is seeded with the newest version from earlier buckets: a
 partial-aggregated ``max_by`` per (key, bucket) followed by a small running window over buckets
 per key. Ordinary keys are swept whole and cost no seed work.
 """
@@ -76,13 +76,15 @@ def hot_keys(key_rows: DataFrame, kcols: Sequence[str], time_type: DataType, max
     total = key_rows.agg(F.count(F.lit(1)).alias("n")).scalar()
     threshold = F.greatest(F.least(F.ceil(total / F.lit(parts)), F.lit(cap)), F.lit(1))
     us = micros("`_t`", time_type)
+    # The span between the 1st and 99th time percentiles, so that a few outlying default times
+    # (say 1970-01-01) cannot stretch a key's buckets until its real rows share one bucket.
     counts = key_rows.where(F.col("_t").isNotNull()).groupBy(*kcols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi")
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(us, [0.01, 0.99], 1000).alias("_q")
     )
     if width is not None:
         w = F.lit(int(width.total_seconds() * 1_000_000)).cast("bigint")
     else:
-        span = F.col("_hi") - F.col("_lo") + F.lit(1)
+        span = F.col("_q")[1] - F.col("_q")[0] + F.lit(1)
         w = F.greatest(F.floor(span.cast("double") * threshold / F.col("_n")), F.lit(MIN_BUCKET_US)).cast("bigint")
     hot = counts.where(F.col("_n") >= threshold) if kcols else counts
     return hot.orderBy(F.col("_n").desc(), *kcols).limit(max_hot_keys).select(*kcols, w.alias("_w"))

@@ -31,11 +31,11 @@ def test_hot_keys_bounded_and_deterministic(spark):
     rows = hot_keys(hist, ["_k0"], ntz).collect()
     assert [r["_k0"] for r in rows] == [7]
     # 3,040 rows over 8 partitions: a fair share is 380 rows, so key 7 (one row a minute) gets
-    # buckets of about 380 minutes.
+    # buckets of about 380 minutes (its 1st-99th percentile span is 98% of 3,000 minutes).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = -(-3040 // parts)
-    expected_us = (2999 * 60 * 1_000_000 + 1) * share / 3000
-    assert abs(rows[0]["_w"] - expected_us) <= 1
+    expected_us = 0.98 * 3000 * 60 * 1_000_000 * share / 3000
+    assert abs(rows[0]["_w"] - expected_us) <= 0.02 * expected_us
     capped = hot_keys(hist, ["_k0"], ntz, max_group_rows=1, max_hot_keys=5).collect()
     assert len(capped) == 5 and capped[0]["_k0"] == 7
 
@@ -56,3 +56,13 @@ def test_hot_key_is_bucketed_and_correct(spark):
     got = {(r["k"], r["i"]): r["f__v"] for r in out.collect()}
     for (k, i), v in got.items():
         assert v == (float(i) if k == 7 else float(k))
+
+
+def test_outlying_default_times_do_not_widen_buckets(spark):
+    hist = _history(spark)
+    default = spark.createDataFrame([(7, datetime(1970, 1, 1), 0.0)], "k bigint, et timestamp_ntz, v double")
+    rows = hot_keys(
+        hist.union(default).select(F.col("k").alias("_k0"), F.col("et").alias("_t")), ["_k0"], TimestampNTZType()
+    ).collect()
+    # Still hours wide, not decades: the 1970 row does not stretch the span.
+    assert rows[0]["_w"] < 24 * 3600 * 1_000_000
