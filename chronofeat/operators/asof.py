@@ -73,21 +73,27 @@ def hot_keys(key_rows: DataFrame, kcols: Sequence[str], time_type: DataType, max
     except (TypeError, ValueError):
         parts = 200
     cap = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    total = key_rows.agg(F.count(F.lit(1)).alias("n")).scalar()
+    timed = key_rows.where(F.col("_t").isNotNull())
+    counts = timed.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
+    # The total comes from the per-key counts, so the keys are aggregated once (the exchange is
+    # reused) rather than the input being read again.
+    total = counts.agg(F.sum("_n").alias("n")).scalar()
     threshold = F.greatest(F.least(F.ceil(total / F.lit(parts)), F.lit(cap)), F.lit(1))
-    us = micros("`_t`", time_type)
-    # The span between the 1st and 99th time percentiles, so that a few outlying default times
-    # (say 1970-01-01) cannot stretch a key's buckets until its real rows share one bucket.
-    counts = key_rows.where(F.col("_t").isNotNull()).groupBy(*kcols).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(us, [0.01, 0.99], 1000).alias("_q")
-    )
+    hot = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc(), *kcols).limit(max_hot_keys)
     if width is not None:
-        w = F.lit(int(width.total_seconds() * 1_000_000)).cast("bigint")
-    else:
-        span = F.col("_q")[1] - F.col("_q")[0] + F.lit(1)
-        w = F.greatest(F.floor(span.cast("double") * threshold / F.col("_n")), F.lit(MIN_BUCKET_US)).cast("bigint")
-    hot = counts.where(F.col("_n") >= threshold) if kcols else counts
-    return hot.orderBy(F.col("_n").desc(), *kcols).limit(max_hot_keys).select(*kcols, w.alias("_w"))
+        fixed = F.lit(int(width.total_seconds() * 1_000_000)).cast("bigint").alias("_w")
+        return hot.select(*kcols, fixed) if kcols else timed.agg(fixed)
+    # Time span of each hot key between its 1st and 99th percentiles, so that a few outlying
+    # default times (say 1970-01-01) cannot stretch its buckets until its real rows share one.
+    # Only hot keys' rows are sketched; the hot set is bounded, so it is broadcast.
+    us = micros("`_t`", time_type)
+    quantiles = F.percentile_approx(us, [0.01, 0.99], 1000).alias("_q")
+    span = F.col("_q")[1] - F.col("_q")[0] + F.lit(1)
+    w = F.greatest(F.floor(span.cast("double") * threshold / F.col("_n")), F.lit(MIN_BUCKET_US)).cast("bigint")
+    if not kcols:
+        return timed.agg(F.count(F.lit(1)).alias("_n"), quantiles).select(w.alias("_w"))
+    spans = timed.join(F.broadcast(hot.select(*kcols)), kcols, "left_semi").groupBy(*kcols).agg(quantiles)
+    return hot.join(spans, kcols).orderBy(F.col("_n").desc(), *kcols).select(*kcols, w.alias("_w"))
 
 
 def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, ttl):

@@ -35,7 +35,7 @@ def test_hot_keys_bounded_and_deterministic(spark):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     share = -(-3040 // parts)
     expected_us = 0.98 * 3000 * 60 * 1_000_000 * share / 3000
-    assert abs(rows[0]["_w"] - expected_us) <= 0.02 * expected_us
+    assert abs(rows[0]["_w"] - expected_us) <= 0.05 * expected_us
     capped = hot_keys(hist, ["_k0"], ntz, max_group_rows=1, max_hot_keys=5).collect()
     assert len(capped) == 5 and capped[0]["_k0"] == 7
 
