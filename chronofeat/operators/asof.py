@@ -140,6 +140,8 @@ def asof_match(
     out: str = "_version",
     base_spine: Optional[DataFrame] = None,
     max_group_rows: Optional[int] = None,
+    hot: Optional[list] = None,
+    detect_only: bool = False,
 ) -> DataFrame:
     """Attach to each spine row the chosen source version as one struct column ``out``.
 
@@ -166,6 +168,9 @@ def asof_match(
     ``base_spine`` is the original spine when ``spine`` is the output of earlier joins over it
     (same rows, same key and time columns). Time bounds and hot keys are then computed from
     ``base_spine``, so folding several views never re-evaluates earlier sweeps.
+
+    ``detect_only`` returns the hot-key DataFrame (see :func:`hot_keys`) instead of the join, so a
+    caller can collect several views' hot keys concurrently and pass each list back as ``hot``.
     """
     keys = list(keys)
     spine_keys = list(spine_keys) if spine_keys is not None else keys
@@ -235,7 +240,10 @@ def asof_match(
     # MAX_HOT_KEYS, so it can come to the driver and go back out as a broadcast. Without hot keys
     # the plan is a plain one-shuffle sweep.
     key_rows = src_rows.select(*kcols, "_t").union(aux_keys.select(*kcols, "_t"))
-    hot_rows = hot_keys(key_rows, kcols, time_type, max_group_rows, width=bucket).collect()
+    detect = hot_keys(key_rows, kcols, time_type, max_group_rows, width=bucket)
+    if detect_only:
+        return detect
+    hot_rows = detect.collect() if hot is None else hot
     t_us = micros("`_t`", time_type)
     if not kcols:
         width_us = hot_rows[0]["_w"] if hot_rows else MIN_BUCKET_US

@@ -8,6 +8,7 @@ returned DataFrame is a plan that Catalyst optimizes and executes as a whole.
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -69,6 +70,33 @@ def _sweep_key(view: FeatureView) -> tuple:
     )
 
 
+def collect_concurrently(frames: Sequence[DataFrame]) -> list[list]:
+    """Collect several small results at once: their jobs run side by side instead of in turn."""
+    if len(frames) <= 1:
+        return [f.collect() for f in frames]
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        return list(pool.map(lambda f: f.collect(), frames))
+
+
+def _sweep_args(spark: SparkSession, members) -> dict:
+    """The asof_match arguments of one shared sweep over ``members``."""
+    first = members[0][0]
+    src_spec = first.source
+    keys = first.join_keys
+    features = list(dict.fromkeys(f for _, feats, _ in members for f in feats))
+    cols = list(dict.fromkeys([*keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *features]))
+    ttls = [v.ttl if is_positive(v.ttl) else None for v, _, _ in members]
+    return dict(
+        source=read_source(spark, src_spec, columns=cols),
+        event_time=src_spec.event_time,
+        keys=keys,
+        created_time=src_spec.created_time,
+        features=features,
+        ttl=None if any(t is None for t in ttls) else max(ttls),
+        bucket=first.bucket,
+    )
+
+
 def join_views(
     spark: SparkSession,
     spine: DataFrame,
@@ -77,6 +105,8 @@ def join_views(
     *,
     prune=True,
     base_spine: Optional[DataFrame] = None,
+    args: Optional[dict] = None,
+    hot: Optional[list] = None,
 ) -> DataFrame:
     """As-of join views that share a source and keys in one sweep.
 
@@ -85,28 +115,12 @@ def join_views(
     exactly its own as-of result because an expired newest version means every older one expired
     too. Full ties are broken by the group's features in order of first request.
     """
-    first = members[0][0]
-    src_spec = first.source
-    keys = first.join_keys
-    features = list(dict.fromkeys(f for _, feats, _ in members for f in feats))
-    cols = list(dict.fromkeys([*keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *features]))
-    src = read_source(spark, src_spec, columns=cols)
+    args = args or _sweep_args(spark, members)
     ttls = [v.ttl if is_positive(v.ttl) else None for v, _, _ in members]
-    sweep_ttl = None if any(t is None for t in ttls) else max(ttls)
+    sweep_ttl = args["ttl"]
     out = unique_name(spine.columns, "_version")
     matched = asof_match(
-        spine,
-        src,
-        spine_time=spine_time,
-        event_time=src_spec.event_time,
-        keys=keys,
-        created_time=src_spec.created_time,
-        features=features,
-        ttl=sweep_ttl,
-        bucket=first.bucket,
-        prune=prune,
-        out=out,
-        base_spine=base_spine,
+        spine, spine_time=spine_time, prune=prune, out=out, base_spine=base_spine, hot=hot, **args
     )
     exprs = []
     for (view, feats, names), ttl in zip(members, ttls):
@@ -226,8 +240,14 @@ def get_historical_features(
         if wanted:
             sweeps.setdefault(_sweep_key(by_name[view]), []).append((by_name[view], wanted, names))
             feature_cols.extend(names[f] for f in feats)
-    for members in sweeps.values():
-        result = join_views(spark, result, time_col, members, prune=prune, base_spine=spine_df)
+    # Hot keys of every sweep are found in jobs that run side by side, before the fold is built.
+    sweep_args = [_sweep_args(spark, members) for members in sweeps.values()]
+    detections = [
+        asof_match(spine_df, spine_time=time_col, prune=prune, detect_only=True, **a) for a in sweep_args
+    ]
+    hot_lists = collect_concurrently(detections)
+    for members, a, hot in zip(sweeps.values(), sweep_args, hot_lists):
+        result = join_views(spark, result, time_col, members, prune=prune, base_spine=spine_df, args=a, hot=hot)
 
     if odv_columns:
         result = result.withColumns(dict(odv_columns))
@@ -255,28 +275,17 @@ def get_historical_versions(
     time_col = event_time_column or infer_event_time(spine_df.schema)
     result = spine_df
     prune = _shared_bounds(spine_df, time_col, prune)
+    all_args = []
     for view in views:
-        src_spec = view.source
-        cols = list(
-            dict.fromkeys(
-                [*view.join_keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *view.feature_names]
-            )
-        )
+        args = _sweep_args(spark, [(view, view.feature_names, {})])
+        args["ttl"] = view.ttl
+        all_args.append(args)
+    hot_lists = collect_concurrently(
+        [asof_match(spine_df, spine_time=time_col, prune=prune, detect_only=True, **a) for a in all_args]
+    )
+    for view, args, hot in zip(views, all_args, hot_lists):
         out = f"{view.name}__version"
         if out in result.columns:
             raise FeatureRefError(f"column {out!r} already exists")
-        result = asof_match(
-            result,
-            read_source(spark, src_spec, columns=cols),
-            spine_time=time_col,
-            event_time=src_spec.event_time,
-            keys=view.join_keys,
-            created_time=src_spec.created_time,
-            features=view.feature_names,
-            ttl=view.ttl,
-            bucket=view.bucket,
-            prune=prune,
-            out=out,
-            base_spine=spine_df,
-        )
+        result = asof_match(result, spine_time=time_col, prune=prune, out=out, base_spine=spine_df, hot=hot, **args)
     return result
