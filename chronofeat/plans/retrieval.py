@@ -16,7 +16,6 @@ from pyspark.sql.types import TimestampNTZType
 
 from chronofeat.functions.time import is_positive, quote
 from chronofeat.operators.asof import asof_match, unique_name
-from chronofeat.operators.bounds import spine_bounds
 from chronofeat.sources.parquet import read_source
 from chronofeat.sources.spine import infer_event_time, spine_intake
 from chronofeat.specs import FeatureView, OnDemandView
@@ -136,11 +135,21 @@ def join_views(
     return matched.selectExpr(*[quote(c) for c in spine.columns], *exprs)
 
 
-def _shared_bounds(spine_df: DataFrame, time_col: str, prune):
-    """Turn ``prune="eager"`` into one (min, max) pair shared by every view of a retrieval."""
-    if prune == "eager" and isinstance(spine_df.schema[time_col].dataType, TimestampNTZType):
-        return spine_bounds(spine_df, time_col)
-    return prune
+def _plan_jobs(spark: SparkSession, spine_df: DataFrame, time_col: str, prune, sweep_args: Sequence[dict]):
+    """Run the small jobs a retrieval needs before its plan can be built, side by side.
+
+    With ``prune="eager"`` one job finds the spine's (min, max) time, shared by every view; for each
+    sweep one job finds its hot keys (counted over the unpruned history; which keys count as hot
+    never changes a result). Returns the prune setting to use and the hot-key lists.
+    """
+    eager = prune == "eager" and isinstance(spine_df.schema[time_col].dataType, TimestampNTZType)
+    frames = [spine_df.agg(F.min(time_col), F.max(time_col))] if eager else []
+    frames += [asof_match(spine_df, spine_time=time_col, prune=False, detect_only=True, **a) for a in sweep_args]
+    results = collect_concurrently(frames)
+    if eager:
+        row = results.pop(0)[0]
+        prune = (row[0], row[1])
+    return prune, results
 
 
 def get_historical_features(
@@ -230,7 +239,6 @@ def get_historical_features(
         plain_groups.setdefault(view, [])
     result = spine_df
     feature_cols: list[str] = []
-    prune = _shared_bounds(spine_df, time_col, prune)
     sweeps: "OrderedDict[tuple, list]" = OrderedDict()
     for view, feats in plain_groups.items():
         extra = [f for (v, f) in hidden if v == view and f not in feats]
@@ -240,12 +248,9 @@ def get_historical_features(
         if wanted:
             sweeps.setdefault(_sweep_key(by_name[view]), []).append((by_name[view], wanted, names))
             feature_cols.extend(names[f] for f in feats)
-    # Hot keys of every sweep are found in jobs that run side by side, before the fold is built.
+    # Spine bounds and the hot keys of every sweep are found in jobs that run side by side.
     sweep_args = [_sweep_args(spark, members) for members in sweeps.values()]
-    detections = [
-        asof_match(spine_df, spine_time=time_col, prune=prune, detect_only=True, **a) for a in sweep_args
-    ]
-    hot_lists = collect_concurrently(detections)
+    prune, hot_lists = _plan_jobs(spark, spine_df, time_col, prune, sweep_args)
     for members, a, hot in zip(sweeps.values(), sweep_args, hot_lists):
         result = join_views(spark, result, time_col, members, prune=prune, base_spine=spine_df, args=a, hot=hot)
 
@@ -274,15 +279,12 @@ def get_historical_versions(
     spine_df = spine_intake(spark, spine)
     time_col = event_time_column or infer_event_time(spine_df.schema)
     result = spine_df
-    prune = _shared_bounds(spine_df, time_col, prune)
     all_args = []
     for view in views:
         args = _sweep_args(spark, [(view, view.feature_names, {})])
         args["ttl"] = view.ttl
         all_args.append(args)
-    hot_lists = collect_concurrently(
-        [asof_match(spine_df, spine_time=time_col, prune=prune, detect_only=True, **a) for a in all_args]
-    )
+    prune, hot_lists = _plan_jobs(spark, spine_df, time_col, prune, all_args)
     for view, args, hot in zip(views, all_args, hot_lists):
         out = f"{view.name}__version"
         if out in result.columns:
