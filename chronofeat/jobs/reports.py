@@ -191,8 +191,9 @@ def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
 def spine_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicates, null keys and times, and keys unknown to every source, in one row."""
     spine = R.order_spine(spark, folder)
-    drivers = spark.read.parquet(R.table(folder, "driver_stats")).select("driver_id")
-    customers = spark.read.parquet(R.table(folder, "customer_stats")).select("customer_id")
+    # Known keys, deduplicated with a map-side partial aggregate before the anti-joins.
+    drivers = spark.read.parquet(R.table(folder, "driver_stats")).select("driver_id").distinct()
+    customers = spark.read.parquet(R.table(folder, "customer_stats")).select("customer_id").distinct()
     n_distinct = spine.distinct().agg(F.count(F.lit(1))).scalar()
     unknown_driver = (
         spine.where(F.col("driver_id").isNotNull()).join(drivers, "driver_id", "left_anti").agg(F.count(F.lit(1))).scalar()
