@@ -69,3 +69,21 @@ def test_approx_distinct_entities_within_bounds(spark):
         n_rows, approx = got[day]
         assert n_rows == n
         assert approx == exact if exact < 100 else abs(approx - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize(
+    "mod, job",
+    [(training, "historical_features"), (snapshots, "materialize_incremental"), (reports, "late_arrival_report"),
+     (clickstream, "purchase_daily_value")],
+)
+def test_results_do_not_depend_on_session_zone_or_partitions(spark, mod, job):
+    folder = data_dir("sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert_matches(getattr(mod, job)(spark, folder), folder, getattr(mod, job.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
