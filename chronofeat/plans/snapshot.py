@@ -129,7 +129,11 @@ class SnapshotStore:
             if self.schema is None:
                 raise ValueError("empty snapshot store and no schema given")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(vs[-1].path)
+        reader = self.spark.read
+        if self.schema is not None:
+            # Every version has the store's schema, so no file footer needs to be inspected.
+            reader = reader.schema(self.schema)
+        return reader.parquet(vs[-1].path)
 
     def _publish(self, v: SnapshotVersion) -> None:
         fs, final = _fs_and_path(self.spark, f"{self.manifest_path}/{v.version:09d}.json")
