@@ -61,8 +61,9 @@ class FeatureView:
     """Features of one source joined on the keys of its entities.
 
     ``ttl``: a version older than this at the spine time is not used; None or zero means no bound.
-    ``bucket``: width of the time buckets the as-of sweep partitions by, so a hot key or a keyless
-    view spreads over many tasks; None picks one day for keyed views and one hour for keyless ones.
+    ``bucket``: width of the time buckets the as-of sweep splits a hot key (or a keyless view) into,
+    so it spreads over many tasks; None sizes each hot key's buckets from its row count and time
+    span so that one bucket holds about a fair task's share of rows.
     """
 
     name: str
