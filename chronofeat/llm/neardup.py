@@ -131,7 +131,7 @@ def _posting_lists(nodes: DataFrame, least: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id, kept) of every row.
+    """(key, n_shingles, component_id, kept, text_hash) of every row.
 
     Documents are linked if their sets of 5-word shingles have a Jaccard similarity of ``percent`` or
     more. ``component_id`` is the smallest key that links lead to, itself included, and that document is
@@ -139,7 +139,7 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     often as they occur. A null key is never kept for others: its component is named by the known keys.
     """
     least = least_matches(percent)
-    texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("signature", ArrayType(IntegerType()))]
     rows = durable(add_columns(texts, "text", fields, _profile).drop("text"))
     nodes = durable(
@@ -173,10 +173,19 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     linked = named.join(smallest, "component").select("node", "component_id")
     alone = nodes.select("node", "key").join(linked, "node", "left").select("node", F.coalesce("component_id", "key").alias("component_id"))
     out = rows.join(alone, "node", "left").withColumn("component_id", F.coalesce("component_id", "key"))
-    return out.select(F.col("key").alias(key_col), "n_shingles", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
+    kept = F.col("key").eqNullSafe(F.col("component_id")).alias("kept")
+    return out.select(F.col("key").alias(key_col), "n_shingles", "component_id", kept, "text_hash")
+
+
+def keep_one(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns; of repeated rows, one."""
+    kept = near_duplicates(docs, key_col, text_col, percent).where("kept").select(F.col(key_col).alias("_key"), F.col("text_hash").alias("_hash"))
+    marked = docs.withColumn("_hash", F.xxhash64(text_col))
+    found = marked.join(kept.distinct(), marked["_hash"].eqNullSafe(kept["_hash"]) & marked[key_col].eqNullSafe(kept["_key"]), "left_semi")
+    return found.dropDuplicates(["_hash", key_col]).drop("_hash")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, at a similarity of 0.85."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return near_duplicates(docs, percent=85)
+    return near_duplicates(docs, percent=85).drop("text_hash")
