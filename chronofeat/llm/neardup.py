@@ -7,7 +7,7 @@ confirmed on the full shingle sets.
 
 Groups of copies may be huge, so pairs are never listed within a group. Equal sets are one node. Each
 node is first confirmed against the best of its lists' hubs; only then are the lists that still hold
-several components searched, between components.
+several components searched, between components, and only pairs whose sketches are close come out.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from chronofeat.llm.wordhash import mix, words_of
 
 WIDTH = 5
 COORDINATES = 24
+#: 64-bit words of a set's parity sketch: every shingle flips one bit, so two sketches differ in at most
+#: as many bits as the sets differ in shingles.
+SKETCH = 16
 #: How likely a pair just at the similarity threshold may be missed.
 MISS = 1e-5
 
@@ -68,8 +71,16 @@ def _node_ids(hashes: np.ndarray, begins: np.ndarray) -> pa.Array:
     return pa.array(node.view(np.int64))
 
 
+def _sketches(hashes: np.ndarray, begins: np.ndarray) -> pa.Array:
+    bits = 64 * SKETCH
+    owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    odd = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=(len(begins) - 1) * bits) % 2
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(begins)) * SKETCH, pa.int32()), pa.array(words))
+
+
 def _profile(texts: pa.Array) -> list[pa.Array]:
-    """Set size, a hash of the whole set, and its MinHash signature."""
+    """Set size, a hash of the whole set, its MinHash signature and its parity sketch."""
     hashes, begins = shingle_sets(texts)
     sizes = np.diff(begins)
     filled = np.flatnonzero(sizes)
@@ -81,7 +92,7 @@ def _profile(texts: pa.Array) -> list[pa.Array]:
             signature[filled, i] = np.minimum.reduceat((value >> np.uint64(32)).astype(np.uint32), starts)
     offsets = pa.array(np.arange(len(sizes) + 1) * COORDINATES, pa.int32())
     values = pa.array(signature.reshape(-1).view(np.int32))
-    return [pa.array(sizes, pa.int64()), _node_ids(hashes, begins), pa.ListArray.from_arrays(offsets, values)]
+    return [pa.array(sizes, pa.int64()), _node_ids(hashes, begins), pa.ListArray.from_arrays(offsets, values), _sketches(hashes, begins)]
 
 
 def _packed_sets(texts: pa.Array) -> list[pa.Array]:
@@ -141,10 +152,14 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     least = least_matches(percent)
     texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("signature", ArrayType(IntegerType()))]
+    fields.append(StructField("sketch", ArrayType(LongType())))
     rows = durable(add_columns(texts, "text", fields, _profile).drop("text"))
     nodes = durable(
-        rows.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.any_value("signature").alias("signature"))
+        rows.where("n_shingles > 0")
+        .groupBy("node")
+        .agg(F.min("key").alias("key"), *(F.any_value(c).alias(c) for c in ("n_shingles", "signature", "sketch")))
     )
+    rows = rows.drop("signature", "sketch")
     lists = durable(_posting_lists(nodes, least))
     # Full sets are made again, only for the nodes that met another one, from one of their documents.
     met = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("key").distinct()
@@ -162,11 +177,17 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     )
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
     mixed = parts.agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    strays = members.join(mixed, "value").where("component <> main")
-    other = members.select("value", F.col("node").alias("b"), F.col("component").alias("c"))
-    apart = strays.join(other, "value").where("component <> c")
-    rest = apart.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    links = links.union(_confirmed(_matching(rest, nodes, least), sets, percent))
+    # Between components, only pairs whose sketches allow enough similarity leave the join.
+    shape = nodes.select("node", F.col("n_shingles").alias("n"), "sketch")
+    apart = members.join(mixed, "value").join(shape, "node")
+    one = apart.where("component <> main").select("value", F.struct("node", "component", "n", "sketch").alias("x"))
+    two = apart.select(F.col("value").alias("at"), F.struct("node", "component", "n", "sketch").alias("y"))
+    x, y = F.col("x"), F.col("y")
+    differ = sum((F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(SKETCH)), F.lit(0))
+    similar = (100 + percent) * differ <= (100 - percent) * (x["n"] + y["n"])
+    met = one.join(two, (F.col("value") == F.col("at")) & (x["component"] != y["component"]) & similar)
+    rest = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    links = links.union(_confirmed(rest, sets, percent))
 
     named = nodes.select("node", "key").join(components(links), "node")
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
