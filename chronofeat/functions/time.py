@@ -17,9 +17,9 @@ TimeLike = Union[str, datetime, date]
 def ts_literal(value: TimeLike, dtype: DataType = TimestampNTZType()) -> Column:
     """A timestamp literal of the given type, parsed from text so no zone shift applies."""
     if isinstance(value, datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+        text = value.isoformat(sep=" ")
     elif isinstance(value, date):
-        text = value.strftime("%Y-%m-%d 00:00:00")
+        text = value.isoformat()
     else:
         text = str(value)
     return F.lit(text).cast(dtype.simpleString() if isinstance(dtype, TimestampNTZType) else "timestamp")
@@ -58,10 +58,14 @@ def interval(td: timedelta) -> Column:
     return F.lit(td)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between two zone-free times, whatever the session's zone does between them."""
+    return micros(end, TimestampNTZType()) - micros(start, TimestampNTZType())
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down (negative when end precedes start)."""
-    diff_us = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(diff_us / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
 
 
 def day_start(col: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from chronofeat.functions.time import seconds_between
+from chronofeat.functions.time import micros_between, seconds_between
 from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.latest import latest_per_key
@@ -31,7 +31,7 @@ def source_validation(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(R.table(folder, "driver_stats"))
     check_columns(df.schema, R.DRIVER_STATS_COLUMNS, where="driver_stats")
     _, quarantine = write_validated(df.select(*R.DRIVER_STATS_COLUMNS), driver_rules(), job_folder(spark, "driver_validation"))
-    return spark.read.parquet(quarantine)
+    return quarantine
 
 
 def source_version_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def feature_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         *[
             F.struct(
                 F.lit(n).alias("view"),
-                (F.timestamp_diff("MICROSECOND", F.col(f"{n}__version.t"), F.col("event_timestamp")) / F.lit(1e6)).alias("age"),
+                (micros_between(F.col(f"{n}__version.t"), F.col("event_timestamp")) / F.lit(1e6)).alias("age"),
             )
             for n in names
         ]

@@ -13,7 +13,7 @@ running ``last(..., ignorenulls)`` window -- one exchange, one sort, one window,
 Skew. A key that holds a third of all rows, or a view with no key at all, must not land in one
 task. Hot keys are found with partial aggregations over the key and time columns (a bounded set,
 so it is broadcast); their rows -- and all rows of a keyless view -- are partitioned by (key, time
-bucket) instead of by key, with a bucket width per key that holds about a fair task's share. Each such group is seeded with the newest version from earlier buckets: a
+bucket) instead of by key, with buckets that each hold about a fair task's share. Each such group is seeded with the newest version from earlier buckets: a
 partial-aggregated ``max_by`` per (key, bucket) followed by a small running window over buckets
 per key. Ordinary keys are swept whole and cost no seed work.
 """
@@ -24,7 +24,7 @@ from datetime import timedelta
 from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, TimestampNTZType
 
 from chronofeat.functions.ordering import newest_key, orderable, tie_key
 from chronofeat.functions.time import is_positive, micros, quote
@@ -33,14 +33,6 @@ from chronofeat.operators.bounds import reach_filters
 SIDE_SOURCE = 0
 SIDE_SPINE = 1
 
-# Hot-key time buckets are never narrower than this.
-MIN_BUCKET_US = 1_000_000
-# A key with this many spine and history rows is swept in time buckets even when it is below a
-# fair task's share; the hot-key set broadcast to both sides never exceeds MAX_HOT_KEYS rows.
-DEFAULT_MAX_GROUP_ROWS = 5_000_000
-MAX_HOT_KEYS = 100_000
-
-
 def unique_name(existing: Sequence[str], base: str) -> str:
     """A column name not in ``existing``, derived from ``base``."""
     taken = set(existing)
@@ -55,45 +47,48 @@ def _field_type(df: DataFrame, name: str) -> DataType:
     return df.schema[name].dataType
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return 200
+
+
 def hot_keys(key_rows: DataFrame, kcols: Sequence[str], time_type: DataType, max_group_rows: Optional[int] = None,
-             max_hot_keys: int = MAX_HOT_KEYS, width: Optional[timedelta] = None) -> DataFrame:
-    """Keys whose rows would overload one task, each with the time-bucket width to split it by.
+             width: Optional[timedelta] = None) -> DataFrame:
+    """Keys whose rows would overload one task, each with the times that cut its rows into buckets.
 
     ``key_rows`` has the key columns and ``_t``. A key is hot when it holds at least a fair task's
-    share of rows (all rows / shuffle partitions) or ``max_group_rows`` rows, whichever is lower.
-    Its bucket width ``_w`` (microseconds) spreads its time span so that one bucket holds about
-    that many rows -- so buckets get narrower as data grows -- unless ``width`` fixes it. At most
-    ``max_hot_keys`` keys are kept, the heaviest first with ties broken by key, so the result is
-    deterministic and safe to broadcast. With no key columns the single group is always returned.
-    Partial aggregations over key and time columns only; nothing is collected here.
+    share of rows (all rows / shuffle partitions), so there are never more hot keys than partitions
+    and the result is safe to broadcast; ``max_group_rows`` lowers that share. ``_cuts`` (ascending,
+    microseconds) are quantiles of the key's own times, so a burst of rows is cut as finely as it is
+    dense and an outlying time costs nothing. ``width`` gives buckets of a fixed width ``_w`` instead.
+    With no key columns the single group is always returned.
     """
-    spark = key_rows.sparkSession
-    try:
-        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        parts = 200
-    cap = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    parts = _partitions(key_rows)
     timed = key_rows.where(F.col("_t").isNotNull())
     counts = timed.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
     # The total comes from the per-key counts, so the keys are aggregated once (the exchange is
     # reused) rather than the input being read again.
-    total = counts.agg(F.sum("_n").alias("n")).scalar()
-    threshold = F.greatest(F.least(F.ceil(total / F.lit(parts)), F.lit(cap)), F.lit(1))
-    hot = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc(), *kcols).limit(max_hot_keys)
+    share = F.ceil(counts.agg(F.sum("_n").alias("n")).scalar() / F.lit(parts))
+    threshold = F.greatest(share if max_group_rows is None else F.least(share, F.lit(max_group_rows)), F.lit(1))
+    hot = counts.where(F.col("_n") >= threshold)
     if width is not None:
         fixed = F.lit(int(width.total_seconds() * 1_000_000)).cast("bigint").alias("_w")
-        return hot.select(*kcols, fixed) if kcols else timed.agg(fixed)
-    # Time span of each hot key between its 1st and 99th percentiles, so that a few outlying
-    # default times (say 1970-01-01) cannot stretch its buckets until its real rows share one.
-    # Only hot keys' rows are sketched; the hot set is bounded, so it is broadcast.
-    us = micros("`_t`", time_type)
-    quantiles = F.percentile_approx(us, [0.01, 0.99], 1000).alias("_q")
-    span = F.col("_q")[1] - F.col("_q")[0] + F.lit(1)
-    w = F.greatest(F.floor(span.cast("double") * threshold / F.col("_n")), F.lit(MIN_BUCKET_US)).cast("bigint")
+        no_cuts = F.lit(None).cast("array<bigint>").alias("_cuts")
+        return hot.select(*kcols, fixed, no_cuts) if kcols else timed.agg(fixed, no_cuts)
+    steps = [i / parts for i in range(1, parts)] or [0.5]
+    quantiles = F.percentile_approx(micros("`_t`", time_type), steps, 10_000).alias("_q")
+    fair = F.least(F.ceil(F.col("_n") / threshold), F.lit(parts)).cast("int").alias("_pieces")
+    pieces = F.col("_pieces")
+    chosen = F.transform(F.sequence(F.lit(1), pieces - 1), lambda i: F.get("_q", (F.ceil(i * parts / pieces) - 1).cast("int")))
+    cuts = F.when(pieces > 1, F.array_distinct(chosen)).otherwise(F.array().cast("array<bigint>")).alias("_cuts")
+    no_width = F.lit(None).cast("bigint").alias("_w")
     if not kcols:
-        return timed.agg(F.count(F.lit(1)).alias("_n"), quantiles).select(w.alias("_w"))
+        return timed.agg(F.count(F.lit(1)).alias("_n"), quantiles).select("_q", fair).select(no_width, cuts)
     spans = timed.join(F.broadcast(hot.select(*kcols)), kcols, "left_semi").groupBy(*kcols).agg(quantiles)
-    return hot.join(spans, kcols).orderBy(F.col("_n").desc(), *kcols).select(*kcols, w.alias("_w"))
+    heavy = hot.select(*kcols, "_n", fair).join(spans, kcols).orderBy(F.col("_n").desc(), *kcols)
+    return heavy.select(*kcols, no_width, cuts)
 
 
 def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, ttl):
@@ -101,23 +96,24 @@ def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_typ
     touches. One row per (key, bucket) on both sides; the running window over buckets is small."""
     per_bucket = (
         src_b.where(F.col("_hot"))
-        .groupBy(*kcols, "_b", "_w")
+        .groupBy(*kcols, "_b", "_lo")
         .agg(F.max_by("_v", seed_order).alias("_v"), F.lit(1).alias("_o"))
     )
     wanted = (
         aux_b.where(F.col("_hot"))
-        .select(*kcols, "_b", "_w")
+        .select(*kcols, "_b", "_lo")
         .distinct()
-        .select(*kcols, "_b", "_w", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
+        .select(*kcols, "_b", "_lo", F.lit(None).cast(version_type).alias("_v"), F.lit(0).alias("_o"))
     )
     seed_window = Window.partitionBy(*kcols).orderBy("_b", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seed_ok = (F.col("_o") == 0) & F.col("_seed").isNotNull()
     if ttl is not None:
         ttl_us = int(ttl.total_seconds() * 1_000_000)
-        seed_ok = seed_ok & (micros("`_seed`.`t`", time_type) >= F.col("_b") * F.col("_w") - F.lit(ttl_us))
+        young = micros("`_seed`.`t`", time_type) >= F.col("_lo") - F.lit(ttl_us)
+        seed_ok = seed_ok & F.coalesce(young, F.lit(True))
     return (
         per_bucket.unionByName(wanted)
-        .select(*kcols, "_b", "_w", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
+        .select(*kcols, "_b", "_lo", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
         .where(seed_ok)
         .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
                 F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
@@ -236,47 +232,51 @@ def asof_match(
     spine_type = StructType([StructField(f.name, f.dataType, f.nullable) for f in spine.schema.fields])
     aux_keys = aux.where(not_null(spine_keys, F.col(spine_time).isNotNull())).select(*spine_keys_cast, st.alias("_t"))
 
-    # One small job finds the hot keys and their bucket widths; the list is bounded by
-    # MAX_HOT_KEYS, so it can come to the driver and go back out as a broadcast. Without hot keys
-    # the plan is a plain one-shuffle sweep.
+    # One small job finds the hot keys and their buckets. There are at most as many as partitions,
+    # so the list can come to the driver and go back out as a broadcast. Without hot keys the plan
+    # is a plain one-shuffle sweep.
     key_rows = src_rows.select(*kcols, "_t").union(aux_keys.select(*kcols, "_t"))
     detect = hot_keys(key_rows, kcols, time_type, max_group_rows, width=bucket)
     if detect_only:
         return detect
     hot_rows = detect.collect() if hot is None else hot
     t_us = micros("`_t`", time_type)
-    if not kcols:
-        width_us = hot_rows[0]["_w"] if hot_rows else MIN_BUCKET_US
-
-        def bucketed(df: DataFrame) -> DataFrame:
-            w = F.lit(width_us).cast("bigint")
-            return df.select("*", F.lit(True).alias("_hot"), w.alias("_w"), F.floor(t_us / w).cast("bigint").alias("_b"))
-    elif not hot_rows:
+    hot_schema = StructType(
+        [StructField(kc, kt, True) for kc, kt in zip(kcols, key_types)]
+        + [StructField("_w", LongType(), True), StructField("_cuts", ArrayType(LongType()), True)]
+    )
 
-        def bucketed(df: DataFrame) -> DataFrame:
-            return df.select(
-                "*", F.lit(False).alias("_hot"), F.lit(None).cast("bigint").alias("_w"), F.lit(0).cast("bigint").alias("_b")
-            )
-    else:
-        hot_schema = StructType(
-            [StructField(kc, kt, True) for kc, kt in zip(kcols, key_types)] + [StructField("_w", LongType(), False)]
-        )
-        hot = F.broadcast(source.sparkSession.createDataFrame([tuple(r) for r in hot_rows], hot_schema))
-
-        def bucketed(df: DataFrame) -> DataFrame:
-            # Hot keys get time buckets of their own width; any other key is one group (bucket 0)
-            # and needs no seed.
+    def bucketed(df: DataFrame) -> DataFrame:
+        """Adds ``_hot``, the time bucket ``_b`` and its first microsecond ``_lo`` (null if open)."""
+        if not hot_rows:  # every key is one group and needs no seed
+            plain = [F.lit(not kcols).alias("_hot"), F.lit(0).cast("bigint").alias("_b"), F.lit(None).cast("bigint").alias("_lo")]
+            return df.select("*", *plain)
+        if kcols:
+            hot = F.broadcast(source.sparkSession.createDataFrame([tuple(r) for r in hot_rows], hot_schema))
             tagged = df.join(hot, kcols, "left")
-            b = F.when(F.col("_w").isNotNull(), F.floor(t_us / F.col("_w"))).otherwise(F.lit(0)).cast("bigint")
-            return tagged.select(*df.columns, F.col("_w").isNotNull().alias("_hot"), "_w", b.alias("_b"))
+        else:
+            cuts = hot_rows[0]["_cuts"]
+            cuts = F.lit(None) if cuts is None else F.array(*map(F.lit, cuts))
+            tagged = df.withColumns({"_w": F.lit(hot_rows[0]["_w"]).cast("bigint"), "_cuts": cuts.cast("array<bigint>")})
+        w, cuts = F.col("_w"), F.col("_cuts")
+        cut = tagged.withColumn("_us", t_us)
+        place = F.size(F.filter(cuts, lambda c: c <= F.col("_us")))
+        b = F.when(w.isNotNull(), F.floor(F.col("_us") / w)).when(cuts.isNotNull(), place).otherwise(0).cast("bigint")
+        low = F.when(w.isNotNull(), F.col("_b") * w).when(F.col("_b") > 0, F.get(cuts, F.col("_b").cast("int") - 1))
+        is_hot = (w.isNotNull() | cuts.isNotNull()).alias("_hot")
+        return cut.withColumn("_b", b).select(*df.columns, is_hot, "_b", low.alias("_lo"))
 
     src_b = bucketed(src_rows)
     no_spine = F.lit(None).cast(spine_type).alias("_s")
     src_side = src_b.select(
         *kcols, "_b", "_t", F.lit(SIDE_SOURCE).alias("_o"), F.col("_v.c").alias("_c"), "_v", no_spine
     )
-    spine_side = bucketed(spine.select(*spine_keys_cast, st.alias("_t"), spine_struct)).select(
-        *kcols, "_b", "_t", F.lit(SIDE_SPINE).alias("_o"), F.lit(None).cast(created_type).alias("_c"),
+    # Spine rows with a null key or time match nothing; they are spread over all tasks.
+    hashed = [F.col(quote(f.name)) for f in spine.schema.fields if "map<" not in f.dataType.simpleString()]
+    spread = (-1 - F.pmod(F.xxhash64(*hashed), F.lit(4 * _partitions(spine)))).cast("bigint").alias("_spread")
+    matchable = not_null(kcols, F.col("_t").isNotNull())
+    spine_side = bucketed(spine.select(*spine_keys_cast, st.alias("_t"), spine_struct, spread)).select(
+        *kcols, F.when(matchable, F.col("_b")).otherwise(F.col("_spread")).alias("_b"), "_t", F.lit(SIDE_SPINE).alias("_o"), F.lit(None).cast(created_type).alias("_c"),
         F.lit(None).cast(version_type).alias("_v"), "_s",
     )
     if kcols and not hot_rows:

@@ -69,7 +69,7 @@ def reach_filters(
             return [F.lit(False)]
         conds = [col <= _literal(hi, dtype)]
         if use_ttl:
-            conds.insert(0, col >= _literal(lo - ttl, dtype))
+            conds.insert(0, col >= _literal(lo, dtype) - F.lit(ttl))
         return conds
     upper = col <= t.agg(F.max("t")).scalar()
     if not use_ttl:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from chronofeat.functions.time import micros
 from chronofeat.operators.asof import unique_name
+from chronofeat.operators.bounds import reach_filters
 
 
 def interval_join(
@@ -50,6 +51,8 @@ def interval_join(
     sp = spine.withColumn(rid, F.floor(micros(F.col(spine_time).cast(ttype), ttype) / F.lit(width_us)).cast("bigint"))
 
     src = source.where(F.col(event_time).isNotNull())
+    for reach in reach_filters(event_time, ttype, spine, spine_time, width, eager=True):
+        src = src.where(reach)
     for k in keys:
         src = src.where(F.col(k).isNotNull())
     vb = F.floor(micros(F.col(event_time), ttype) / F.lit(width_us)).cast("bigint")

@@ -18,18 +18,20 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def write_validated(df: DataFrame, rules: Sequence[tuple[str, Column]], folder: str) -> tuple[str, str]:
-    """Write rows that pass to ``folder/outcome=clean`` and failing rows, with a ``reason`` column,
-    to ``folder/outcome=quarantine`` -- one scan and one write for both tables.
+def write_validated(df: DataFrame, rules: Sequence[tuple[str, Column]], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into a clean and a quarantined table under ``folder``, in one scan and one write.
 
-    Returns the two table paths. Clean plus quarantined rows equal the input as multisets.
+    Returns both as stored. Clean rows have the input's columns only; quarantined rows also have the
+    ``reason``. Together they equal the input as multisets, and either table may be empty.
     """
-    reason = first_failure(rules)
-    tagged = df.withColumn("reason", reason).withColumn(
+    tagged = df.withColumn("reason", first_failure(rules)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
-    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(folder)
-    return f"{folder}/outcome={CLEAN}", f"{folder}/outcome={QUARANTINE}"
+    # The reason names folders, so the stored files hold nothing but the input's columns.
+    tagged.write.mode("errorifexists").partitionBy("outcome", "reason").parquet(folder)
+    stored = df.sparkSession.read.schema(tagged.schema).parquet(folder)
+    clean = stored.where(F.col("outcome") == CLEAN).select(*df.columns)
+    return clean, stored.where(F.col("outcome") == QUARANTINE).select(*df.columns, "reason")
 
 
 def out_of_range(col: Column, low=None, high=None) -> Column:

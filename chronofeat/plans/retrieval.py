@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Iterable, Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from chronofeat.functions.time import is_positive, quote
 from chronofeat.operators.asof import asof_match, unique_name
@@ -138,18 +138,14 @@ def join_views(
 def _plan_jobs(spark: SparkSession, spine_df: DataFrame, time_col: str, prune, sweep_args: Sequence[dict]):
     """Run the small jobs a retrieval needs before its plan can be built, side by side.
 
-    With ``prune="eager"`` one job finds the spine's (min, max) time, shared by every view; for each
-    sweep one job finds its hot keys (counted over the unpruned history; which keys count as hot
-    never changes a result). Returns the prune setting to use and the hot-key lists.
+    With ``prune="eager"`` one job finds the spine's (min, max) time first. For each sweep one job then
+    finds its hot keys, reading only the history that the spine reaches. Returns the prune setting to
+    use and the hot-key lists.
     """
-    eager = prune == "eager" and isinstance(spine_df.schema[time_col].dataType, TimestampNTZType)
-    frames = [spine_df.agg(F.min(time_col), F.max(time_col))] if eager else []
-    frames += [asof_match(spine_df, spine_time=time_col, prune=False, detect_only=True, **a) for a in sweep_args]
-    results = collect_concurrently(frames)
-    if eager:
-        row = results.pop(0)[0]
-        prune = (row[0], row[1])
-    return prune, results
+    if prune == "eager" and isinstance(spine_df.schema[time_col].dataType, TimestampNTZType):
+        prune = tuple(spine_df.agg(F.min(time_col), F.max(time_col)).first())
+    frames = [asof_match(spine_df, spine_time=time_col, prune=prune, detect_only=True, **a) for a in sweep_args]
+    return prune, collect_concurrently(frames)
 
 
 def get_historical_features(
@@ -162,9 +158,12 @@ def get_historical_features(
     event_time_column: Optional[str] = None,
     on_demand: Sequence[OnDemandView] = (),
     prune="eager",
+    spine_schema: Optional[StructType] = None,
 ) -> DataFrame:
     """Build a training set.
 
+    ``spine_schema`` fixes the column types of a spine given as a local frame.
+
     The result has the spine time column first, the other spine columns unchanged and in order,
     then one column per requested feature: ``view__feature`` when ``full_feature_names`` is set,
     else the bare feature name. Bare names that collide with each other or with a spine column
@@ -178,7 +177,7 @@ def get_historical_features(
     by_name = {v.name: v for v in views}
     odv_by_name = {v.name: v for v in on_demand}
     groups = parse_feature_refs(refs, by_name, odv_by_name)
-    spine_df = spine_intake(spark, spine)
+    spine_df = spine_intake(spark, spine, spine_schema)
     time_col = event_time_column or infer_event_time(spine_df.schema)
     if time_col not in spine_df.columns:
         raise FeatureRefError(f"spine has no column {time_col!r}")
@@ -276,7 +275,7 @@ def get_historical_versions(
     The struct holds the chosen version's event time ``t``, created time ``c`` and values ``f``, and
     is null when no version qualifies -- which tells a miss apart from a match with null values.
     """
-    spine_df = spine_intake(spark, spine)
+    spine_df = spine_intake(spark, spine, spine_schema)
     time_col = event_time_column or infer_event_time(spine_df.schema)
     result = spine_df
     all_args = []

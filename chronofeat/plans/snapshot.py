@@ -14,6 +14,7 @@ version costs no Spark job. One writer per store at a time is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Optional, Sequence, Union
@@ -92,12 +93,16 @@ class SnapshotStore:
     def refresh(self) -> list[SnapshotVersion]:
         """Re-read the manifest (another process may have published versions)."""
         fs, mp = _fs_and_path(self.spark, self.manifest_path)
+        known = {v.version: v for v in self._versions or []}  # published entries never change
         found = []
         if fs.exists(mp):
             for st in fs.listStatus(mp):
                 name = st.getPath().getName()
                 if not name.endswith(".json"):
                     continue
+                if int(name.removesuffix(".json")) in known:
+                    found.append(known[int(name.removesuffix(".json"))])
+                    continue
                 stream = fs.open(st.getPath())
                 try:
                     reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -154,10 +159,16 @@ class SnapshotStore:
         window_end: TimeArg = None,
         batch_id: Optional[int] = None,
     ) -> SnapshotVersion:
-        """Write ``df`` as the next version, then publish it in the manifest."""
+        """Write ``df`` as the next version, then publish it in the manifest.
+
+        Every attempt has its own folder, so a run that stopped before publishing never blocks the
+        next one. A write without a window keeps the window end reached so far.
+        """
         prev = self.latest()
         n = (prev.version if prev else 0) + 1
-        path = f"{self.root}/v{n:09d}"
+        path = f"{self.root}/v{n:09d}-{uuid.uuid4().hex[:12]}"
+        if window_end is None and prev is not None:
+            window_end = prev.window_end
         df.write.mode("errorifexists").parquet(path)
         v = SnapshotVersion(n, path, _text(window_start), _text(window_end), batch_id)
         self._publish(v)

@@ -34,16 +34,16 @@ def check_columns(schema: StructType, declared: Mapping[str, str], where: str =
 def map_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by ``{view name: stored name}`` in one projection, so swaps work.
 
-    Other columns keep their names. A stored name that does not exist fails at once.
+    A stored column may serve several names. Other columns keep theirs. A stored name that does not exist fails at once.
     """
     if not mapping:
         return df
-    back = {}
+    back: dict[str, list[str]] = {}
     for new, stored in mapping.items():
         if stored not in df.columns:
             raise ValueError(f"field mapping names a missing stored column {stored!r}")
-        back[stored] = new
-    return df.select(*[F.col(c).alias(back.get(c, c)) for c in df.columns])
+        back.setdefault(stored, []).append(new)
+    return df.select(*[F.col(c).alias(name) for c in df.columns for name in back.get(c, [c])])
 
 
 def read_source(spark: SparkSession, source: Source, columns: Optional[Sequence[str]] = None) -> DataFrame:

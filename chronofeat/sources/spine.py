@@ -7,8 +7,13 @@ from typing import Any, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    ByteType,
     DoubleType,
+    FloatType,
+    IntegerType,
     LongType,
+    ShortType,
+    StringType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -24,9 +29,11 @@ class SpineError(ValueError):
     """The spine cannot be used: wrong kind, or no unique time column."""
 
 
-def _pandas_schema(pdf: Any) -> StructType:
+def _pandas_schema(spark: SparkSession, pdf: Any) -> StructType:
+    """The local frame's own column types; only columns of Python objects are inferred from values."""
     import pandas as pd
 
+    sizes = {1: ByteType(), 2: ShortType(), 4: IntegerType(), 8: LongType()}
     fields = []
     for name, dtype in pdf.dtypes.items():
         if isinstance(dtype, pd.DatetimeTZDtype):
@@ -36,15 +43,15 @@ def _pandas_schema(pdf: Any) -> StructType:
         elif pd.api.types.is_bool_dtype(dtype):
             t = BooleanType()
         elif pd.api.types.is_integer_dtype(dtype):
-            t = LongType()
+            t = sizes[dtype.itemsize]
         elif pd.api.types.is_float_dtype(dtype):
-            t = DoubleType()
+            t = FloatType() if dtype.itemsize == 4 else DoubleType()
         else:
-            t = None
-        fields.append((name, t))
-    if any(t is None for _, t in fields):
-        return None
-    return StructType([StructField(str(n), t, True) for n, t in fields])
+            values = pdf[name].dropna()
+            text = values.map(lambda v: isinstance(v, str)).all()
+            t = StringType() if text else spark.createDataFrame(values.to_frame("c")).schema["c"].dataType
+        fields.append(StructField(str(name), t, True))
+    return StructType(fields)
 
 
 def spine_intake(spark: SparkSession, spine: Any, schema: Optional[StructType] = None) -> DataFrame:
@@ -66,9 +73,7 @@ def spine_intake(spark: SparkSession, spine: Any, schema: Optional[StructType] =
         pd = None
     if pd is not None and isinstance(spine, pd.DataFrame):
         if schema is None:
-            schema = _pandas_schema(spine)
-        if schema is None:
-            return spark.createDataFrame(spine)
+            schema = _pandas_schema(spark, spine)
         return spark.createDataFrame(spine, schema=schema)
     raise SpineError(f"unsupported spine kind {type(spine).__name__}")
 

@@ -25,19 +25,50 @@ def _history(spark, n_hot=3000, n_cold=40):
     return hot.union(cold)
 
 
-def test_hot_keys_bounded_and_deterministic(spark):
+def test_hot_keys_are_cut_into_fair_shares(spark):
     hist = _history(spark).select(F.col("k").alias("_k0"), F.col("et").alias("_t"))
     ntz = TimestampNTZType()
     rows = hot_keys(hist, ["_k0"], ntz).collect()
     assert [r["_k0"] for r in rows] == [7]
-    # 3,040 rows over 8 partitions: a fair share is 380 rows, so key 7 (one row a minute) gets
-    # buckets of about 380 minutes (its 1st-99th percentile span is 98% of 3,000 minutes).
+    # 3,040 rows over 8 partitions: a fair share is 380 rows, so key 7 is cut into 8 buckets.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = -(-3040 // parts)
-    expected_us = 0.98 * 3000 * 60 * 1_000_000 * share / 3000
-    assert abs(rows[0]["_w"] - expected_us) <= 0.05 * expected_us
-    capped = hot_keys(hist, ["_k0"], ntz, max_group_rows=1, max_hot_keys=5).collect()
-    assert len(capped) == 5 and capped[0]["_k0"] == 7
+    assert len(rows[0]["_cuts"]) == parts - 1
+    assert len(hot_keys(hist, ["_k0"], ntz, max_group_rows=1).collect()) == 41
+
+
+def _largest_share(joined):
+    """Rows of the fullest sweep task over all rows, counted on the join's own partitions."""
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+    return max(r["count"] for r in sizes) / sum(r["count"] for r in sizes)
+
+
+def test_null_keys_are_spread_and_match_nothing(spark):
+    spine = spark.range(8000).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"), F.lit(BASE + timedelta(days=1)).cast("timestamp_ntz").alias("ts"), "id"
+    )
+    out = asof_join(spine, _history(spark), spine_time="ts", event_time="et", keys=["k"], features=["v"], prefix="f")
+    assert out.count() == 8000
+    assert out.where("k IS NULL AND f__v IS NOT NULL").count() == 0
+    assert _largest_share(out) < 0.3
+
+
+def test_a_burst_is_cut_by_rows_not_by_time(spark):
+    # Half of the key's rows fall within one hour of a year.
+    burst = spark.range(20000).select(
+        F.lit(7).cast("bigint").alias("_k0"),
+        (
+            F.lit(BASE).cast("timestamp_ntz")
+            + F.make_dt_interval(
+                mins=F.when(F.col("id") % 2 == 0, F.col("id") * 26).otherwise(0).cast("int"),
+                secs=F.when(F.col("id") % 2 == 1, F.col("id") * 0.18).otherwise(0).cast("decimal(18,6)"),
+            )
+        ).alias("_t"),
+    )
+    cuts = hot_keys(burst, ["_k0"], TimestampNTZType()).collect()[0]["_cuts"]
+    us = F.unix_micros(F.col("_t").cast("timestamp"))
+    place = sum((F.when(us >= c, 1).otherwise(0) for c in cuts), F.lit(0))
+    sizes = [r["count"] for r in burst.groupBy(place.alias("b")).count().collect()]
+    assert max(sizes) < 2 * 20000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_hot_key_is_bucketed_and_correct(spark):
@@ -64,5 +95,5 @@ def test_outlying_default_times_do_not_widen_buckets(spark):
     rows = hot_keys(
         hist.union(default).select(F.col("k").alias("_k0"), F.col("et").alias("_t")), ["_k0"], TimestampNTZType()
     ).collect()
-    # Still hours wide, not decades: the 1970 row does not stretch the span.
-    assert rows[0]["_w"] < 24 * 3600 * 1_000_000
+    # The 1970 row costs no bucket of its own: all cuts lie among the real rows.
+    assert min(rows[0]["_cuts"]) > BASE.timestamp() * 1e6 - 24 * 3600 * 1_000_000
