@@ -180,8 +180,9 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            table = pa.Table.from_batches(rows)
             sequence, offset = best_fit(table["length"].to_numpy(), capacity)
             sequence += TaskContext.get().partitionId() << 32
             out = table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
