@@ -1,18 +1,22 @@
 """Near-duplicate documents by an inverted join on the coordinates of MinHash signatures.
 
-Every distinct shingle set is posted under each (coordinate, value) of its signature. Sets that are
-similar enough agree in many coordinates, so they meet in the rarest part of their postings: that prefix
-suffices, and the long lists of common values are skipped. Pairs that agree in enough coordinates are
-confirmed on the full shingle sets.
+Every distinct shingle set is posted under the (coordinate, value) pairs of its signature, taken two at a
+time: the coordinates form small groups, fewer than the coordinates that similar sets agree in, so such
+sets agree twice in some group, while sets that only share a common passage seldom do. Similar sets even
+meet in the rarest part of their postings: that prefix suffices, and the longest lists are skipped. Pairs
+that agree in enough coordinates are confirmed on the full shingle sets.
 
 Groups of copies may be huge, so pairs are never listed within a group. Equal sets are one node. Each
-node is first confirmed against the best of its lists' hubs; only then are the lists that still hold
-several components searched, between components, and only pairs whose sketches are close come out.
+node is first confirmed against the best of its lists' hubs, the nodes whose values most others share:
+the least edited copies, which the others resemble most. Only then are the lists that still hold several
+components searched, between components, and only pairs whose sketches are close come out. Of those, the
+closest pair of any two components is confirmed first; the others only if it leaves them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -31,6 +35,8 @@ COORDINATES = 24
 SKETCH = 16
 #: How likely a pair just at the similarity threshold may be missed.
 MISS = 1e-5
+#: Nodes of a posting list that are compared with as many others at a time.
+BLOCK = 512
 
 
 def least_matches(percent: int) -> int:
@@ -43,6 +49,18 @@ def least_matches(percent: int) -> int:
     return COORDINATES
 
 
+def coordinate_pairs(least: int) -> tuple[int, list[tuple[int, int]]]:
+    """The number of groups of coordinates, fewer than ``least``, and all pairs of coordinates within one.
+
+    Signatures that agree in ``least`` coordinates agree in at least ``least`` less that number of pairs.
+    """
+    size = next((n for n in range(2, COORDINATES + 1) if COORDINATES % n == 0 and COORDINATES // n < least), None)
+    if size is None:
+        raise ValueError("the similarity is too low for signatures of this length")
+    starts = range(0, COORDINATES, size)
+    return len(starts), [pair for start in starts for pair in combinations(range(start, start + size), 2)]
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts, and where each text's begin.
 
@@ -130,15 +148,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _posting_lists(nodes: DataFrame, least: int) -> DataFrame:
-    """(value, node) for the rarest postings of each node, as many as any similar pair must share one of."""
-    postings = nodes.select("node", F.posexplode("signature").alias("i", "v")).select(
-        "node", (F.shiftleft(F.col("i").cast("long"), 32) + (F.col("v").cast("long") + 2**31)).alias("value")
-    )
+    """(node, weight, value) for the rarest postings of each node, as many as any similar pair must share one of.
+
+    ``weight`` tells how many postings others have under the node's values.
+    """
+    groups, twos = coordinate_pairs(least)
+    values = F.array(*(F.xxhash64(F.lit(i), F.lit(j), F.col("signature")[i], F.col("signature")[j]) for i, j in twos))
+    postings = nodes.select("node", F.explode(values).alias("value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    shared = postings.join(lengths, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("p"))
+    listed = F.sort_array(F.collect_list(F.struct("n", "value"))).alias("p")
+    shared = postings.join(lengths, "value").groupBy("node").agg(F.sum("n").alias("weight"), listed)
     # Values of a single node come first in the order, but nobody can be met there.
-    room = F.greatest(F.size("p") - least + 1, F.lit(0))
-    return shared.select("node", F.explode(F.slice("p", 1, room)["value"]).alias("value"))
+    room = F.greatest(F.size("p") - (least - groups) + 1, F.lit(0))
+    return shared.select("node", "weight", F.explode(F.slice("p", 1, room)["value"]).alias("value"))
+
+
+def _close_pairs(members: DataFrame, shape: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a list but no component (c, d), and whose sketches are close enough.
+
+    Lists are cut into blocks, and every two blocks of a list are one row of work, whatever its length.
+    ``n`` is the number of bits in which the sketches differ.
+    """
+    parts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
+    mixed = parts.agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
+    placed = members.join(mixed, "value").join(shape, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    columns = ("node", "component", "n")
+    lists = [*(F.collect_list(c).alias(c) for c in columns), F.flatten(F.collect_list("sketch")).alias("sketch")]
+    blocks = placed.groupBy("value", "block", "blocks").agg(*lists)
+    one = blocks.select("value", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.struct(*columns, "sketch").alias("x"))
+    two = blocks.select("value", "block", F.struct(*columns, "sketch").alias("y"))
+    met = one.join(two, ["value", "block"]).select(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in (*columns, "sketch")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                a, c, n, x, b, d, m, y = (column[row].values.to_numpy() for column in batch.columns)
+                x, y = (np.ascontiguousarray(s.reshape(-1, SKETCH).T) for s in (x, y))
+                differ = np.zeros((len(a), len(b)), dtype=np.int64)
+                for of_x, of_y in zip(x, y, strict=True):
+                    differ += np.bitwise_count(of_x[:, None] ^ of_y)
+                close = (100 + percent) * differ <= (100 - percent) * (n[:, None] + m)
+                i, j = np.nonzero(close & (c[:, None] != d))
+                swap = a[i] > b[j]
+                made = [np.where(swap, q, p) for p, q in ((a[i], b[j]), (b[j], a[i]), (c[i], d[j]), (d[j], c[i]))]
+                yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (*made, differ[i, j])], names=list("abcdn"))
+
+    return map_arrow(met, run, StructType([StructField(name, LongType()) for name in "abcdn"])).distinct()
 
 
 def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -166,7 +221,7 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     again = add_columns(texts.join(met, "key", "left_semi"), "text", fields[1:2] + [StructField("shingles", BinaryType())], _packed_sets)
     sets = durable(again.dropDuplicates(["node"]).select("node", "shingles"))
 
-    hubs = lists.groupBy("value").agg(F.min_by("node", F.xxhash64("node", "value")).alias("hub"))
+    hubs = lists.groupBy("value").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     pairs = lists.join(hubs, "value").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     best = _matching(pairs, nodes, least).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = durable(_confirmed(best, sets, percent))
@@ -175,18 +230,14 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     members = durable(
         lists.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component"))
     )
-    parts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
-    mixed = parts.agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    # Between components, only pairs whose sketches allow enough similarity leave the join.
-    shape = nodes.select("node", F.col("n_shingles").alias("n"), "sketch")
-    apart = members.join(mixed, "value").join(shape, "node")
-    one = apart.where("component <> main").select("value", F.struct("node", "component", "n", "sketch").alias("x"))
-    two = apart.select(F.col("value").alias("at"), F.struct("node", "component", "n", "sketch").alias("y"))
-    x, y = F.col("x"), F.col("y")
-    differ = sum((F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(SKETCH)), F.lit(0))
-    similar = (100 + percent) * differ <= (100 - percent) * (x["n"] + y["n"])
-    met = one.join(two, (F.col("value") == F.col("at")) & (x["component"] != y["component"]) & similar)
-    rest = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    rest = durable(_close_pairs(members, nodes.select("node", F.col("n_shingles").alias("n"), "sketch"), percent))
+    closest = rest.groupBy(F.least("c", "d"), F.greatest("c", "d")).agg(F.min_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p"))
+    links = durable(links.union(_confirmed(closest.select("p.*"), sets, percent)))
+    known = components(links)
+    for end in ("a", "b"):
+        rest = rest.join(known.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    rest = rest.where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.union(_confirmed(rest, sets, percent))
 
     named = nodes.select("node", "key").join(components(links), "node")
