@@ -1,8 +1,8 @@
 """Personal data: patterns propose spans, checksums confirm them, nearby words adjust the score.
 
 Emails, IPv4 addresses, payment cards and phone numbers are reported wherever their pattern and
-validator agree. Bank accounts (IBAN) need a right mod-97 remainder, and national ids, which have no
-checksum, need a telling word nearby. All of it is built-in functions over one row.
+validator agree. Bank accounts (IBAN) need their country's length and a right mod-97 remainder, and national
+ids, which have no checksum, need a telling word nearby. All of it is built-in functions over one row.
 """
 
 from __future__ import annotations
@@ -29,6 +29,16 @@ class Detector:
     boost: float = 0.3
 
 
+#: Characters in an account number, and the countries whose numbers have that many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+
 # Possessive quantifiers and look-behinds keep long runs of one character linear. They find the same
 # matches as the plain patterns: a run that fails at its first character fails at all of them.
 DETECTORS = (
@@ -36,7 +46,7 @@ DETECTORS = (
     Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, r"\bip\b|address|host|server"),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, r"card|visa|mastercard|amex|payment"),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, r"phone|call|mobile|tel\b|fax"),
-    Detector("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.7, r"iban|account|bank"),
+    Detector("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", 0.7, r"iban|account|bank"),
     Detector("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\bssn\b|social security|national id|taxpayer", 0.5),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -84,7 +94,8 @@ def _spans(text: Column, order: int, d: Detector) -> Column:
             F.least(F.lit(1.0), d.score + bonus).alias("score"),
         )
 
-    return match_spans(text, d.pattern, lambda m: _confirmed(d.kind, m), row, CONTEXT)
+    # What only looks like an account number may reach into a real one, so these are tried from every start.
+    return match_spans(text, d.pattern, lambda m: _confirmed(d.kind, m), row, CONTEXT, overlapping=d.kind == "iban")
 
 
 def find_pii(docs: DataFrame, text_col: str = "text", threshold: float = 0.6) -> DataFrame:

@@ -40,14 +40,18 @@ def match_spans(
     keep: Callable[[Column], Column],
     row: Callable[[Column, Column, Column], Column],
     context: int = 0,
+    overlapping: bool = False,
 ) -> Column:
     """Array of ``row(start, end, near)`` for leftmost non-overlapping matches that pass ``keep``.
 
     Offsets count code points and the end is exclusive. ``near`` is the match with up to ``context``
     code points on each side, as far as the neighbouring matches. Matches must not be empty. The text
     between two matches comes from splitting at the same pattern, so running lengths give positions.
+    With ``overlapping``, the pattern (without groups of its own) is tried from every position.
     """
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
+    if overlapping:  # looks ahead for the match and steps over its first character only
+        regex = F.concat(F.lit("(?=("), regex, F.lit("))(?s:.)"))
     none = F.filter(F.array(row(F.lit(0), F.lit(0), F.lit(""))), lambda _: F.lit(False))
 
     def walk(found: Column) -> Column:
@@ -60,8 +64,8 @@ def match_spans(
             start = at + F.length(x["gap"])
             end = start + F.length(x["match"])
             near = F.concat(F.right(x["gap"], F.lit(context)), x["match"], F.left(x["next"], F.lit(context)))
-            return end, F.when(keep(x["match"]), F.array(row(start, end, near))).otherwise(none)
+            return start + 1 if overlapping else end, F.when(keep(x["match"]), F.array(row(start, end, near))).otherwise(none)
 
         return F.when(F.exists(found, keep), let(let(F.split(text, regex, -1), steps), lambda s: fold(s, none, step)["out"])).otherwise(none)
 
-    return let(F.regexp_extract_all(text, regex, F.lit(0)), walk)
+    return let(F.regexp_extract_all(text, regex, F.lit(int(overlapping))), walk)

@@ -99,6 +99,15 @@ def test_account_numbers_need_their_checksum_and_ids_their_context(spark):
     assert [[s.kind for s in r.pii] for r in rows] == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    number = "DE89 3704 0044 0532 0130 00"  # the standard's example, in made-up sentences
+    texts = [f"{number} {after}" for after in ("Please pay", "BIC COBADEFF", "12 items", "GB82 WEST 1234 5698 7654 32")]
+    texts.append(f"SE24 {number}")  # has the form of a Swedish number at first
+    rows = pii.find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][s.start : s.end] for s in r.pii if s.kind == "iban"] for r in rows]
+    assert found == [[number], [number], [number], [number, "GB82 WEST 1234 5698 7654 32"], [number]]
+
+
 def test_licenses(spark, docs, empty):
     texts = ["Under the MIT-License. MIT license", "GNU Lesser General Public License v2.1", "CC BY-NC 4.0", "nothing", None]
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
