@@ -84,18 +84,31 @@ def _confirmed(kind: str, match: Column) -> Column:
 
 
 def _spans(text: Column, order: int, d: Detector) -> Column:
-    def row(start: Column, end: Column, near: Column) -> Column:
-        bonus = F.when(F.lower(near).rlike(d.context), d.boost).otherwise(0.0)
+    def score(near: Column) -> Column:
+        return F.least(F.lit(1.0), d.score + F.when(F.lower(near).rlike(d.context), d.boost).otherwise(0.0))
+
+    def span(start: Column, end: Column, value: Column) -> Column:
         return F.struct(
             start.cast("int").alias("start"),
             F.lit(order).alias("order"),
             end.cast("int").alias("end"),
             F.lit(d.kind).alias("kind"),
-            F.least(F.lit(1.0), d.score + bonus).alias("score"),
+            value.alias("score"),
         )
 
+    if d.kind == "national_id":
+        # One heading may stand over a long list, so ids at most CONTEXT apart share what is near any of them.
+        def group(start: Column, end: Column, near: Column) -> Column:
+            own = F.substring(near, F.least(start, F.lit(CONTEXT)) + 1, end - start)
+            return F.struct(start.alias("start"), own.alias("text"), score(near).alias("score"))
+
+        def members(g: Column) -> Column:
+            return match_spans(g["text"], d.pattern, lambda _: F.lit(True), lambda a, b, _: span(g["start"] + a, g["start"] + b, g["score"]))
+
+        groups = match_spans(text, rf"{d.pattern}(?:(?s:.{{0,{CONTEXT}}}?){d.pattern})*+", lambda _: F.lit(True), group, CONTEXT)
+        return F.flatten(F.transform(groups, members))
     # What only looks like an account number may reach into a real one, so these are tried from every start.
-    return match_spans(text, d.pattern, lambda m: _confirmed(d.kind, m), row, CONTEXT, overlapping=d.kind == "iban")
+    return match_spans(text, d.pattern, lambda m: _confirmed(d.kind, m), lambda a, b, near: span(a, b, score(near)), CONTEXT, overlapping=d.kind == "iban")
 
 
 def find_pii(docs: DataFrame, text_col: str = "text", threshold: float = 0.6) -> DataFrame:

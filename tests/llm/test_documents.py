@@ -108,6 +108,16 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == [[number], [number], [number], [number, "GB82 WEST 1234 5698 7654 32"], [number]]
 
 
+def test_one_heading_counts_for_a_whole_list_of_ids(spark):
+    ids = [f"{i}-45-6789" for i in range(100, 400)]  # made up
+    column = "SSN\n" + "\n".join(f"Person {i[:3]}: {i}" for i in ids)
+    apart = f"SSN {ids[0]} {'x' * 60} {ids[1]}"
+    texts = [f"SSN {ids[0]}, {ids[1]}", "é " * 1500 + "SSN " + ", ".join(ids), column, ", ".join(ids) + " (SSN)", ", ".join(ids), apart]
+    rows = pii.find_pii(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][s.start : s.end] for s in r.pii if s.kind == "national_id"] for r in rows]
+    assert found == [ids[:2], ids, ids, ids, [], ids[:1]]
+
+
 def test_licenses(spark, docs, empty):
     texts = ["Under the MIT-License. MIT license", "GNU Lesser General Public License v2.1", "CC BY-NC 4.0", "nothing", None]
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
