@@ -54,18 +54,20 @@ FAMILIES = (
 )
 #: Numbers of clauses and other names that tell the BSD licenses apart.
 BSD = {"2": r"2|two|simplified", "3": r"3|three|new|modified|revised", "4": r"4|four|original"}
-#: Sentences of well-known license texts, which identify a license without its name.
+#: Sentences of well-known license texts, which identify a license without its name. A keyword is a
+#: single word, so that no line break can part it.
 GRANTS = (
-    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", "hereby granted"),
-    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", "permission to use"),
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy", "granted"),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", "permission"),
     ("bsd", r"redistribution and use in source and binary forms, with or without modification", "redistribution"),
     ("zlib", r"the origin of this software must not be misrepresented", "misrepresented"),
-    ("gpl", r"you can redistribute it and/or modify it under the terms of the gnu general", "redistribute it"),
-    ("lgpl", r"you can redistribute it and/or modify it under the terms of the gnu lesser", "redistribute it"),
-    ("apache-2", r"you may not use this file except in compliance with the license", "in compliance with"),
+    ("gpl", r"you can redistribute it and/or modify it under the terms of the gnu general", "redistribute"),
+    ("lgpl", r"you can redistribute it and/or modify it under the terms of the gnu lesser", "redistribute"),
+    ("apache-2", r"you may not use this file except in compliance with the license", "compliance"),
     ("unlicense", r"this is free and unencumbered software", "unencumbered"),
-    ("unlicense", r"released into the public domain", "public domain"),
-    ("proprietary", r"all rights reserved", "rights reserved"),
+    ("unlicense", r"released into the public domain", "domain"),
+    # BSD texts reserve all rights right before they grant some.
+    ("proprietary", r"all rights reserved(?!\.? (?:redistribution and use|permission))", "reserved"),
     ("proprietary", r"proprietary and confidential", "confidential"),
 )
 CC_PARTS = {"by": "attribution", "nc": "non-?commercial", "sa": "share-?alike", "nd": "no-?deriv(?:ative)?s?(?: works)?"}
@@ -73,6 +75,10 @@ CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 CC_VERSIONS = ("1", "2", "2.5", "3", "4")
 #: Short Creative Commons names are too common as letters for a plain keyword.
 CC_SHORT = r"(?i)\bcc(?:0\b|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by)"
+#: Comment marks at the begin of lines, and at their end as in boxes.
+MARKS = r"(?im)^[ \t]*(?:[*#;%>|!/\"'-]+|\.\.|@?rem\b|dnl\b)[ \t]*|(?<![ \t*#|/])[ \t*#|/]++$"
+#: White space between words; not before the number of a list item, which is no version.
+BREAK = r"(?i)(?<=version)\s++|(?<!\s)\s++(?![0-9]+[.)]\s)"
 
 
 @dataclass(frozen=True)
@@ -106,7 +112,7 @@ def rules() -> list[Rule]:
         long = r"[ -]+".join(CC_PARTS[p] for p in parts.split("-"))
         more = r"(?![ -](?:nc|nd|sa|non|no-|share))"
         full = rf"creative commons[ -]+(?:{parts.replace('-', '[ -]')}|{long}){more}"
-        for name, keyword in ((full, "creative commons"), (rf"\bcc[ -]+{parts.replace('-', '[ -]')}{more}", "cc")):
+        for name, keyword in ((full, "commons"), (rf"\bcc[ -]+{parts.replace('-', '[ -]')}{more}", "cc")):
             for v in CC_VERSIONS:
                 out.append(Rule(f"cc-{parts}-{v}", 30, keyword, rf"{name}(?: licen[sc]e)?[ ,-]*(?:version |v)?{version(v)}"))
             out.append(Rule(f"cc-{parts}", 20, keyword, name))
@@ -122,6 +128,11 @@ def _phrase(phrase: str) -> str:
     return rf"(?<!{WORD})(?i:{GAP.join(phrase.split())})(?!{WORD})"
 
 
+def _unwrapped(text: Column) -> Column:
+    """The text with one blank for each line break, as the rules' patterns have it."""
+    return F.regexp_replace(F.regexp_replace(text, MARKS, ""), BREAK, " ")
+
+
 def _n_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
 
@@ -135,7 +146,7 @@ def _keywords(text: Column) -> Column:
 
 
 def _detections(text: Column, keywords: Column) -> Column:
-    """Detections (start, end, priority, label) of all rules, without those inside a stronger one."""
+    """Detections (start, end, priority, label) in an unwrapped text, without those inside a stronger one."""
     table = F.from_json(
         F.lit(json.dumps([vars(r) for r in rules()])),
         "array<struct<label string, priority int, keyword string, pattern string>>",
@@ -191,7 +202,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     hits = F.filter(F.array(*(places(p, label) for p, label in PHRASES.items())), lambda x: x["n"] > 0)
     out = out.withColumn("_base", F.when(gated, hits)).withColumn(
-        "_rules", F.when(gated, _detections(text, F.col("_keywords")))
+        "_rules", F.when(gated, let(_unwrapped(text), lambda t: _detections(t, F.col("_keywords"))))
     )
     empty = F.array().cast("array<string>")
     base = F.coalesce(F.transform("_base", lambda x: x["label"]), empty)

@@ -132,6 +132,24 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_as_they_stand_in_files(spark):
+    bsd = """Copyright (c) 2020, A. Nobody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+    isc = """/*
+ * Permission to use, copy, modify, and distribute this software for any
+ * purpose with or without fee is hereby granted
+ */"""
+    gpl = "# under the terms of the GNU General  #\n# Public License, version            #\n# 2. See the file.                     #"
+    numbered = "GNU General Public License\n2. Definitions"
+    texts = [bsd, isc, gpl, numbered, "A. Nobody. All rights\nreserved.", "Creative\nCommons Attribution\n4.0"]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r.labels for r in got.collect()] == ["bsd", "isc", "gpl-2", "gpl", "proprietary", "cc-by-4"]
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     sets = []
     for t in TEXTS:
