@@ -73,8 +73,9 @@ GRANTS = (
 CC_PARTS = {"by": "attribution", "nc": "non-?commercial", "sa": "share-?alike", "nd": "no-?deriv(?:ative)?s?(?: works)?"}
 CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 CC_VERSIONS = ("1", "2", "2.5", "3", "4")
-#: Short Creative Commons names are too common as letters for a plain keyword.
-CC_SHORT = r"(?i)\bcc(?:0\b|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by)"
+#: Short Creative Commons names are too common as letters for a plain keyword. They begin where a rule
+#: (at a word boundary) or an exact phrase (after anything but ``WORD``, so also after "_") may begin.
+CC_SHORT = rf"(?i)(?:\b|(?<!{WORD}))cc(?:0\b|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by)"
 #: Comment marks at the begin of lines, and at their end as in boxes.
 MARKS = r"(?im)^[ \t]*(?:[*#;%>|!/\"'-]+|\.\.|@?rem\b|dnl\b)[ \t]*|(?<![ \t*#|/])[ \t*#|/]++$"
 #: White space between words; not before the number of a list item, which is no version.

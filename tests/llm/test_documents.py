@@ -132,6 +132,17 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_exact_phrases_joined_by_underscores(spark):
+    texts = ["see photo_cc_by_nc.jpg", "photo_CC0", "“CC BY 4.0”", "accc by nc"]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in got.collect()] == [
+        (1, 2, 2, "cc-by-nc", "cc-by-nc"),
+        (0, None, None, "", ""),
+        (0, None, None, "", "cc-by-4"),
+        (0, None, None, "", ""),
+    ]
+
+
 def test_licenses_as_they_stand_in_files(spark):
     bsd = """Copyright (c) 2020, A. Nobody
 All rights reserved.
