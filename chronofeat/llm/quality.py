@@ -1,6 +1,6 @@
 """Line-first quality rules: drop bad lines, then reject documents that lose too much text.
 
-Each line is judged alone by its punctuation, symbols and boilerplate phrases. What fails is removed,
+Each line is judged by its punctuation, symbols and boilerplate phrases. What fails is removed,
 and a document goes only if its word statistics fail or if most of its text was in failing lines.
 Everything is built-in functions over one row, so nothing is shuffled.
 """
@@ -14,12 +14,15 @@ from chronofeat.llm.spans import let
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Phrases of web page furniture; a short line that holds one is no prose.
+#: Phrases of web page furniture. Prose may mention them, so a line must consist of little else.
 BOILERPLATE = (
-    r"(?i)\b(?:cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|all rights reserved|"
+    r"(?i)\b(?:(?:copyright|[12][0-9]{3})\b.{0,80}?all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)|all rights reserved|"
     r"sign (?:in|up)|log ?in|subscribe|newsletter|read more|click here|skip to content|back to top|"
     r"share (?:this|on)|follow us|javascript|lorem ipsum)\b"
 )
+#: Lines of up to so many words may be furniture without being mostly such phrases.
+FEW_WORDS = 5
+CLOSED = r"[.!?:;,…。！？][\"'”’)\]]*\s*$"
 #: Menus: three or more short items divided by bars, arrows or bullets.
 NAVIGATION = r"^[^|>»•·]{1,30}(?:[|>»•·][^|>»•·]{1,30}){2,}$"
 
@@ -67,11 +70,28 @@ def repeated_words(tokens: Column) -> Column:
     return let(tokens, count)
 
 
-def line_passes(line: Column, max_symbol_share: float) -> Column:
-    """Whether a line that has a word is prose, not furniture. Cheap conditions come first."""
+def _phrases_only(line: Column, before: Column, after: Column) -> Column:
+    """Whether a line is made of furniture phrases, and no part of a sentence that runs over several lines."""
+    word = F.lit(r"[\p{L}\p{N}]+")
+    n_words = F.regexp_count(line, word)
+    mostly = 2 * F.regexp_count(F.regexp_replace(line, BOILERPLATE, " "), word) <= n_words
+
+    def runs_on(one: Column, two: Column, neighbour: Column) -> Column:
+        small = two.rlike(r"^\s*\p{Ll}") & ~one.rlike(r"[.!?…。！？][\"'”’)\]]*\s*$")
+        return F.coalesce(small & (F.regexp_count(neighbour, word) > FEW_WORDS), F.lit(False))
+
+    label = (n_words <= FEW_WORDS) & ~line.rlike(CLOSED)
+    return line.rlike(BOILERPLATE) & (mostly | label) & ~runs_on(before, line, before) & ~runs_on(line, after, after)
+
+
+def line_passes(line: Column, before: Column, after: Column, max_symbol_share: float) -> Column:
+    """Whether a line that has a word is prose, not furniture. Cheap conditions come first.
+
+    ``before`` and ``after`` are the lines around it, null at the ends of the text.
+    """
     n_words = F.size(words(line))
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
-    furniture = (F.length(line) <= 160) & (line.rlike(BOILERPLATE) | line.rlike(NAVIGATION))
+    furniture = (F.length(line) <= 160) & (_phrases_only(line, before, after) | line.rlike(NAVIGATION))
     # Without any closing mark, a long run of capitalised items is a list of links.
     links = ~line.rlike(r"[.!?:;,…。！？\"')\]]") & (n_words >= 8) & (F.regexp_count(line, F.lit(r"\b\p{Lu}")) > 0.8 * n_words)
     return ((symbols == 0) | (symbols <= max_symbol_share * n_words)) & ~furniture & ~links
@@ -94,9 +114,14 @@ def line_quality(
     """
     text = text_or_empty(text_col)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    passing = F.filter(
-        F.split(text, "\n"), lambda x: ~x.rlike(r"[^\x20\x09-\x0D]") | line_passes(x, max_symbol_share)
-    )
+
+    def passing(all_lines: Column) -> Column:
+        def stays(x: Column, i: Column) -> Column:
+            around = F.get(all_lines, i - 1), F.get(all_lines, i + 1)
+            return ~x.rlike(r"[^\x20\x09-\x0D]") | line_passes(x, *around, max_symbol_share)
+
+        return F.filter(all_lines, stays)
+
     measured = docs.withColumn(
         "_words",
         let(
@@ -107,7 +132,7 @@ def line_quality(
                 repeated_words(w).alias("repeated"),
             ),
         ),
-    ).withColumn("clean_text", F.array_join(passing, "\n"))
+    ).withColumn("clean_text", F.array_join(let(F.split(text, "\n"), passing), "\n"))
     w = F.col("_words")
     left = F.length(F.regexp_replace("clean_text", SPACE, ""))
     out = measured.withColumns(

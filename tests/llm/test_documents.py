@@ -78,6 +78,22 @@ def test_bad_lines_go_and_documents_of_bad_lines_too(spark):
     assert not got[1].kept
 
 
+def test_wrapped_prose_may_mention_furniture(spark):
+    wrapped = """The second chapter explains how JavaScript came to run in
+nearly every browser, and why readers of the weekly newsletter asked to
+read more.
+Whoever wants to log in from a train needs patience, since the
+terms of use ask for a new password each time. Our neighbours subscribe to
+three papers and share this habit with their friends, who would rather
+click here and there than turn a page.
+He wrote JavaScript all night."""
+    furniture = ["Read more", "Log in to your account", "Subscribe to our newsletter", "Please enable JavaScript"]
+    furniture += ["All rights reserved.", "© 2024 A Very Long Company Name Ltd. All rights reserved.", "log in", "sign up"]
+    rows = [(0, wrapped), (1, "\n".join([*furniture, "", wrapped, "", *furniture]))]
+    got = quality.line_quality(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.kept, r.clean_text.strip()) for r in got] == [(True, wrapped)] * 2
+
+
 def test_personal_data_spans_and_redaction(docs, empty):
     found = pii.find_pii(docs)
     spans = {r.doc_id: [(s.kind, TEXTS[r.doc_id][s.start : s.end]) for s in r.pii] for r in found.collect()}
