@@ -103,12 +103,14 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     key_col: str = "doc_id",
-    sample_rows: int = 20_000,
+    sample_rows: int = 5_000,
     share: float = 0.3,
     slots_per_gram: int = 16,
     hashes: int = 4,
 ) -> LanguageFilter:
-    """Fit a filter on about ``sample_rows`` labelled rows, drawn evenly by a hash of the key.
+    """Fit a filter on about ``sample_rows`` labelled rows of each language, drawn by a hash of the key.
+
+    A language with fewer rows is learned from all of them, however large the table is.
 
     An n-gram belongs to every language in which it is at least ``share`` times as frequent as in the
     language that uses it most. Languages are ordered by rows, so ties go to the more common one.
@@ -119,8 +121,8 @@ def train(
         raise ValueError("no labelled rows to learn from")
     languages = [r[0] for r in sizes]
     number = {name: i for i, name in enumerate(languages)}
-    rate = min(1.0, sample_rows / sum(r[1] for r in sizes))
-    drawn = labelled.where(F.pmod(F.xxhash64(key_col), F.lit(1 << 20)) < int(rate * (1 << 20)) + 1)
+    bounds = F.create_map(*(F.lit(x) for name, n in sizes for x in (name, int(min(1.0, sample_rows / n) * (1 << 20)) + 1)))
+    drawn = labelled.where(F.pmod(F.xxhash64(key_col), F.lit(1 << 20)) < F.element_at(bounds, F.col(lang_col)))
 
     def count(batches):  # n-grams of each batch, counted before they are shuffled
         for batch in batches:

@@ -279,6 +279,13 @@ def test_language_of_unseen_texts(spark):
     assert [r.lang_pred == "und" for r in language.identify(odd, trained).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_rare_languages_are_learned_in_large_tables(spark):
+    made_up = {"aa": ["tola", "miru", "sane"], "cc": ["krux", "vost", "grim"]}
+    rows = [(i, " ".join(made_up[lang] * 5), lang) for i in range(5000) for lang in ["cc" if i % 1000 == 7 else "aa"]]
+    trained = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=50)
+    assert trained.predict(["vost grim krux", "miru sane tola"])[0] == ["cc", "aa"]
+
+
 def test_nearest_neighbours_find_nearly_all(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((600, 16)).astype(np.float32)
