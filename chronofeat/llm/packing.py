@@ -94,13 +94,21 @@ class WordEncoder:
         made = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in made]
 
+    def _ends_in_letter(self, word: str) -> bool:
+        return self.tokenizer.normalizer.normalize_str(word)[-1].isalpha()
+
     def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words. A letter run and a single mark after it are tokenized apart anyway."""
+        """Ids of new words. A letter run and a single mark after it are tokenized apart anyway.
+
+        That holds for plain letters. Others may normalize to a letter and a combining mark, which a closing
+        mark then joins, or depend on their place in the word, so such words are tokenized whole.
+        """
         parts = {}
         for w in words:
             stem, mark = (w[:-1], w[-1]) if w[-1] in self.marks else (w, "")
-            # A capital sigma is the one letter whose lower case depends on its place.
-            parts[w] = (stem.lower(), mark) if stem.isalpha() and "\u03a3" not in stem else (w, "")
+            low = stem.lower()
+            plain = stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and self._ends_in_letter(low))
+            parts[w] = (low, mark) if plain else (w, "")
         new = list({stem for stem, _ in parts.values() if stem not in self.stems})
         made = dict(zip(new, self._ids(new), strict=True))
         if len(self.stems) < WORD_CACHE:
@@ -124,7 +132,7 @@ _PIECES = ("piece", "start", "length", "ids_crc32")
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for each vocabulary in this worker process, kept between tasks."""
     key = hash(tokenizer_json)
     if key not in _encoders:
@@ -141,7 +149,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, key_col: str, text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        encoder = _encoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         for batch in batches:
             done = 0
             for part in slices(batch.column(1)):
