@@ -71,13 +71,14 @@ class Schedule:
             return self.upto(queue + 1, sequence * size) - self.upto(queue, sequence * size)
 
         sequence = bisect_right(range(-(-self.total // size) + 1), start, key=given) - 1
+        low, high = self.upto(queue, sequence * size), self.upto(queue + 1, sequence * size)
         while start < end:
-            first, stop = given(sequence), min(given(sequence + 1), end)
+            next_low, next_high = (self.upto(q, (sequence + 1) * size) for q in (queue, queue + 1))
+            stop = min(next_high - next_low, end)
             if start < stop:
-                offset = self.upto(queue, (sequence + 1) * size) - self.upto(queue, sequence * size)
-                yield start, stop, sequence, offset + start - first
+                yield start, stop, sequence, next_low - low + start - (high - low)
                 start = stop
-            sequence += 1
+            sequence, low, high = sequence + 1, next_low, next_high
 
 
 def _tokens(docs: DataFrame, tokenizer_file: str, key_col: str, text_col: str, source_col: str, end_id: int) -> DataFrame:
@@ -94,6 +95,7 @@ def _tokens(docs: DataFrame, tokenizer_file: str, key_col: str, text_col: str, s
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         encoder, part, seen = word_encoder(vocabulary.value), TaskContext.get().partitionId(), {}
+        stored = "<u2" if max(end_id, encoder.tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
         for batch in batches:
             done = 0
             for texts in slices(batch.column(2)):
@@ -104,7 +106,7 @@ def _tokens(docs: DataFrame, tokenizer_file: str, key_col: str, text_col: str, s
                     before.append(seen.get(source, 0))
                     sizes.append(len(made) // 4)
                     seen[source] = before[-1] + sizes[-1]
-                    ids.append(zlib.compress(made, 1))
+                    ids.append(np.frombuffer(made, "<u4").astype(stored).tobytes())
                 columns = [batch.column(0).slice(done, len(texts)), sources, pa.array([part] * len(texts), pa.int32())]
                 columns += [pa.array(before, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())]
                 done += len(texts)
@@ -176,11 +178,11 @@ def pack_mixture(
         for batch in batches:
             row_of, made = [], []
             for i, (of, begin, n, ids) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)):
-                data = memoryview(zlib.decompress(ids))
+                data = np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4")
                 for a, b, sequence, offset in schedule.pieces(of, begin, begin + n):
                     row_of.append(i)
                     a, b = a - begin, b - begin
-                    made.append((a, b - a, zlib.crc32(data[4 * a : 4 * b]), n, sequence, offset))
+                    made.append((a, b - a, zlib.crc32(data[a:b]), n, sequence, offset))
             if made:
                 taken = [batch.column(i).take(pa.array(row_of)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*taken, *(pa.array(c, pa.int64()) for c in zip(*made, strict=True))], names=schema.names)

@@ -121,10 +121,10 @@ class WordEncoder:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.words
-        more = self._look_up({w for ws in words for w in ws if w not in known})
+        more = self._look_up(set().union(*words) - known.keys())
         if len(known) < WORD_CACHE:
             known |= more
-            return [b"".join([known[w] for w in ws]) for ws in words]
+            return [b"".join(map(known.__getitem__, ws)) for ws in words]
         return [b"".join([known[w] if w in known else more[w] for w in ws]) for ws in words]
 
 
