@@ -74,6 +74,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.n
     return sequence, offset
 
 
+class _Remembered(dict):
+    """Ids of known words; others are taken from those of the texts at hand."""
+
+    at_hand: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.at_hand[word]
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that lower-cases and never joins across spaces or line feeds.
 
@@ -86,16 +95,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {}
+        self.words = _Remembered({"": b""})
+        self.stems = _Remembered()
+        self.endings: dict[str, bool] = {}
         self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         made = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in made]
 
+    def _ids_of_letters(self, words: list[str], together: int = 100) -> list[bytes]:
+        """Ids of words that a comma ends, many to a text, which costs the library half the time."""
+        groups = [",".join(words[i : i + together]) + "," for i in range(0, len(words), together)]
+        out: list[bytes] = []
+        for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
+            ids = np.array(e.ids, "<u4")
+            raw, ends = ids.tobytes(), (np.flatnonzero(ids == np.frombuffer(self.marks[","], "<u4")) * 4).tolist()
+            out += [raw[a:b] for a, b in zip([0, *(end + 4 for end in ends[:-1])], ends, strict=True)]
+        return out
+
     def _ends_in_letter(self, word: str) -> bool:
-        return self.tokenizer.normalizer.normalize_str(word)[-1].isalpha()
+        last = word[-1]
+        if last not in self.endings:
+            self.endings[last] = self.tokenizer.normalizer.normalize_str(last)[-1].isalpha()
+        return self.endings[last]
 
     def _look_up(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words. A letter run and a single mark after it are tokenized apart anyway.
@@ -103,29 +126,31 @@ class WordEncoder:
         That holds for plain letters. Others may normalize to a letter and a combining mark, which a closing
         mark then joins, or depend on their place in the word, so such words are tokenized whole.
         """
-        parts = {}
+        parts, whole, marks = [], [], self.marks
         for w in words:
-            stem, mark = (w[:-1], w[-1]) if w[-1] in self.marks else (w, "")
-            low = stem.lower()
-            plain = stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and self._ends_in_letter(low))
-            parts[w] = (low, mark) if plain else (w, "")
-        new = list({stem for stem, _ in parts.values() if stem not in self.stems})
-        made = dict(zip(new, self._ids(new), strict=True))
+            mark = marks.get(w[-1], b"")
+            stem = w[:-1] if mark else w
+            if stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and self._ends_in_letter(stem.lower())):
+                parts.append((w, stem.lower(), mark))
+            else:
+                whole.append(w)
+        new = list({stem for _, stem, _ in parts} - self.stems.keys())
+        made = dict(zip(new, self._ids_of_letters(new), strict=True))
         if len(self.stems) < WORD_CACHE:
-            self.stems |= made
-            made = self.stems
-        known, marks = self.stems, {"": b"", **self.marks}
-        return {w: (known[s] if s in known else made[s]) + marks[m] for w, (s, m) in parts.items()}
+            self.stems.update(made)
+        self.stems.at_hand = made
+        found = {w: self.stems[stem] + mark for w, stem, mark in parts}
+        found.update(zip(whole, self._ids(whole), strict=True))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.words
-        more = self._look_up(set().union(*words) - known.keys())
-        if len(known) < WORD_CACHE:
-            known |= more
-            return [b"".join(map(known.__getitem__, ws)) for ws in words]
-        return [b"".join([known[w] if w in known else more[w] for w in ws]) for ws in words]
+        made = self._look_up(set().union(*words) - self.words.keys())
+        if len(self.words) < WORD_CACHE:
+            self.words.update(made)
+        self.words.at_hand = made
+        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
 
 
 _PIECES = ("piece", "start", "length", "ids_crc32")
