@@ -138,6 +138,7 @@ def asof_match(
     max_group_rows: Optional[int] = None,
     hot: Optional[list] = None,
     detect_only: bool = False,
+    date_column: Optional[str] = None,
 ) -> DataFrame:
     """Attach to each spine row the chosen source version as one struct column ``out``.
 
@@ -167,6 +168,9 @@ def asof_match(
 
     ``detect_only`` returns the hot-key DataFrame (see :func:`hot_keys`) instead of the join, so a
     caller can collect several views' hot keys concurrently and pass each list back as ``hot``.
+
+    ``date_column`` names a source column with the event time's date, by which the history is stored;
+    literal bounds then also prune dates.
     """
     keys = list(keys)
     spine_keys = list(spine_keys) if spine_keys is not None else keys
@@ -174,7 +178,7 @@ def asof_match(
         raise ValueError("spine_keys and keys must have the same length")
     if out in spine.columns:
         raise ValueError(f"output column {out!r} already exists in the spine")
-    reserved = {event_time, created_time, *keys}
+    reserved = {event_time, created_time, date_column, *keys}
     if features is None:
         features = [c for c in source.columns if c not in reserved]
     features = list(features)
@@ -218,7 +222,7 @@ def asof_match(
         # saves rows that the sweep would never carry to a spine row anyway.
         given = prune if isinstance(prune, tuple) else None
         literal = prune == "eager" or given is not None
-        conds = reach_filters(event_time, time_type, aux, spine_time, ttl, eager=prune == "eager", bounds=given)
+        conds = reach_filters(event_time, time_type, aux, spine_time, ttl, eager=prune == "eager", bounds=given, date_column=date_column)
         for c in conds if literal else conds[:1]:
             src = src.where(c)
     src_rows = src.select(

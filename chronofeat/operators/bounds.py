@@ -48,6 +48,7 @@ def reach_filters(
     *,
     eager: bool = False,
     bounds: Optional[tuple] = None,
+    date_column: Optional[str] = None,
 ) -> list[Column]:
     """Conditions keeping history rows with event time in ``[min(spine) - ttl, max(spine)]``.
 
@@ -58,7 +59,7 @@ def reach_filters(
     Eager form: one small aggregate job computes both bounds as literals (or ``bounds`` passes
     them in, so several views share one job), which the scan pushes down together and which also
     prune partitions of a date-partitioned history. An empty or all-null spine gives a condition
-    that keeps nothing.
+    that keeps nothing. ``date_column`` holds the event time's date and gets the same bounds.
     """
     t = spine.select(F.col(spine_time).cast(dtype).alias("t"))
     col = F.col(event_time)
@@ -68,8 +69,13 @@ def reach_filters(
         if hi is None:
             return [F.lit(False)]
         conds = [col <= _literal(hi, dtype)]
+        if date_column:
+            conds.append(F.col(date_column) <= _literal(hi, dtype).cast("date"))
         if use_ttl:
-            conds.insert(0, col >= _literal(lo, dtype) - F.lit(ttl))
+            low = _literal(lo, dtype) - F.lit(ttl)
+            conds.insert(0, col >= low)
+            if date_column:
+                conds.append(F.col(date_column) >= low.cast("date"))
         return conds
     upper = col <= t.agg(F.max("t")).scalar()
     if not use_ttl:

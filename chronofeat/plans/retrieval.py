@@ -83,7 +83,8 @@ def _sweep_args(spark: SparkSession, members) -> dict:
     src_spec = first.source
     keys = first.join_keys
     features = list(dict.fromkeys(f for _, feats, _ in members for f in feats))
-    cols = list(dict.fromkeys([*keys, src_spec.event_time, *([src_spec.created_time] if src_spec.created_time else []), *features]))
+    extra = [c for c in (src_spec.created_time, src_spec.date_column) if c]
+    cols = list(dict.fromkeys([*keys, src_spec.event_time, *extra, *features]))
     ttls = [v.ttl if is_positive(v.ttl) else None for v, _, _ in members]
     return dict(
         source=read_source(spark, src_spec, columns=cols),
@@ -93,6 +94,7 @@ def _sweep_args(spark: SparkSession, members) -> dict:
         features=features,
         ttl=None if any(t is None for t in ttls) else max(ttls),
         bucket=first.bucket,
+        date_column=src_spec.date_column,
     )
 
 
@@ -269,11 +271,13 @@ def get_historical_versions(
     *,
     event_time_column: Optional[str] = None,
     prune="eager",
+    tasks: bool = False,
 ) -> DataFrame:
     """Like :func:`get_historical_features`, but one struct column ``{view}__version`` per view.
 
     The struct holds the chosen version's event time ``t``, created time ``c`` and values ``f``, and
     is null when no version qualifies -- which tells a miss apart from a match with null values.
+    With ``tasks``, ``{view}__task`` is the number of the task that swept the row for the view.
     """
     spine_df = spine_intake(spark, spine)
     time_col = event_time_column or infer_event_time(spine_df.schema)
@@ -289,4 +293,17 @@ def get_historical_versions(
         if out in result.columns:
             raise FeatureRefError(f"column {out!r} already exists")
         result = asof_match(result, spine_time=time_col, prune=prune, out=out, base_spine=spine_df, hot=hot, **args)
+        if tasks:
+            result = result.withColumn(f"{view.name}__task", F.spark_partition_id())
     return result
+
+
+def task_balance(matched: DataFrame, views: Sequence[FeatureView]) -> DataFrame:
+    """(view, tasks, rows, largest_task, times_mean): how evenly rows fell on the tasks of each sweep.
+
+    ``matched`` comes from :func:`get_historical_versions` with ``tasks``, best read back from storage.
+    """
+    task = F.explode(F.array(*(F.struct(F.lit(v.name).alias("view"), F.col(f"{v.name}__task").alias("task")) for v in views))).alias("t")
+    held = matched.select(task).groupBy("t").agg(F.count("*").alias("n"))
+    total = held.groupBy("t.view").agg(F.count("*").alias("tasks"), F.sum("n").alias("rows"), F.max("n").alias("largest_task"))
+    return total.withColumn("times_mean", F.col("largest_task") * F.col("tasks") / F.col("rows"))

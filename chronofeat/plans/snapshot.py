@@ -66,7 +66,8 @@ class SnapshotStore:
     """A folder of snapshot versions for one view.
 
     ``keys``, ``event_time`` and ``created_time`` describe the rows; ``schema`` is the row schema,
-    used to read an empty snapshot before the first write.
+    used to read an empty snapshot before the first write. Versions are divided into folders by the
+    columns ``partition_by``.
     """
 
     def __init__(
@@ -77,6 +78,7 @@ class SnapshotStore:
         event_time: str,
         created_time: Optional[str] = None,
         schema: Optional[StructType] = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -84,6 +86,7 @@ class SnapshotStore:
         self.event_time = event_time
         self.created_time = created_time
         self.schema = schema
+        self.partition_by = list(partition_by)
         self._versions: Optional[list[SnapshotVersion]] = None
 
     @property
@@ -169,7 +172,7 @@ class SnapshotStore:
         path = f"{self.root}/v{n:09d}-{uuid.uuid4().hex[:12]}"
         if window_end is None and prev is not None:
             window_end = prev.window_end
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=self.partition_by or None)
         v = SnapshotVersion(n, path, _text(window_start), _text(window_end), batch_id)
         self._publish(v)
         self._versions = self.versions() + [v]

@@ -42,6 +42,8 @@ class Source:
     ``event_time`` is when a version held, ``created_time`` (optional) when it was written.
     ``field_mapping`` maps view column names to stored names and is applied right after the read.
     ``columns`` optionally declares stored columns and Spark SQL types; the scan checks them.
+    ``date_column`` names a column with the event time's date by which the history is stored, so that
+    retrievals read only the dates they can reach.
     """
 
     path: Optional[str] = None
@@ -50,6 +52,7 @@ class Source:
     field_mapping: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
     frame: Optional[Callable[[SparkSession], DataFrame]] = field(default=None, compare=False)
+    date_column: Optional[str] = None
 
     def __post_init__(self) -> None:
         if (self.path is None) == (self.frame is None):
