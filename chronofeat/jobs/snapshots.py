@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -11,6 +12,8 @@ from chronofeat.jobs import clickstream as C
 from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.latest import latest_per_key
+from chronofeat.plans.history import compact_history, history_store
+from chronofeat.plans.serving import get_online_features, refresh_online_views
 from chronofeat.plans.snapshot import (
     SnapshotStore,
     lookup,
@@ -93,6 +96,25 @@ def multi_view_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(out, cstore.read(), ["customer_id"], list(R.CUSTOMER_FEATURES))
 
 
+def online_serving_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Two refreshes of all online views, then every lookup request answered by feature references."""
+    root = job_folder(spark, "serving")
+    views = [R.driver_hourly_stats(folder), R.customer_profile(folder), replace(R.driver_zone_hourly(folder), online=False)]
+    for end in (datetime(2025, 6, 1), SPAN_END):
+        refresh_online_views(spark, root, views, end)
+    refs = ["driver_hourly_stats:conv_rate", "driver_hourly_stats:avg_daily_trips", "customer_profile:current_balance"]
+    times = {"driver_hourly_stats": "driver_event_time", "customer_profile": "customer_event_time"}
+    requests = R.lookup_requests(spark, folder).select("request_id", "driver_id", "customer_id")
+    return get_online_features(spark, root, requests, views, refs, full_feature_names=False, event_times=times)
+
+
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver history with all pushed updates folded in, one row per driver and event time, stored by date."""
+    store = history_store(spark, job_folder(spark, "driver_history"), ["driver_id"], "event_timestamp", "created")
+    compact_history(store, driver_history(spark, folder), R.read_table(spark, folder, "driver_updates", R.DRIVER_UPDATES_COLUMNS))
+    return store.read().select(*R.DRIVER_STATS_COLUMNS)
+
+
 def online_offline_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Online value (snapshot to 2025-07-01) next to the offline as-of value at that instant."""
     end = SPAN_END
@@ -400,3 +422,25 @@ SELECT user_id, ts AS event_timestamp, value, event_type FROM (SELECT * FROM old
 QUALIFY row_number() OVER (PARTITION BY user_id
   ORDER BY ts DESC, p DESC, value DESC NULLS LAST, event_type DESC NULLS LAST) = 1
 """
+
+ONLINE_SERVING_REFRESH_SQL = """
+WITH d AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL
+             AND event_timestamp >= TIMESTAMP '2024-06-01' AND event_timestamp < TIMESTAMP '2025-07-01'
+           QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created DESC NULLS LAST,
+             conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) = 1),
+     c AS (SELECT * FROM customer_stats WHERE customer_id IS NOT NULL
+             AND event_ts >= TIMESTAMP '2025-05-25' AND event_ts < TIMESTAMP '2025-07-01'
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_ts DESC, created_ts DESC NULLS LAST,
+             current_balance DESC NULLS LAST, avg_passenger_count DESC NULLS LAST, lifetime_trip_count DESC NULLS LAST) = 1)
+SELECT r.request_id, r.driver_id, r.customer_id, d.event_timestamp AS driver_event_time, d.conv_rate, d.avg_daily_trips,
+       c.event_ts AS customer_event_time, c.current_balance
+FROM lookup_requests r LEFT JOIN d ON d.driver_id = r.driver_id LEFT JOIN c ON c.customer_id = r.customer_id
+"""
+
+HISTORY_COMPACTION_SQL = """
+SELECT * FROM (SELECT * FROM driver_stats UNION ALL
+               SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_updates)
+WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY driver_id, event_timestamp ORDER BY created DESC NULLS LAST,
+  conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) = 1
+"""

@@ -21,6 +21,7 @@ from chronofeat.streaming.ingest import (
     stream_entity_state,
     stream_into_snapshot,
 )
+from chronofeat.streaming.windows import window_features
 from chronofeat.workspace import job_folder
 
 
@@ -47,6 +48,18 @@ def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def stream_window_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver: updates and feature means of the 24 hours to the first full hour after the newest update."""
+    root = job_folder(spark, "driver_windows")
+    stream = read_parquet_stream(spark, R.table(folder, "driver_updates"), _schema(R.DRIVER_UPDATES_COLUMNS))
+    windows = window_features(
+        stream, ["driver_id"], "event_timestamp", "ingested_at", R.DRIVER_FEATURES, replay_columns=list(R.DRIVER_STATS_COLUMNS)
+    )
+    store = SnapshotStore(spark, f"{root}/snapshot", ["driver_id"], "window_end", schema=windows.schema)
+    stream_into_snapshot(windows, store, f"{root}/checkpoint", output_mode="update")
+    return store.read()
+
+
 def stream_lookup_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup requests arriving as a stream, logged with the driver's features from a fixed snapshot."""
     root = job_folder(spark, "lookup_log")
@@ -100,6 +113,17 @@ SELECT agg.driver_id, agg.n_received, agg.last_ingested_at, newest.event_timesta
 FROM agg LEFT JOIN newest ON newest.driver_id = agg.driver_id
 """
 
+STREAM_WINDOW_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips FROM driver_updates
+           WHERE driver_id IS NOT NULL AND event_timestamp BETWEEN ingested_at - INTERVAL 48 HOUR AND ingested_at),
+     w AS (SELECT driver_id, date_trunc('hour', max(event_timestamp)) + INTERVAL 1 HOUR AS window_end FROM r GROUP BY driver_id)
+SELECT w.driver_id, w.window_end, count(*) AS n_updates,
+       avg(conv_rate) FILTER (NOT isnan(conv_rate)) AS mean_conv_rate,
+       avg(acc_rate) FILTER (NOT isnan(acc_rate)) AS mean_acc_rate, avg(avg_daily_trips) AS mean_avg_daily_trips
+FROM w JOIN r ON r.driver_id = w.driver_id AND r.event_timestamp >= w.window_end - INTERVAL 24 HOUR
+GROUP BY w.driver_id, w.window_end
+"""
+
 STREAM_LOOKUP_ENRICH_SQL = f"""
 WITH snap AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
               QUALIFY row_number() OVER (PARTITION BY driver_id {_DRIVER_NEWEST}) = 1)

@@ -59,10 +59,11 @@ def stream_into_snapshot(
     *,
     available_now: bool = True,
     query_name: Optional[str] = None,
+    output_mode: str = "append",
 ):
     """Merge every micro-batch of ``stream`` into ``store`` and write a version per batch.
 
-    Rows are aligned to the snapshot columns by name; other columns are not stored. With
+    Aggregated streams come in ``output_mode`` "update": rows that changed replace equally new ones. Rows are aligned to the snapshot columns by name; other columns are not stored. With
     ``available_now`` the call processes all available input and returns once it is done.
     """
 
@@ -73,7 +74,7 @@ def stream_into_snapshot(
             return
         store.merge(batch, batch_id=batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return _run(writer, available_now)

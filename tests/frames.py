@@ -15,7 +15,7 @@ import duckdb
 
 TABLES = [
     "driver_stats", "customer_stats", "driver_zone_stats", "market_conditions", "order_spine",
-    "driver_updates", "lookup_requests", "events", "lineitem",
+    "driver_updates", "lookup_requests", "events", "lineitem", "dispatch_offers",
 ]
 
 

@@ -4,11 +4,11 @@ import math
 
 import pytest
 
-from chronofeat.jobs import clickstream, reports, snapshots, streams, training
+from chronofeat.jobs import clickstream, dispatch, reports, snapshots, streams, training
 from tests.conftest import data_dir
 from tests.frames import assert_matches, duck
 
-MODULES = [training, clickstream, snapshots, reports, streams]
+MODULES = [training, clickstream, snapshots, reports, streams, dispatch]
 # Jobs whose reference SQL is another job's, and one too slow to repeat here (tested separately).
 SKIP = {"materialize_daily_replay"}
 
