@@ -9,8 +9,9 @@ that agree in enough coordinates are confirmed on the full shingle sets.
 Groups of copies may be huge, so pairs are never listed within a group. Equal sets are one node. Each
 node is first confirmed against the best of its lists' hubs, the nodes whose values most others share:
 the least edited copies, which the others resemble most. Only then are the lists that still hold several
-components searched, between components, and only pairs whose sketches are close come out. Of those, the
-closest pair of any two components is confirmed first; the others only if it leaves them apart.
+components searched, in blocks. Of all pairs that agree in enough coordinates and whose sketches are close,
+a block puts out only as many as join its components. Where one of these fails on the full sets, the list
+is compared once more with the full sets at hand.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SKETCH = 16
 MISS = 1e-5
 #: Nodes of a posting list that are compared with as many others at a time.
 BLOCK = 512
+#: The same where nodes bring their full sets along.
+EXACT_BLOCK = 64
 
 
 def least_matches(percent: int) -> int:
@@ -137,9 +140,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
-                if len(x) > len(y):
-                    x, y = y, x
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                common = _overlap(x, y)
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
 
@@ -163,37 +164,106 @@ def _posting_lists(nodes: DataFrame, least: int) -> DataFrame:
     return shared.select("node", "weight", F.explode(F.slice("p", 1, room)["value"]).alias("value"))
 
 
-def _close_pairs(members: DataFrame, shape: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a list but no component (c, d), and whose sketches are close enough.
-
-    Lists are cut into blocks, and every two blocks of a list are one row of work, whatever its length.
-    ``n`` is the number of bits in which the sketches differ.
+def _joining(component: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which pairs of components, best first, are needed to join all that the pairs connect (a spanning forest)."""
+    ids, ends = np.unique(np.concatenate([component, other]), return_inverse=True)
+    ends, left, chosen = ends.reshape(2, -1), np.arange(len(component)), []
+    root = np.arange(len(ids))
+    while len(left):
+        # The best pair of each component always belongs to the forest.
+        first = np.full(len(ids), len(component))
+        np.minimum.at(first, ends.ravel(), np.tile(left, 2))
+        picked = np.unique(first[first < len(component)])
+        chosen.append(picked)
+        for a, b in ends[:, np.searchsorted(left, picked)].T:
+            while root[a] != a:
+                a = root[a]
+            while root[b] != b:
+                b = root[b]
+            root[max(a, b)] = min(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        apart = ends[0] != ends[1]
+        ends, left = ends[:, apart], left[apart]
+    return np.concatenate(chosen) if chosen else left
+
+
+def _overlap(x: np.ndarray, y: np.ndarray) -> int:
+    """Common values of two sorted sets."""
+    if len(x) > len(y):
+        x, y = y, x
+    return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+
+
+def _links_within(members: DataFrame, nodes: DataFrame, least: int, percent: int, sets: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) that join components within posting lists, each with its list's ``value``.
+
+    ``members`` has (value, node, component). Lists are cut into blocks, and every two blocks of a list are one
+    row of work, whatever its length. Pairs count that agree in ``least`` coordinates and whose sketches are
+    close enough, the closest first. Each row puts out only pairs that join components still apart, so at most
+    one for each node. With ``sets`` the pairs are confirmed on the full sets first, and none is overlooked.
     """
+    exact = sets is not None
+    block = EXACT_BLOCK if exact else BLOCK
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
-    mixed = parts.agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
-    placed = members.join(mixed, "value").join(shape, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    mixed = parts.agg(F.ceil(F.sum("n") / block).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
+    shape = nodes.select("node", F.col("n_shingles").alias("n"), "signature", "sketch")
     columns = ("node", "component", "n")
-    lists = [*(F.collect_list(c).alias(c) for c in columns), F.flatten(F.collect_list("sketch")).alias("sketch")]
+    lists = [*(F.collect_list(c).alias(c) for c in columns), *(F.flatten(F.collect_list(c)).alias(c) for c in ("signature", "sketch"))]
+    names = [*columns, "signature", "sketch"]
+    if exact:
+        shape, names = shape.join(sets, "node"), [*names, "shingles"]
+        lists.append(F.collect_list("shingles").alias("shingles"))
+    placed = members.join(mixed, "value").join(shape, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     blocks = placed.groupBy("value", "block", "blocks").agg(*lists)
-    one = blocks.select("value", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.struct(*columns, "sketch").alias("x"))
-    two = blocks.select("value", "block", F.struct(*columns, "sketch").alias("y"))
-    met = one.join(two, ["value", "block"]).select(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in (*columns, "sketch")))
+    one = blocks.select("value", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.struct(*names).alias("x"))
+    two = blocks.select("value", "block", F.struct(*names).alias("y"))
+    met = one.join(two, ["value", "block"]).select("value", *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in names))
+
+    def compare(row: list) -> tuple[np.ndarray, np.ndarray]:
+        (a, c, n, p, x), (b, d, m, q, y) = ([v.values.to_numpy() for v in side[:5]] for side in (row[: len(names)], row[len(names) :]))
+        # Unsigned, since bits are counted in absolute values.
+        x, y = (np.ascontiguousarray(s.view(np.uint64).reshape(-1, SKETCH).T) for s in (x, y))
+        differ = np.zeros((len(a), len(b)), dtype=np.int64)
+        for of_x, of_y in zip(x, y, strict=True):
+            differ += np.bitwise_count(of_x[:, None] ^ of_y)
+        close = (100 + percent) * differ <= (100 - percent) * (n[:, None] + m)
+        i, j = np.nonzero(close & (c[:, None] != d))
+        same = (p.reshape(-1, COORDINATES)[i] == q.reshape(-1, COORDINATES)[j]).sum(axis=1) >= least
+        i, j = i[same], j[same]
+        order = np.argsort(differ[i, j], kind="stable")
+        i, j = i[order], j[order]
+        if not exact:
+            forest = _joining(c[i], d[j])
+            return a[i[forest]], b[j[forest]]
+        full = [[np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in side[5].values] for side in (row[: len(names)], row[len(names) :])]
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
+        links = []
+        for k, (u, v) in enumerate(zip(i.tolist(), j.tolist(), strict=True)):
+            one, two = root(int(c[u])), root(int(d[v]))
+            if one != two:
+                common = _overlap(full[0][u], full[1][v])
+                if 100 * common >= percent * (int(n[u]) + int(m[v]) - common):
+                    joined[max(one, two)] = min(one, two)
+                    links.append(k)
+        return a[i[links]], b[j[links]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                a, c, n, x, b, d, m, y = (column[row].values.to_numpy() for column in batch.columns)
-                x, y = (np.ascontiguousarray(s.reshape(-1, SKETCH).T) for s in (x, y))
-                differ = np.zeros((len(a), len(b)), dtype=np.int64)
-                for of_x, of_y in zip(x, y, strict=True):
-                    differ += np.bitwise_count(of_x[:, None] ^ of_y)
-                close = (100 + percent) * differ <= (100 - percent) * (n[:, None] + m)
-                i, j = np.nonzero(close & (c[:, None] != d))
-                swap = a[i] > b[j]
-                made = [np.where(swap, q, p) for p, q in ((a[i], b[j]), (b[j], a[i]), (c[i], d[j]), (d[j], c[i]))]
-                yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (*made, differ[i, j])], names=list("abcdn"))
+                a, b = compare([column[row] for column in batch.columns[1:]])
+                if len(a):
+                    value = np.full(len(a), batch.column(0)[row].as_py())
+                    yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (value, a, b)], names=["value", "a", "b"])
 
-    return map_arrow(met, run, StructType([StructField(name, LongType()) for name in "abcdn"])).distinct()
+    return map_arrow(met, run, StructType([StructField(name, LongType()) for name in ("value", "a", "b")]))
 
 
 def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -226,19 +296,21 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     best = _matching(pairs, nodes, least).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = durable(_confirmed(best, sets, percent))
 
-    known = components(links)
-    members = durable(
-        lists.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component"))
-    )
-    rest = durable(_close_pairs(members, nodes.select("node", F.col("n_shingles").alias("n"), "sketch"), percent))
-    closest = rest.groupBy(F.least("c", "d"), F.greatest("c", "d")).agg(F.min_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("p"))
-    links = durable(links.union(_confirmed(closest.select("p.*"), sets, percent)))
-    known = components(links)
-    for end in ("a", "b"):
-        rest = rest.join(known.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    rest = rest.where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_confirmed(rest, sets, percent))
+
+    def members(of: DataFrame) -> DataFrame:
+        known = components(links)
+        return durable(of.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
+
+    # Most components are joined by the closest pairs between them. Where such a pair fails on the full
+    # sets, others may still hold, so lists that stay mixed are compared on full sets.
+    close = _links_within(members(lists), nodes, least, percent).select("a", "b").distinct()
+    links = durable(links.union(_confirmed(close, sets, percent)))
+    apart = members(lists)
+    open_lists = durable(_links_within(apart, nodes, least, percent))
+    if not open_lists.isEmpty():
+        ends = open_lists.select("value", F.explode(F.array("a", "b")).alias("node"))
+        between = apart.join(ends, ["value", "node"]).select("value", "component").distinct()
+        links = durable(links.union(_links_within(apart.join(between, ["value", "component"], "left_semi"), nodes, least, percent, sets).select("a", "b")))
 
     named = nodes.select("node", "key").join(components(links), "node")
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
