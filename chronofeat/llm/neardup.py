@@ -302,15 +302,17 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
         return durable(of.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
 
     # Most components are joined by the closest pairs between them. Where such a pair fails on the full
-    # sets, others may still hold, so lists that stay mixed are compared on full sets.
-    close = _links_within(members(lists), nodes, least, percent).select("a", "b").distinct()
-    links = durable(links.union(_confirmed(close, sets, percent)))
-    apart = members(lists)
-    open_lists = durable(_links_within(apart, nodes, least, percent))
-    if not open_lists.isEmpty():
-        ends = open_lists.select("value", F.explode(F.array("a", "b")).alias("node"))
+    # sets and leaves its components apart, others may still hold: there, full sets are compared.
+    close = durable(_links_within(members(lists), nodes, least, percent))
+    confirmed = durable(_confirmed(close.select("a", "b").distinct(), sets, percent))
+    links = durable(links.union(confirmed))
+    failed = close.join(confirmed, ["a", "b"], "left_anti").select("value").distinct()
+    if not failed.isEmpty():
+        apart = members(lists.join(failed, "value", "left_semi"))
+        ends = close.select("value", F.explode(F.array("a", "b")).alias("node")).distinct()
         between = apart.join(ends, ["value", "node"]).select("value", "component").distinct()
-        links = durable(links.union(_links_within(apart.join(between, ["value", "component"], "left_semi"), nodes, least, percent, sets).select("a", "b")))
+        rest = apart.join(between, ["value", "component"], "left_semi")
+        links = durable(links.union(_links_within(rest, nodes, least, percent, sets).select("a", "b")))
 
     named = nodes.select("node", "key").join(components(links), "node")
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))

@@ -45,7 +45,7 @@ def smallest_reachable(texts, percent):
 
 @pytest.mark.parametrize("edits", [2, 3])
 def test_pairs_around_the_threshold_without_a_hub(spark, edits):
-    texts = chains(edits, groups=12, length=30, words=160, edits=edits)
+    texts = chains(edits, groups=12, length=30, words=200, edits=edits)
     want, links, borderline = smallest_reachable(texts, 85)
     assert links > 100 and borderline > 100
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -56,7 +56,7 @@ def test_pairs_around_the_threshold_without_a_hub(spark, edits):
 def test_long_lists_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 16)
     monkeypatch.setattr(neardup, "EXACT_BLOCK", 8)
-    texts = chains(7, groups=3, length=90, words=160, edits=3)
+    texts = chains(7, groups=3, length=90, words=200, edits=3)
     want, _, _ = smallest_reachable(texts, 85)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in neardup.near_duplicates(df, percent=85).collect()}
