@@ -11,7 +11,7 @@ node is first confirmed against the best of its lists' hubs, the nodes whose val
 the least edited copies, which the others resemble most. Only then are the lists that still hold several
 components searched, in blocks. Of all pairs that agree in enough coordinates and whose sketches are close,
 a block puts out only as many as join its components. Where one of these fails on the full sets, the list
-is compared once more with the full sets at hand.
+is compared once more, and all pairs between components still apart are confirmed.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ SKETCH = 16
 MISS = 1e-5
 #: Nodes of a posting list that are compared with as many others at a time.
 BLOCK = 512
-#: The same where nodes bring their full sets along.
-EXACT_BLOCK = 64
 
 
 def least_matches(percent: int) -> int:
@@ -196,25 +194,20 @@ def _overlap(x: np.ndarray, y: np.ndarray) -> int:
     return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
 
 
-def _links_within(members: DataFrame, nodes: DataFrame, least: int, percent: int, sets: DataFrame | None = None) -> DataFrame:
+def _links_within(members: DataFrame, nodes: DataFrame, least: int, percent: int, joining: bool = True) -> DataFrame:
     """Pairs (a, b) that join components within posting lists, each with its list's ``value``.
 
     ``members`` has (value, node, component). Lists are cut into blocks, and every two blocks of a list are one
     row of work, whatever its length. Pairs count that agree in ``least`` coordinates and whose sketches are
-    close enough, the closest first. Each row puts out only pairs that join components still apart, so at most
-    one for each node. With ``sets`` the pairs are confirmed on the full sets first, and none is overlooked.
+    close enough. With ``joining``, a row of work puts out only the closest pairs that it takes to join its
+    components, so fewer than its nodes; otherwise all pairs.
     """
-    exact = sets is not None
-    block = EXACT_BLOCK if exact else BLOCK
     parts = members.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value")
-    mixed = parts.agg(F.ceil(F.sum("n") / block).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
+    mixed = parts.agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
     shape = nodes.select("node", F.col("n_shingles").alias("n"), "signature", "sketch")
     columns = ("node", "component", "n")
     lists = [*(F.collect_list(c).alias(c) for c in columns), *(F.flatten(F.collect_list(c)).alias(c) for c in ("signature", "sketch"))]
     names = [*columns, "signature", "sketch"]
-    if exact:
-        shape, names = shape.join(sets, "node"), [*names, "shingles"]
-        lists.append(F.collect_list("shingles").alias("shingles"))
     placed = members.join(mixed, "value").join(shape, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     blocks = placed.groupBy("value", "block", "blocks").agg(*lists)
     one = blocks.select("value", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"), F.struct(*names).alias("x"))
@@ -222,7 +215,7 @@ def _links_within(members: DataFrame, nodes: DataFrame, least: int, percent: int
     met = one.join(two, ["value", "block"]).select("value", *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in names))
 
     def compare(row: list) -> tuple[np.ndarray, np.ndarray]:
-        (a, c, n, p, x), (b, d, m, q, y) = ([v.values.to_numpy() for v in side[:5]] for side in (row[: len(names)], row[len(names) :]))
+        (a, c, n, p, x), (b, d, m, q, y) = ([v.values.to_numpy() for v in side] for side in (row[: len(names)], row[len(names) :]))
         # Unsigned, since bits are counted in absolute values.
         x, y = (np.ascontiguousarray(s.view(np.uint64).reshape(-1, SKETCH).T) for s in (x, y))
         differ = np.zeros((len(a), len(b)), dtype=np.int64)
@@ -234,26 +227,10 @@ def _links_within(members: DataFrame, nodes: DataFrame, least: int, percent: int
         i, j = i[same], j[same]
         order = np.argsort(differ[i, j], kind="stable")
         i, j = i[order], j[order]
-        if not exact:
+        if joining:
             forest = _joining(c[i], d[j])
-            return a[i[forest]], b[j[forest]]
-        full = [[np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in side[5].values] for side in (row[: len(names)], row[len(names) :])]
-        joined: dict[int, int] = {}
-
-        def root(component: int) -> int:
-            while component in joined:
-                component = joined[component]
-            return component
-
-        links = []
-        for k, (u, v) in enumerate(zip(i.tolist(), j.tolist(), strict=True)):
-            one, two = root(int(c[u])), root(int(d[v]))
-            if one != two:
-                common = _overlap(full[0][u], full[1][v])
-                if 100 * common >= percent * (int(n[u]) + int(m[v]) - common):
-                    joined[max(one, two)] = min(one, two)
-                    links.append(k)
-        return a[i[links]], b[j[links]]
+            i, j = i[forest], j[forest]
+        return a[i], b[j]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,23 +273,19 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     best = _matching(pairs, nodes, least).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = durable(_confirmed(best, sets, percent))
 
-
     def members(of: DataFrame) -> DataFrame:
         known = components(links)
         return durable(of.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
 
-    # Most components are joined by the closest pairs between them. Where such a pair fails on the full
-    # sets and leaves its components apart, others may still hold: there, full sets are compared.
+    # Most components are joined by the closest pairs between them. Where such a pair fails on the full sets,
+    # others may still hold, so all pairs are confirmed that lie between components still apart.
     close = durable(_links_within(members(lists), nodes, least, percent))
     confirmed = durable(_confirmed(close.select("a", "b").distinct(), sets, percent))
     links = durable(links.union(confirmed))
     failed = close.join(confirmed, ["a", "b"], "left_anti").select("value").distinct()
-    if not failed.isEmpty():
-        apart = members(lists.join(failed, "value", "left_semi"))
-        ends = close.select("value", F.explode(F.array("a", "b")).alias("node")).distinct()
-        between = apart.join(ends, ["value", "node"]).select("value", "component").distinct()
-        rest = apart.join(between, ["value", "component"], "left_semi")
-        links = durable(links.union(_links_within(rest, nodes, least, percent, sets).select("a", "b")))
+    apart = members(lists.join(failed, "value", "left_semi"))
+    rest = _links_within(apart, nodes, least, percent, joining=False)
+    links = links.union(_confirmed(rest.select("a", "b").distinct(), sets, percent))
 
     named = nodes.select("node", "key").join(components(links), "node")
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))

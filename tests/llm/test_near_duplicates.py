@@ -55,7 +55,6 @@ def test_pairs_around_the_threshold_without_a_hub(spark, edits):
 
 def test_long_lists_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 16)
-    monkeypatch.setattr(neardup, "EXACT_BLOCK", 8)
     texts = chains(7, groups=3, length=90, words=200, edits=3)
     want, _, _ = smallest_reachable(texts, 85)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
