@@ -81,6 +81,8 @@ class LanguageFilter:
         return np.array([b.mean() ** self.hashes for b in bits])
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         grams, begins = ngrams(texts)
         sets, size = self.find(grams), np.diff(begins)
         counts = np.empty((len(texts), len(self.languages)))
@@ -110,7 +112,8 @@ def train(
 ) -> LanguageFilter:
     """Fit a filter on about ``sample_rows`` labelled rows of each language, drawn by a hash of the key.
 
-    A language with fewer rows is learned from all of them, however large the table is.
+    A language with fewer rows is learned from all of them, however large the table is. Without labelled
+    rows nothing is learned, and all texts are of an unknown language.
 
     An n-gram belongs to every language in which it is at least ``share`` times as frequent as in the
     language that uses it most. Languages are ordered by rows, so ties go to the more common one.
@@ -118,7 +121,7 @@ def train(
     labelled = docs.where(F.col(lang_col).isNotNull())
     sizes = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).collect()
     if not sizes:
-        raise ValueError("no labelled rows to learn from")
+        return LanguageFilter([], np.zeros((1, 1), np.uint64), hashes)
     languages = [r[0] for r in sizes]
     number = {name: i for i, name in enumerate(languages)}
     bounds = F.create_map(*(F.lit(x) for name, n in sizes for x in (name, int(min(1.0, sample_rows / n) * (1 << 20)) + 1)))

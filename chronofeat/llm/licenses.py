@@ -147,7 +147,7 @@ def _keywords(text: Column) -> Column:
 
 
 def _detections(text: Column, keywords: Column) -> Column:
-    """Detections (start, end, priority, label) in an unwrapped text, without those inside a stronger one."""
+    """Distinct (priority, label) of the detections in an unwrapped text that lie in no stronger one."""
     table = F.from_json(
         F.lit(json.dumps([vars(r) for r in rules()])),
         "array<struct<label string, priority int, keyword string, pattern string>>",
@@ -163,15 +163,29 @@ def _detections(text: Column, keywords: Column) -> Column:
         return match_spans(text, F.concat(F.lit("(?i)"), rule["pattern"]), lambda _: F.lit(True), row)
 
     def strongest(found: Column) -> Column:
-        def beaten(d: Column) -> Column:
-            def stronger(o: Column) -> Column:
-                inside = (o["start"] <= d["start"]) & (o["end"] >= d["end"])
-                longer = o["end"] - o["start"] > d["end"] - d["start"]
-                return inside & ((o["priority"] > d["priority"]) | ((o["priority"] == d["priority"]) & longer))
+        """One sweep in the order of starts, longer and stronger ones first, so that what holds a detection
+        comes before it. Each priority needs only the farthest end so far and where that detection began."""
+        ordered = F.array_sort(F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("end"), (-d["priority"]).alias("priority"), d["label"].alias("label"))))
 
-            return F.exists(found, stronger)
+        def top(priority: Column, end: Column, start: Column) -> Column:
+            return F.struct(priority.cast("int").alias("priority"), end.cast("int").alias("end"), start.cast("int").alias("start"))
 
-        return F.filter(found, lambda d: ~beaten(d))
+        def step(state: Column, d: Column) -> Column:
+            end, priority = -d["end"], -d["priority"]
+
+            def beats(t: Column) -> Column:
+                longer = (t["end"] > end) | ((t["end"] == end) & (t["start"] < d["start"]))
+                return ((t["priority"] > priority) & (t["end"] >= end)) | ((t["priority"] == priority) & longer)
+
+            further = F.transform(state["tops"], lambda t: F.when((t["priority"] == priority) & (end > t["end"]), top(priority, end, d["start"])).otherwise(t))
+            own = F.array(F.struct(priority.alias("priority"), d["label"].alias("label")))
+            kept = F.when(F.exists(state["tops"], beats), state["kept"]).otherwise(F.array_union(state["kept"], own))
+            return F.struct(further.alias("tops"), kept.alias("kept"))
+
+        levels = sorted({r.priority for r in rules()})
+        tops = F.array(*(top(F.lit(level), F.lit(-1), F.lit(-1)) for level in levels))
+        nothing = F.struct(tops.alias("tops"), F.array().cast("array<struct<priority int, label string>>").alias("kept"))
+        return F.aggregate(ordered, nothing, step, lambda state: state["kept"])
 
     tried = F.filter(table, lambda r: F.array_contains(keywords, r["keyword"]))
     return let(F.flatten(F.transform(tried, spans)), strongest)

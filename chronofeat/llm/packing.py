@@ -13,6 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,16 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
     rule: str = "norm"  # or "dot"
 
+    @property
+    def longest(self) -> int:
+        """Tokens of the longest piece that an empty sequence takes under every capacity."""
+        return min(self.tokens, isqrt(self.attention))
+
 
 def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece. Lengths are from 1 to ``capacity.tokens``."""
+    """Sequence number and offset of each piece. Lengths are from 1 to ``capacity.longest``."""
+    if len(lengths) and (lengths.min() < 1 or lengths.max() > capacity.longest or capacity.pieces < 1):
+        raise ValueError(f"no sequence takes a piece of {lengths.max()} tokens")
     most = np.array([capacity.tokens, capacity.pieces, capacity.attention], dtype=np.float64)
     weights = np.array(capacity.weights)
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
@@ -203,10 +211,10 @@ def pack(
     """Pieces of all texts with the sequence and offset where each one stands.
 
     A document is its token ids and a closing id 0, so null and empty texts have length 1. Documents
-    longer than a sequence are cut into full pieces and a rest. Each repeated row is packed on its own.
+    longer than a sequence takes are cut into full pieces and a rest. Each repeated row is packed on its own.
     The pieces are written once and dealt evenly, so no group grows with the input or with a key.
     """
-    pieces = durable(tokenize_pieces(docs, tokenizer_file, key_col, text_col, capacity.tokens))
+    pieces = durable(tokenize_pieces(docs, tokenizer_file, key_col, text_col, capacity.longest))
     groups = -(-pieces.count() // GROUP_PIECES)
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -177,6 +178,14 @@ modification, are permitted provided that the following conditions are met:
     assert [r.labels for r in got.collect()] == ["bsd", "isc", "gpl-2", "gpl", "proprietary", "cc-by-4"]
 
 
+def test_thousands_of_mentions_take_one_sweep(spark):
+    text = "GNU General Public License v2, Apache License 2.0 and the GNU GPL. " * 7000
+    df = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    begin = time.monotonic()
+    assert licenses.scan_licenses(df).first().labels == "apache-2,gpl,gpl-2"
+    assert time.monotonic() - begin < 30
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     sets = []
     for t in TEXTS:
@@ -243,6 +252,17 @@ def test_every_capacity_holds(rule):
     assert np.bincount(sequence, lengths**2).max() <= 6000
 
 
+def test_pieces_beyond_a_capacity_are_refused():
+    with pytest.raises(ValueError):
+        packing.best_fit(np.array([5, 100]), packing.Capacity(tokens=100, attention=6000))
+
+
+def test_long_texts_are_cut_to_every_capacity(spark):
+    df = spark.createDataFrame([(0, prose(4, 400))], "doc_id long, text string")
+    rows = packing.pack(df, VOCABULARY, capacity=packing.Capacity(tokens=100, attention=6000)).toPandas()
+    assert rows.length.max() == 77 and (rows.length**2).groupby(rows.sequence_id).sum().max() <= 6000
+
+
 def test_shards_are_balanced_and_keep_equal_texts_together(spark, empty):
     df = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), (F.col("id") % 700).cast("int")).alias("text"))
     rows = sharding.shard_by_bytes(df).toPandas()
@@ -279,6 +299,13 @@ def test_language_of_unseen_texts(spark):
     assert [r.lang_pred == "und" for r in language.identify(odd, trained).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_tables_without_labels_or_rows(spark, empty):
+    unlabelled = spark.createDataFrame([(0, "some words", None), (1, None, None)], "doc_id long, text string, lang string")
+    trained = language.train(unlabelled)
+    assert [(r.lang_pred, r.score) for r in language.identify(unlabelled, trained).collect()] == [("und", 0.0)] * 2
+    assert language.identify(empty, trained).count() == 0
+
+
 def test_rare_languages_are_learned_in_large_tables(spark):
     made_up = {"aa": ["tola", "miru", "sane"], "cc": ["krux", "vost", "grim"]}
     rows = [(i, " ".join(made_up[lang] * 5), lang) for i in range(5000) for lang in ["cc" if i % 1000 == 7 else "aa"]]
