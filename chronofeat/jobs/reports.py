@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -10,6 +11,7 @@ from chronofeat.functions.time import micros_between, seconds_between
 from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.latest import latest_per_key
+from chronofeat.plans.drift import distribution_shift, feature_values
 from chronofeat.plans.quality import out_of_range, profile_columns, write_validated
 from chronofeat.plans.retrieval import get_historical_features, get_historical_versions
 from chronofeat.plans.snapshot import lookup
@@ -459,3 +461,48 @@ SELECT CAST(r.requested_at AS DATE) AS request_date, count(*) AS n_requests,
 FROM lookup_requests r LEFT JOIN known k ON k.driver_id = r.driver_id
 GROUP BY 1
 """
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric feature and week from April on, how far its values have moved from the first quarter's."""
+    start, weeks = date(2025, 4, 1), 13
+
+    def span(time: str):
+        day = F.col(time).cast("date")
+        week = F.floor(F.date_diff(day, F.lit(start)) / 7).cast("int") + 1
+        return F.when(day.between(date(2025, 1, 1), start - timedelta(days=1)), 0).when(week.between(1, weeks), week)
+
+    parts = []
+    for view in R.training_views(folder):
+        numeric = [f for f in view.feature_names if f != "weather"]
+        parts.append(feature_values(read_source(spark, view.source), view.name, numeric, span(view.source.event_time)))
+    shift = distribution_shift(reduce(DataFrame.union, parts), weeks, job_folder(spark, "feature_drift"))
+    return shift.select("feature", F.date_add(F.lit(start), (F.col("span") - 1) * 7).alias("week_start"), "n_rows", "missing_share", "distance")
+
+
+FEATURE_DRIFT_REPORT_SQL = """
+WITH v AS (
+    SELECT 'driver_hourly_stats__conv_rate' AS feature, event_timestamp AS t, conv_rate::DOUBLE AS x FROM driver_stats
+    UNION ALL SELECT 'driver_hourly_stats__acc_rate' AS feature, event_timestamp AS t, acc_rate::DOUBLE AS x FROM driver_stats
+    UNION ALL SELECT 'driver_hourly_stats__avg_daily_trips' AS feature, event_timestamp AS t, avg_daily_trips::DOUBLE AS x FROM driver_stats
+    UNION ALL SELECT 'customer_profile__current_balance' AS feature, event_ts AS t, current_balance::DOUBLE AS x FROM customer_stats
+    UNION ALL SELECT 'customer_profile__avg_passenger_count' AS feature, event_ts AS t, avg_passenger_count::DOUBLE AS x FROM customer_stats
+    UNION ALL SELECT 'customer_profile__lifetime_trip_count' AS feature, event_ts AS t, lifetime_trip_count::DOUBLE AS x FROM customer_stats
+    UNION ALL SELECT 'driver_zone_hourly__trips_in_zone' AS feature, event_timestamp AS t, trips_in_zone::DOUBLE AS x FROM driver_zone_stats
+    UNION ALL SELECT 'driver_zone_hourly__avg_wait_minutes' AS feature, event_timestamp AS t, avg_wait_minutes::DOUBLE AS x FROM driver_zone_stats
+    UNION ALL SELECT 'market__active_drivers' AS feature, event_timestamp AS t, active_drivers::DOUBLE AS x FROM market_conditions
+    UNION ALL SELECT 'market__open_requests' AS feature, event_timestamp AS t, open_requests::DOUBLE AS x FROM market_conditions
+    UNION ALL SELECT 'market__surge_multiplier' AS feature, event_timestamp AS t, surge_multiplier::DOUBLE AS x FROM market_conditions),
+  w AS (SELECT feature, CASE WHEN isnan(x) THEN NULL ELSE x END AS x,
+               CASE WHEN t < TIMESTAMP '2025-04-01' THEN 0 ELSE 1 + date_diff('day', DATE '2025-04-01', t::DATE) // 7 END AS k
+        FROM v WHERE t >= TIMESTAMP '2025-01-01' AND t < TIMESTAMP '2025-07-01'),
+  n AS (SELECT feature, k, count(*) AS n, count(x) AS m FROM w GROUP BY ALL),
+  p AS (SELECT n.feature, n.k, w.x, count_if(w.k = 0) AS b, count_if(w.k = n.k) AS c
+        FROM n JOIN w ON w.feature = n.feature AND w.k IN (0, n.k) WHERE n.k > 0 AND w.x IS NOT NULL GROUP BY ALL),
+  q AS (SELECT feature, k, sum(b) OVER o AS b, sum(c) OVER o AS c FROM p WINDOW o AS (PARTITION BY feature, k ORDER BY x)),
+  d AS (SELECT q.feature, q.k, max(abs(q.c / nullif(n.m, 0) - q.b / nullif(z.m, 0))) AS distance
+        FROM q JOIN n USING (feature, k) LEFT JOIN n z ON z.feature = q.feature AND z.k = 0 GROUP BY ALL)
+SELECT n.feature, (DATE '2025-04-01' + (7 * (n.k - 1))::INTEGER)::DATE AS week_start, n.n AS n_rows,
+       (n.n - n.m) / n.n AS missing_share, d.distance
+FROM n LEFT JOIN d USING (feature, k) WHERE n.k > 0
+"""

@@ -10,7 +10,7 @@ from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.bounds import spine_time_bounds as _bounds, time_range_filter as _prune
 from chronofeat.operators.interval import interval_join as _interval
-from chronofeat.plans.retrieval import get_historical_features
+from chronofeat.plans.retrieval import get_historical_features, get_historical_versions
 from chronofeat.sources.export import map_arrow_batches, read_training_set, write_training_set
 from chronofeat.sources.parquet import map_columns, read_source, scan_declared
 from chronofeat.sources.spine import spine_from_sql as _from_sql, spine_intake as _intake
@@ -141,6 +141,22 @@ def training_set_export(spark: SparkSession, folder: str) -> DataFrame:
     return map_arrow_batches(read_training_set(spark, out))
 
 
+def training_set_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set from only those versions that were already written at each order's time.
+
+    A model in production never sees corrections that arrive later, so neither should its training.
+    """
+    views = R.training_views(folder)
+    matched = get_historical_versions(spark, R.order_spine(spark, folder), views, known_only=True)
+    columns = ["event_timestamp", *(c for c in R.ORDER_SPINE_COLUMNS if c != "event_timestamp")]
+    short = {"driver_hourly_stats": "driver", "customer_profile": "customer", "driver_zone_hourly": "zone", "market": "market"}
+    for view in views:
+        version = f"{view.name}__version"
+        columns.append(F.col(f"{version}.t").alias(f"{short[view.name]}_version_time"))
+        columns += [F.col(f"{version}.f.{f}").alias(f"{view.name}__{f}") for f in view.feature_names]
+    return read_training_set(spark, write_training_set(matched.select(*columns), job_folder(spark, "training_as_known")))
+
+
 def spine_from_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A SQL text selects successful orders as the spine; driver stats are attached to them."""
     R.order_spine(spark, folder).createOrReplaceTempView("order_spine")
@@ -388,6 +404,45 @@ FROM s JOIN d USING (rid) JOIN c USING (rid) JOIN z USING (rid) JOIN m USING (ri
 
 TRAINING_SET_EXPORT_SQL = HISTORICAL_FEATURES_SQL
 
+TRAINING_SET_AS_KNOWN_SQL = """
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+  d AS (SELECT s.rid, f.* FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+         AND coalesce(f.created <= s.event_timestamp, true)
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST,
+          f.avg_daily_trips DESC NULLS LAST) = 1),
+  c AS (SELECT s.rid, f.* FROM s LEFT JOIN customer_stats f ON f.customer_id = s.customer_id
+         AND f.event_ts BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+         AND coalesce(f.created_ts <= s.event_timestamp, true)
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_ts DESC NULLS LAST,
+          f.created_ts DESC NULLS LAST, f.current_balance DESC NULLS LAST, f.avg_passenger_count DESC NULLS LAST,
+          f.lifetime_trip_count DESC NULLS LAST) = 1),
+  z AS (SELECT s.rid, f.* FROM s LEFT JOIN driver_zone_stats f ON f.driver_id = s.driver_id AND f.zone = s.zone
+         AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 7 DAY AND s.event_timestamp
+         AND coalesce(f.created <= s.event_timestamp, true)
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.trips_in_zone DESC NULLS LAST, f.avg_wait_minutes DESC NULLS LAST) = 1),
+  m AS (SELECT s.rid, f.* FROM s LEFT JOIN market_conditions f
+          ON f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 3 HOUR AND s.event_timestamp
+         AND coalesce(f.created <= s.event_timestamp, true)
+        QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC NULLS LAST,
+          f.created DESC NULLS LAST, f.active_drivers DESC NULLS LAST, f.open_requests DESC NULLS LAST,
+          f.surge_multiplier DESC NULLS LAST, f.weather DESC NULLS LAST) = 1)
+SELECT s.event_timestamp, s.order_id, s.driver_id, s.customer_id, s.zone, s.order_is_success, s.request_context,
+       d.event_timestamp AS driver_version_time, d.conv_rate AS driver_hourly_stats__conv_rate,
+       d.acc_rate AS driver_hourly_stats__acc_rate, d.avg_daily_trips AS driver_hourly_stats__avg_daily_trips,
+       c.event_ts AS customer_version_time, c.current_balance AS customer_profile__current_balance,
+       c.avg_passenger_count AS customer_profile__avg_passenger_count,
+       c.lifetime_trip_count AS customer_profile__lifetime_trip_count,
+       z.event_timestamp AS zone_version_time, z.trips_in_zone AS driver_zone_hourly__trips_in_zone,
+       z.avg_wait_minutes AS driver_zone_hourly__avg_wait_minutes,
+       m.event_timestamp AS market_version_time, m.active_drivers AS market__active_drivers,
+       m.open_requests AS market__open_requests, m.surge_multiplier AS market__surge_multiplier,
+       m.weather AS market__weather
+FROM s JOIN d USING (rid) JOIN c USING (rid) JOIN z USING (rid) JOIN m USING (rid)
+"""
+
 SPINE_FROM_SQL_SQL = """
 WITH s AS (SELECT order_id, driver_id, event_timestamp, row_number() OVER () AS rid
            FROM order_spine WHERE order_is_success = 1)

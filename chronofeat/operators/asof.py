@@ -91,7 +91,7 @@ def hot_keys(key_rows: DataFrame, kcols: Sequence[str], time_type: DataType, max
     return heavy.select(*kcols, no_width, cuts)
 
 
-def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, ttl):
+def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_type, ttl, carried):
     """Seed rows for hot keys: the newest version from buckets before each (key, bucket) the spine
     touches. One row per (key, bucket) on both sides; the running window over buckets is small."""
     per_bucket = (
@@ -113,7 +113,7 @@ def _seed_rows(src_b, aux_b, kcols, version_type, seed_order, no_spine, time_typ
         seed_ok = seed_ok & F.coalesce(young, F.lit(True))
     return (
         per_bucket.unionByName(wanted)
-        .select(*kcols, "_b", "_lo", "_o", F.last("_v", ignorenulls=True).over(seed_window).alias("_seed"))
+        .select(*kcols, "_b", "_lo", "_o", carried.over(seed_window).alias("_seed"))
         .where(seed_ok)
         .select(*kcols, "_b", F.col("_seed.t").alias("_t"), F.lit(SIDE_SOURCE).alias("_o"),
                 F.col("_seed.c").alias("_c"), F.col("_seed").alias("_v"), no_spine)
@@ -139,6 +139,7 @@ def asof_match(
     hot: Optional[list] = None,
     detect_only: bool = False,
     date_column: Optional[str] = None,
+    known_only: bool = False,
 ) -> DataFrame:
     """Attach to each spine row the chosen source version as one struct column ``out``.
 
@@ -171,6 +172,9 @@ def asof_match(
 
     ``date_column`` names a source column with the event time's date, by which the history is stored;
     literal bounds then also prune dates.
+
+    With ``known_only`` a version counts only from its created time on, so nothing written after a spine
+    row's time reaches that row. Versions without a created time count from their event time on.
     """
     keys = list(keys)
     spine_keys = list(spine_keys) if spine_keys is not None else keys
@@ -208,6 +212,13 @@ def asof_match(
     else:
         version_order = [F.col("_c"), F.col("_v.h")]
         seed_order = newest_key(F.col("_v.t"), F.col("_v.c"), tie=F.col("_v.h"))
+    # Rows are swept in the order in which versions start to count. Usually that is version order, so the
+    # last one is the newest; a version written late may be older than one before it.
+    starts, carried = F.col(event_time), F.last("_v", ignorenulls=True)
+    if known_only:
+        if not created_time:
+            raise ValueError("known_only needs a created time")
+        starts, carried = F.greatest(event_time, F.col(created_time).cast(time_type)), F.max_by("_v", seed_order)
 
     def not_null(cols: Sequence[str], extra: Column) -> Column:
         cond = extra
@@ -226,7 +237,7 @@ def asof_match(
         for c in conds if literal else conds[:1]:
             src = src.where(c)
     src_rows = src.select(
-        *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], F.col(event_time).alias("_t"), version.alias("_v")
+        *[F.col(k).alias(kc) for k, kc in zip(keys, kcols)], starts.alias("_t"), version.alias("_v")
     )
     version_type = src_rows.schema["_v"].dataType
 
@@ -287,7 +298,7 @@ def asof_match(
         unioned = src_side.union(spine_side)
     else:
         seeds = _seed_rows(src_b, bucketed(aux_keys), kcols, version_type, seed_order, no_spine, time_type,
-                           ttl if use_ttl else None)
+                           ttl if use_ttl else None, carried)
         unioned = src_side.union(seeds).union(spine_side)
 
     sweep = (
@@ -298,7 +309,7 @@ def asof_match(
     valid = " AND ".join(f"{c} IS NOT NULL" for c in ["_t", *kcols])
     if use_ttl:
         valid += f" AND _m.t >= _t - INTERVAL '{int(ttl.total_seconds() * 1_000_000)}' MICROSECOND"
-    swept = unioned.select("*", F.last("_v", ignorenulls=True).over(sweep).alias("_m")).where(F.col("_o") == SIDE_SPINE)
+    swept = unioned.select("*", carried.over(sweep).alias("_m")).where(F.col("_o") == SIDE_SPINE)
     return swept.selectExpr(
         *[f"_s.{quote(c)} AS {quote(c)}" for c in spine_type.fieldNames()],
         f"CASE WHEN {valid} THEN _m END AS {quote(out)}",

@@ -272,12 +272,14 @@ def get_historical_versions(
     event_time_column: Optional[str] = None,
     prune="eager",
     tasks: bool = False,
+    known_only: bool = False,
 ) -> DataFrame:
     """Like :func:`get_historical_features`, but one struct column ``{view}__version`` per view.
 
     The struct holds the chosen version's event time ``t``, created time ``c`` and values ``f``, and
     is null when no version qualifies -- which tells a miss apart from a match with null values.
     With ``tasks``, ``{view}__task`` is the number of the task that swept the row for the view.
+    With ``known_only``, versions created after a row's time do not count for it.
     """
     spine_df = spine_intake(spark, spine)
     time_col = event_time_column or infer_event_time(spine_df.schema)
@@ -285,7 +287,7 @@ def get_historical_versions(
     all_args = []
     for view in views:
         args = _sweep_args(spark, [(view, view.feature_names, {})])
-        args["ttl"] = view.ttl
+        args |= {"ttl": view.ttl, "known_only": known_only}
         all_args.append(args)
     prune, hot_lists = _plan_jobs(spark, spine_df, time_col, prune, all_args)
     for view, args, hot in zip(views, all_args, hot_lists):

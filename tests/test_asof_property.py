@@ -5,11 +5,13 @@ a few minutes; with ``max_group_rows=0`` every key is treated as hot, so version
 from earlier buckets through the seeds.
 """
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 
-from chronofeat.operators.asof import asof_join
+from chronofeat.operators.asof import asof_join, asof_match
 from chronofeat.operators.bounds import time_range_filter
 
 BASE = datetime(2024, 3, 1)
@@ -35,7 +37,7 @@ def _key(v):
     return (1, v)
 
 
-def brute_force(spine, source, ttl):
+def brute_force(spine, source, ttl, known_only=False):
     out = {}
     for rid, k, ts in spine:
         best = None
@@ -45,6 +47,8 @@ def brute_force(spine, source, ttl):
                     continue
                 if ttl and et < ts - ttl:
                     continue
+                if known_only and c is not None and c > ts:
+                    continue
                 rank = (et, (0, BASE) if c is None else (1, c), _key(v))
                 if best is None or rank > best[0]:
                     best = (rank, v)
@@ -84,3 +88,25 @@ def test_sweep_matches_brute_force(spark, source, spine, ttl, bucket, max_group_
     again = asof_join(sp, pruned, spine_time="ts", event_time="et", keys=["k"], created_time="c", features=["v"],
                       ttl=ttl, bucket=bucket, prune=False, prefix="f", max_group_rows=max_group_rows)
     assert all(same(r["f__v"], want[r["rid"]]) for r in again.collect())
+
+
+@pytest.mark.parametrize(
+    "keyed, ttl, bucket, max_group_rows",
+    [(True, None, None, None), (True, timedelta(minutes=30), timedelta(minutes=7), 0), (False, timedelta(hours=2), None, 0)],
+)
+def test_versions_written_later_do_not_count(spark, keyed, ttl, bucket, max_group_rows):
+    rng = random.Random(3)
+
+    def at(missing):
+        return None if rng.random() < missing else BASE + timedelta(minutes=rng.randrange(240))
+
+    # A keyless view sees every row as one group.
+    source = [(rng.choice([None, 1, 2, 3]) if keyed else 1, at(0.1), at(0.2), rng.choice([None, 1.0, 2.0, 3.0])) for _ in range(200)]
+    spine = [(i, rng.choice([None, 1, 2, 3, 4]) if keyed else 1, at(0.1)) for i in range(150)]
+    out = asof_match(spark.createDataFrame(spine, SPINE_SCHEMA), spark.createDataFrame(source, SRC_SCHEMA), spine_time="ts",
+                     event_time="et", keys=["k"] if keyed else [], created_time="c", features=["v"], ttl=ttl, bucket=bucket,
+                     max_group_rows=max_group_rows, known_only=True)
+    want = brute_force(spine, source, ttl, known_only=True)
+    got = {r["rid"]: r["_version"] and r["_version"]["f"]["v"] for r in out.collect()}
+    assert len(got) == len(spine)
+    assert all(same(got[i], want[i]) for i in want)
