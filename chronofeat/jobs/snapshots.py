@@ -12,6 +12,7 @@ from chronofeat.jobs import clickstream as C
 from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.latest import latest_per_key
+from chronofeat.plans.feed import read_changes, refresh_with_changes
 from chronofeat.plans.history import compact_history, history_store
 from chronofeat.plans.serving import get_online_features, refresh_online_views
 from chronofeat.plans.snapshot import (
@@ -115,6 +116,19 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*R.DRIVER_STATS_COLUMNS)
 
 
+def serving_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each daily run until 2025-07-01 changed in the driver snapshot, rows written late included.
+
+    The runs are worked off in two passes, the second resuming where the first one ended.
+    """
+    store = SnapshotStore(spark, job_folder(spark, "driver_feed"), ["driver_id"], "event_timestamp", "created", parts=16)
+    days = [SPAN_START + timedelta(days=d + 1) for d in range((SPAN_END - SPAN_START).days)]
+    for due in (days[:90], days):
+        refresh_with_changes(store, driver_history(spark, folder), due, start=datetime(2024, 1, 2))
+        store.expire(keep=1)
+    return read_changes(store)
+
+
 def online_offline_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Online value (snapshot to 2025-07-01) next to the offline as-of value at that instant."""
     end = SPAN_END
@@ -444,3 +458,16 @@ WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY driver_id, event_timestamp ORDER BY created DESC NULLS LAST,
   conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) = 1
 """
+
+SERVING_CHANGE_FEED_SQL = f"""
+WITH r AS (SELECT *, greatest(event_timestamp, coalesce(created, event_timestamp)) AS arrived FROM driver_stats
+           WHERE driver_id IS NOT NULL AND event_timestamp >= TIMESTAMP '2024-01-02'),
+     n AS (SELECT *, greatest(TIMESTAMP '2025-01-02', date_trunc('day', arrived) + INTERVAL 1 DAY) AS run_end FROM r
+           WHERE arrived < TIMESTAMP '2025-07-01'
+           QUALIFY row_number() OVER (PARTITION BY driver_id, run_end {_DRIVER_NEWEST}) = 1),
+     k AS (SELECT *, rank() OVER (PARTITION BY driver_id ORDER BY event_timestamp, created NULLS FIRST) AS age FROM n),
+     b AS (SELECT *, max(age) OVER (PARTITION BY driver_id ORDER BY run_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM k)
+SELECT run_end, driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips,
+       run_end > TIMESTAMP '2025-01-02' AND event_timestamp < run_end - INTERVAL 1 DAY AS is_late
+FROM b WHERE best IS NULL OR age > best
+"""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from chronofeat.functions.time import ts_literal
 from chronofeat.jobs import rides as R
 from chronofeat.operators.asof import asof_match
 from chronofeat.operators.bounds import spine_time_bounds as _bounds, time_range_filter as _prune
 from chronofeat.operators.interval import interval_join as _interval
+from chronofeat.plans.refresh import refresh_training_set, store_training_set, training_set_store
 from chronofeat.plans.retrieval import get_historical_features, get_historical_versions
+from chronofeat.plans.scoring import fit_outcome, log_loss, score_outcome
 from chronofeat.sources.export import map_arrow_batches, read_training_set, write_training_set
 from chronofeat.sources.parquet import map_columns, read_source, scan_declared
 from chronofeat.sources.spine import spine_from_sql as _from_sql, spine_intake as _intake
@@ -141,6 +144,40 @@ def training_set_export(spark: SparkSession, folder: str) -> DataFrame:
     return map_arrow_batches(read_training_set(spark, out))
 
 
+def training_set_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose driver version changes once the pushed driver updates are taken into the stored training set."""
+    view = R.driver_hourly_stats(folder)
+    store = training_set_store(spark, job_folder(spark, "order_training_set"), "event_timestamp")
+    store_training_set(store, R.order_spine(spark, folder).select("event_timestamp", "order_id", "driver_id"), [view])
+    changed = refresh_training_set(store, view, R.read_table(spark, folder, "driver_updates", R.DRIVER_UPDATES_COLUMNS))
+    version = F.col(f"{view.name}__version")
+    return changed.select(
+        "event_timestamp", "order_id", "driver_id",
+        F.col("replaced.t").alias("old_version_time"), F.col("replaced.c").alias("old_version_created"),
+        version.t.alias("new_version_time"), version.c.alias("new_version_created"),
+        *(version.f[f].alias(f"{view.name}__{f}") for f in view.feature_names),
+    )
+
+
+def order_success_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each order from 2025-06-01 on succeeds, learned from the orders before and their features.
+
+    The model is stored in the folder ``model``, and its log loss on the labelled scored orders in ``report``.
+    """
+    root, label = job_folder(spark, "order_success"), "order_is_success"
+    features = get_historical_features(spark, R.order_spine(spark, folder), R.training_views(folder), R.training_refs())
+    rows = read_training_set(spark, write_training_set(features, f"{root}/rows"))
+    since = F.col("event_timestamp") >= ts_literal(datetime(2025, 6, 1))
+    past, later = rows.where(~since), rows.where(since)
+    names = [ref.replace(":", "__") for ref in R.training_refs()]
+    model = fit_outcome(past, label, [n for n in names if n != "market__weather"], ["market__weather"])
+    model.save(f"{root}/model")
+    scored = read_training_set(spark, write_training_set(score_outcome(model, later), f"{root}/scores"))
+    rate = past.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
+    log_loss(scored, label, rate).write.json(f"{root}/report")
+    return scored.select("event_timestamp", "order_id", "driver_id", "customer_id", label, "score")
+
+
 def training_set_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """The training set from only those versions that were already written at each order's time.
 
@@ -543,3 +580,22 @@ SELECT s.requested_at, s.request_id, s.driver_id, s.customer_id,
        c.current_balance AS customer_profile__current_balance
 FROM s JOIN d USING (rid) JOIN c USING (rid)
 """
+
+_ORDER_DRIVER_VERSION = """SELECT s.rid, f.* FROM s JOIN {rows} f ON f.driver_id = s.driver_id
+             AND f.event_timestamp BETWEEN s.event_timestamp - INTERVAL 365 DAY AND s.event_timestamp
+           QUALIFY row_number() OVER (PARTITION BY s.rid ORDER BY f.event_timestamp DESC, f.created DESC NULLS LAST,
+             f.old DESC, f.conv_rate DESC NULLS LAST, f.acc_rate DESC NULLS LAST, f.avg_daily_trips DESC NULLS LAST) = 1"""
+
+TRAINING_SET_REFRESH_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS rid FROM order_spine),
+     stats AS (SELECT *, 1 AS old FROM driver_stats),
+     every AS (SELECT * FROM stats UNION ALL
+               SELECT driver_id, event_timestamp, created, conv_rate, acc_rate, avg_daily_trips, 0 FROM driver_updates),
+     o AS ({_ORDER_DRIVER_VERSION.format(rows="stats")}),
+     n AS ({_ORDER_DRIVER_VERSION.format(rows="every")})
+SELECT s.event_timestamp, s.order_id, s.driver_id, o.event_timestamp AS old_version_time, o.created AS old_version_created,
+       n.event_timestamp AS new_version_time, n.created AS new_version_created, n.conv_rate AS driver_hourly_stats__conv_rate,
+       n.acc_rate AS driver_hourly_stats__acc_rate, n.avg_daily_trips AS driver_hourly_stats__avg_daily_trips
+FROM s JOIN n ON n.rid = s.rid LEFT JOIN o ON o.rid = s.rid
+WHERE o.rid IS NULL OR o.event_timestamp <> n.event_timestamp OR o.created IS DISTINCT FROM n.created
+"""

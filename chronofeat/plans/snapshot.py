@@ -9,13 +9,16 @@ id), which is where the next incremental run or a restarted stream resumes.
 Manifest entries are one small JSON file per version under ``_manifest/``, written through the
 Hadoop FileSystem of the store's path (a temporary name renamed into place), so publishing a
 version costs no Spark job. One writer per store at a time is assumed.
+
+A large snapshot can be split into parts by a hash of its keys. A merge then rewrites only the parts that
+its batch touches; the new version goes on using the folders of all the others.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import Optional, Sequence, Union
 
@@ -23,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from chronofeat.functions.time import is_positive, ts_literal
-from chronofeat.operators.latest import merge_newest
+from chronofeat.operators.latest import latest_per_key, merge_newest
 
 TimeArg = Union[str, datetime, None]
+PART = "_part"
 
 
 def _text(t: TimeArg) -> Optional[str]:
@@ -54,6 +58,14 @@ class SnapshotVersion:
     window_start: Optional[str]
     window_end: Optional[str]
     batch_id: Optional[int]
+    #: Folder of each part, for a snapshot in parts.
+    parts: Optional[dict[str, str]] = None
+    #: Folders with the changes that led here, oldest first (see :mod:`chronofeat.plans.feed`).
+    changes: list[str] = field(default_factory=list)
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.path] if self.parts is None else list(self.parts.values())
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -67,7 +79,8 @@ class SnapshotStore:
 
     ``keys``, ``event_time`` and ``created_time`` describe the rows; ``schema`` is the row schema,
     used to read an empty snapshot before the first write. Versions are divided into folders by the
-    columns ``partition_by``.
+    columns ``partition_by``. With ``parts``, merges keep the snapshot in so many parts by key hash;
+    a store keeps the number of parts that it began with.
     """
 
     def __init__(
@@ -79,6 +92,7 @@ class SnapshotStore:
         created_time: Optional[str] = None,
         schema: Optional[StructType] = None,
         partition_by: Sequence[str] = (),
+        parts: int = 0,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -87,7 +101,9 @@ class SnapshotStore:
         self.created_time = created_time
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.parts = parts
         self._versions: Optional[list[SnapshotVersion]] = None
+        self._made: dict[int, list[str]] = {}  # folders written by this object, by version
 
     @property
     def manifest_path(self) -> str:
@@ -137,45 +153,67 @@ class SnapshotStore:
             if self.schema is None:
                 raise ValueError("empty snapshot store and no schema given")
             return self.spark.createDataFrame([], self.schema)
+        return self._rows(vs[-1].folders)
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read
         if self.schema is not None:
             # Every version has the store's schema, so no file footer needs to be inspected.
             reader = reader.schema(self.schema)
-        return reader.parquet(vs[-1].path)
+        return reader.parquet(*folders)
 
     def _publish(self, v: SnapshotVersion) -> None:
         fs, final = _fs_and_path(self.spark, f"{self.manifest_path}/{v.version:09d}.json")
         _, tmp = _fs_and_path(self.spark, f"{self.manifest_path}/.{v.version:09d}.json.tmp")
         out = fs.create(tmp, True)
         try:
-            out.write(bytearray(json.dumps(v.__dict__).encode("utf-8")))
+            out.write(bytearray(json.dumps(asdict(v)).encode("utf-8")))
         finally:
             out.close()
         if not fs.rename(tmp, final):
             raise IOError(f"could not publish snapshot version {v.version}")
 
-    def write(
+    def _next(self) -> tuple[int, str]:
+        """Number and folder of the next version. Every attempt has its own folder."""
+        prev = self.latest()
+        n = (prev.version if prev else 0) + 1
+        return n, f"{self.root}/v{n:09d}-{uuid.uuid4().hex[:12]}"
+
+    def _add(
         self,
-        df: DataFrame,
+        n: int,
+        path: str,
+        parts: Optional[dict[str, str]],
         *,
         window_start: TimeArg = None,
         window_end: TimeArg = None,
         batch_id: Optional[int] = None,
+        changes: Optional[str] = None,
     ) -> SnapshotVersion:
-        """Write ``df`` as the next version, then publish it in the manifest.
-
-        Every attempt has its own folder, so a run that stopped before publishing never blocks the
-        next one. A write without a window keeps the window end reached so far.
-        """
         prev = self.latest()
-        n = (prev.version if prev else 0) + 1
-        path = f"{self.root}/v{n:09d}-{uuid.uuid4().hex[:12]}"
         if window_end is None and prev is not None:
             window_end = prev.window_end
-        df.write.mode("errorifexists").parquet(path, partitionBy=self.partition_by or None)
-        v = SnapshotVersion(n, path, _text(window_start), _text(window_end), batch_id)
+        known = [*(prev.changes if prev else []), *([changes] if changes else [])]
+        v = SnapshotVersion(n, path, _text(window_start), _text(window_end), batch_id, parts, known)
         self._publish(v)
         self._versions = self.versions() + [v]
+        return v
+
+    def write(self, df: DataFrame, **manifest) -> SnapshotVersion:
+        """Write ``df`` as the next version, then publish it in the manifest.
+
+        ``manifest`` may hold ``window_start``, ``window_end``, ``batch_id`` and ``changes``. A run that
+        stopped before publishing never blocks the next one. A write without a window keeps the window
+        end reached so far.
+        """
+        if self.parts:
+            raise ValueError("a snapshot in parts is changed by merges only")
+        n, path = self._next()
+        df.write.mode("errorifexists").parquet(path, partitionBy=self.partition_by or None)
+        self._made[n] = [path]
+        v = self._add(n, path, None, **manifest)
         if self.schema is None:
             self.schema = self.spark.read.parquet(path).schema
         return v
@@ -183,12 +221,61 @@ class SnapshotStore:
     def merge(self, incoming: DataFrame, **manifest) -> SnapshotVersion:
         """Newest-wins upsert of ``incoming`` rows (incoming wins full ties), as a new version."""
         prev = self.latest()
-        if prev is None and self.schema is None:
-            self.schema = incoming.schema
-        stored = self.read()
-        merged = merge_newest(stored, incoming, self.keys, self.event_time, self.created_time)
+        if self.schema is None:
+            stored = prev.folders if prev else []
+            self.schema = self.spark.read.parquet(stored[0]).schema if stored else incoming.schema
+        if self.parts:
+            return self._merge_parts(incoming, **manifest)
+        merged = merge_newest(self.read(), incoming, self.keys, self.event_time, self.created_time)
         return self.write(merged, **manifest)
 
+    def _merge_parts(self, incoming: DataFrame, **manifest) -> SnapshotVersion:
+        """Write the batch by part first: the folders it fills name the parts to merge and rewrite."""
+        n, path = self._next()
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+        aligned = incoming.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields))
+        newest = latest_per_key(aligned, self.keys, self.event_time, self.created_time)
+
+        def by_part(rows: DataFrame, folder: str) -> dict[str, str]:
+            # Each part is written by one task, or by several if it is large, not by every task.
+            rows.withColumn(PART, part).hint("rebalance", PART).write.parquet(folder, partitionBy=PART)
+            fs, p = _fs_and_path(self.spark, folder)
+            names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+            return {x.removeprefix(f"{PART}="): f"{folder}/{x}" for x in names if x.startswith(f"{PART}=")}
+
+        self._made[n] = [f"{path}/batch"]
+        batch = by_part(newest, f"{path}/batch")
+        prev = self.latest()
+        parts = dict(prev.parts or {}) if prev else {}
+        if batch:
+            stored = self._rows([parts[p] for p in batch if p in parts])
+            merged = merge_newest(stored, self._rows(list(batch.values())), self.keys, self.event_time, self.created_time)
+            new = by_part(merged, f"{path}/rows")
+            self._made[n] += new.values()
+            parts |= new
+        return self._add(n, path, parts, **manifest)
+
+    def expire(self, keep: int = 2) -> list[int]:
+        """Remove old versions but the newest ``keep``, and return their numbers.
+
+        Only what this object wrote itself is removed; versions of earlier runs stay, and so does every
+        folder that a remaining version uses. Call it when nothing reads the old versions any more.
+        """
+        if keep < 1:
+            raise ValueError("the newest version must stay")
+        gone = [v.version for v in self.versions()[:-keep] if v.version in self._made]
+        for n in gone:  # first out of sight, then off the disk
+            fs, entry = _fs_and_path(self.spark, f"{self.manifest_path}/{n:09d}.json")
+            fs.delete(entry, False)
+        self._versions = [v for v in self.versions() if v.version not in gone]
+        used = {f for v in self._versions for f in v.folders}
+        for n in [n for n in self._made if n not in {v.version for v in self._versions[-keep:]}]:
+            for folder in [f for f in self._made[n] if f not in used]:
+                fs, p = _fs_and_path(self.spark, folder)
+                fs.delete(p, True)
+                self._made[n].remove(folder)
+        return gone
+
 
 def window_filter(df: DataFrame, event_time: str, start: TimeArg, end: TimeArg) -> DataFrame:
     """Rows with event time in ``[start, end)``; a missing bound is open."""

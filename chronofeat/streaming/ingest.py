@@ -60,11 +60,13 @@ def stream_into_snapshot(
     available_now: bool = True,
     query_name: Optional[str] = None,
     output_mode: str = "append",
+    keep: Optional[int] = None,
 ):
     """Merge every micro-batch of ``stream`` into ``store`` and write a version per batch.
 
     Aggregated streams come in ``output_mode`` "update": rows that changed replace equally new ones. Rows are aligned to the snapshot columns by name; other columns are not stored. With
-    ``available_now`` the call processes all available input and returns once it is done.
+    ``available_now`` the call processes all available input and returns once it is done. ``keep`` is how many
+    versions to leave; older ones that this stream wrote are removed after each batch.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -73,6 +75,8 @@ def stream_into_snapshot(
         if last is not None and last.batch_id is not None and last.batch_id >= batch_id:
             return
         store.merge(batch, batch_id=batch_id)
+        if keep:
+            store.expire(keep)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if query_name:
