@@ -1,7 +1,7 @@
 """Where jobs write snapshot versions, training sets and stream checkpoints.
 
 On a cluster this is the shared folder the session names in ``spark.checkpoint.dir``. Only a local
-session without that setting gets a fresh private folder, which is then recorded in the session.
+session without that setting gets a fresh private folder, which its Spark context then remembers.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getConf().get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+        return root.removeprefix("file:").rstrip("/") if context.master.startswith("local") else root.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="chronofeat-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chronofeat-"))
+    return context.getCheckpointDir().removeprefix("file:")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
