@@ -2,7 +2,8 @@
 
 Distinct vectors are the nodes; each keeps its smallest row ids, so a vector that fills a third of the
 table is one node. The first graph compares vectors that random projections put side by side. Every
-round then joins each node's neighbours with each other: two neighbours of one node are likely near. A
+round then joins each node's neighbours with each other, those that it has and those that have it: two
+neighbours of one node are likely near. Rounds go on until few links change, however large the table. A
 search starts from a query's own neighbours and keeps opening the best nodes it has found, all queries
 at once, until none of them has an unopened one among its best.
 """
@@ -25,12 +26,16 @@ _EDGES = StructType([StructField("node", LongType()), StructField("other", LongT
 
 @dataclass(frozen=True)
 class Graph:
-    """Size and effort: neighbours per node, rows compared at once, projections, descent rounds."""
+    """Size and effort: neighbours per node (and as many reversed ones), rows compared at once, projections.
+
+    One projection alone leaves blocks without links between them, which descent cannot join, so it takes two
+    or more. Rounds of descent end when less than the share ``settled`` of all links is new.
+    """
 
     degree: int = 32
     block: int = 4096
     projections: int = 6
-    rounds: int = 2
+    settled: float = 0.02
     beam: int = 144
     opened: int = 48
 
@@ -134,12 +139,20 @@ def _side_by_side(nodes: DataFrame, graph: Graph, seed: int) -> DataFrame:
     return map_arrow(placed.repartitionByRange("code").sortWithinPartitions("code", "node"), compare, _EDGES)
 
 
+def _reversed(edges: DataFrame, degree: int) -> DataFrame:
+    """Each node's ``degree`` best links from others, turned around. Many may link to one that is very long."""
+    return _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "new"), degree)
+
+
 def _neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """Pairs of neighbours of one node that score better than what they have."""
+    """``edges`` and the pairs of neighbours of one node that score better than what they have.
+
+    Pairs of two old neighbours were compared in an earlier round, so one of them has to be new.
+    """
     worst = edges.groupBy("node").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).alias("worst"))
     ends = nodes.select("node", "coarse").join(worst, "node").withColumnRenamed("node", "other")
-    around = edges.select("node", "other").join(ends, "other").groupBy("node")
-    lists = around.agg(F.collect_list(F.struct("other", "worst", "coarse")).alias("near")).select("near")
+    around = edges.union(_reversed(edges, degree)).select("node", "other", "new").join(ends, "other").groupBy("node")
+    lists = around.agg(F.collect_list(F.struct("other", "worst", "coarse", "new")).alias("near"), F.max("new").alias("new")).where("new").select("near")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,11 +160,12 @@ def _neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, degree: int) -
             ends = near.offsets.to_numpy() - near.offsets[0].as_py()
             flat = near.flatten()
             name, least, x = flat.field(0).to_numpy(), flat.field(1).to_numpy(), _coarse_matrix(flat.field(2))
+            new = flat.field(3).to_numpy(zero_copy_only=False)
             out: list[tuple[np.ndarray, ...]] = []
             for a, b in zip(ends[:-1], ends[1:], strict=True):
                 score = (x[a:b] @ x[a:b].T).astype(np.float64)
-                np.fill_diagonal(score, -np.inf)
-                i, j = np.nonzero(score > least[a:b, None])
+                fresh = new[a:b, None] | new[a:b]
+                i, j = np.nonzero((score > least[a:b, None]) & fresh & (name[a:b, None] != name[a:b]))
                 out.append((name[a + i], name[a + j], score[i, j]))
             if out:
                 # One pair turns up around many nodes; rounding may differ, so keep one score each.
@@ -159,8 +173,9 @@ def _neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, degree: int) -
                 _, first = np.unique(mix(one.view(np.uint64)) + two.view(np.uint64), return_index=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in (one, two, score)], names=_EDGES.names)
 
-    found = map_arrow(lists, run, _EDGES)
-    return edges.union(found).groupBy("node", "other").agg(F.max("score").alias("score"))
+    found = map_arrow(lists, run, _EDGES).withColumn("new", F.lit(True))
+    known = edges.withColumn("new", F.lit(False)).union(found)
+    return known.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
 
 
 def _scored(pairs: DataFrame, nodes: DataFrame, kind: type | None = None) -> DataFrame:
@@ -186,20 +201,22 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
     take no part, as queries neither. All vectors must have one length. Ties go to the smaller id, and a
     query's own row is no neighbour of itself.
     """
+    if graph.projections < 2:
+        raise ValueError("the first graph needs at least two projections")
     kind = _number_type(rows, vector_col)
     nodes = durable(_nodes(rows, id_col, vector_col, top))
     edges = _side_by_side(nodes, graph, 0)
     for seed in range(1, graph.projections):
         edges = edges.union(_side_by_side(nodes, graph, seed))
-    edges = durable(_best(edges.groupBy("node", "other").agg(F.max("score").alias("score")), graph.degree))
-    for _ in range(graph.rounds):
+    edges = edges.groupBy("node", "other").agg(F.max("score").alias("score")).withColumn("new", F.lit(True))
+    edges = durable(_best(edges, graph.degree))
+    while (edges.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0) > graph.settled:
         edges = durable(_best(_neighbours_of_neighbours(edges, nodes, graph.degree), graph.degree))
 
     asked = rows.select(F.col(id_col).alias("query_id"), vector_col).join(queries.select(F.col(id_col).alias("query_id")).distinct(), "query_id", "left_semi")
     asked = durable(_usable(asked, "query_id", vector_col).select("node", F.explode("ids").alias("query_id")))
     own = asked.select("node").distinct()
-    links = edges.select("node", "other")
-    links = durable(links.union(links.select("other", "node")).distinct())
+    links = durable(edges.union(_reversed(edges, graph.degree)).select("node", "other").distinct())
     start = links.join(own, "node", "left_semi").union(own.select("node", F.col("node").alias("other")))
     found = durable(_scored(start, nodes).withColumn("open", F.col("node") == F.col("other")))
     order = Window.partitionBy("node").orderBy(F.desc("score"), "other")
