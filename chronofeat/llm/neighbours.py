@@ -90,6 +90,16 @@ def _coarse_matrix(vectors: pa.Array) -> np.ndarray:
     return raw[:, :4].copy().view(np.float32) * raw[:, 4:].view(np.int8)
 
 
+def _coarse_parts(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Scales and whole numbers of coarse vectors.
+
+    Sums of products of such numbers are exact up to 1,000 components. So a pair scores the same wherever it is
+    met, and links among near copies don't change from round to round by rounding.
+    """
+    raw = np.frombuffer(b"".join(vectors.to_pylist()), dtype=np.uint8).reshape(len(vectors), -1)
+    return raw[:, :4].copy().view(np.float32).ravel().astype(np.float64), raw[:, 4:].view(np.int8).astype(np.float32)
+
+
 def _best(edges: DataFrame, degree: int) -> DataFrame:
     """The ``degree`` highest-scored edges of each node."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
@@ -123,10 +133,10 @@ def _side_by_side(nodes: DataFrame, graph: Graph, seed: int) -> DataFrame:
             if len(rows) < 2:
                 continue
             part = table.slice(rows[0], len(rows))
-            name, x = part["node"].to_numpy(), _coarse_matrix(part["coarse"])
+            name, (scale, x) = part["node"].to_numpy(), _coarse_parts(part["coarse"])
             k = min(graph.degree, len(name) - 1)
             for at in range(0, len(name), 512):  # few rows at a time keep the score table small
-                score = x[at : at + 512] @ x.T
+                score = (x[at : at + 512] @ x.T) * (scale[at : at + 512, None] * scale)
                 own = np.arange(len(score))
                 score[own, at + own] = -np.inf
                 near = np.argpartition(score, len(name) - k, axis=1)[:, len(name) - k :]
@@ -159,11 +169,11 @@ def _neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, degree: int) -
             near = batch.column(0)
             ends = near.offsets.to_numpy() - near.offsets[0].as_py()
             flat = near.flatten()
-            name, least, x = flat.field(0).to_numpy(), flat.field(1).to_numpy(), _coarse_matrix(flat.field(2))
+            name, least, (scale, x) = flat.field(0).to_numpy(), flat.field(1).to_numpy(), _coarse_parts(flat.field(2))
             new = flat.field(3).to_numpy(zero_copy_only=False)
             out: list[tuple[np.ndarray, ...]] = []
             for a, b in zip(ends[:-1], ends[1:], strict=True):
-                score = (x[a:b] @ x[a:b].T).astype(np.float64)
+                score = (x[a:b] @ x[a:b].T) * (scale[a:b, None] * scale[a:b])
                 fresh = new[a:b, None] | new[a:b]
                 i, j = np.nonzero((score > least[a:b, None]) & fresh & (name[a:b, None] != name[a:b]))
                 out.append((name[a + i], name[a + j], score[i, j]))
