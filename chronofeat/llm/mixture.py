@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from chronofeat.llm.frames import durable, map_arrow, slices, text_or_empty
-from chronofeat.llm.packing import word_encoder
+from chronofeat.llm.packing import WORD_SLICE, word_encoder
 
 #: Rows up to which the table of queue positions is broadcast; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 200_000
@@ -98,10 +98,10 @@ def _tokens(docs: DataFrame, tokenizer_file: str, key_col: str, text_col: str, s
         stored = "<u2" if max(end_id, encoder.tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(2)):
+            for texts in slices(batch.column(2), WORD_SLICE):
                 sources = batch.column(1).slice(done, len(texts))
                 before, sizes, ids = [], [], []
-                for source, made in zip(sources.to_pylist(), encoder.encode(texts.to_pylist()), strict=True):
+                for source, made in zip(sources.to_pylist(), encoder.encode(texts), strict=True):
                     made += end
                     before.append(seen.get(source, 0))
                     sizes.append(len(made) // 4)

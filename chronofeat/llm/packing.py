@@ -8,6 +8,7 @@ product of what is free and what the piece needs.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -17,13 +18,16 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chronofeat.llm.frames import durable, map_arrow, slices, text_or_empty
 
-#: Distinct words, and distinct stems, whose ids a Python worker remembers.
-WORD_CACHE = 600_000
+#: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
+WORD_CACHE = 1_000_000
+#: Text bytes that are taken apart into distinct words at once.
+WORD_SLICE = 4 << 20
 #: Pieces that are packed together. A group wastes about one sequence in thousands.
 GROUP_PIECES = 20_000
 
@@ -82,19 +86,42 @@ def best_fit(lengths: np.ndarray, capacity: Capacity = Capacity()) -> tuple[np.n
     return sequence, offset
 
 
-class _Remembered(dict):
-    """Ids of known words; others are taken from those of the texts at hand."""
+#: A run of letters that normalizing only lower-cases, and the ASCII marks after it.
+_PLAIN = "^[A-Za-zÀ-ÖØ-öø-įı-žЀ-ҁ]+[[:punct:]]*$"
+_MARKS = "([[:punct:]]+)$"
 
-    at_hand: dict[str, bytes] = {}
+#: Byte-level vocabularies write each byte as a visible character, and those that are none as one from 256 on.
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+_BYTE_LETTERS[32] = 32  # spaces stay between words
 
-    def __missing__(self, word: str) -> bytes:
-        return self.at_hand[word]
+
+def _byte_letters(text: str) -> str:
+    return text if text.isascii() else _BYTE_LETTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
+
+
+def _joined(words: pa.Array, together: int) -> list[str]:
+    """The words with spaces between them, ``together`` to a string."""
+    cuts = pa.array([*range(0, len(words), together), len(words)], pa.int32())
+    return _strings(pc.binary_join(pa.ListArray.from_arrays(cuts, words), " "))
+
+
+def _runs_of(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` one after another, and where each one begins there, with the end of the last."""
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.repeat(begins - upto[:-1], sizes) + np.arange(upto[-1])], upto
+
+
+def _strings(values: pa.Array) -> list[str]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer that lower-cases and never joins across spaces or line feeds.
 
-    Most words repeat, so their ids are remembered, for plain words without case and closing mark.
+    Each slice of texts is taken apart into its distinct words, and a word's ids are remembered. Most new words
+    are letters and closing marks, which such a tokenizer keeps apart. If its vocabulary tells where a word ends,
+    those parts skip its normalizer and its splitting, which take most of its time. Other words go through it whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -103,62 +130,65 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = _Remembered({"": b""})
-        self.stems = _Remembered()
-        self.endings: dict[str, bool] = {}
-        self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        made = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in made]
-
-    def _ids_of_letters(self, words: list[str], together: int = 100) -> list[bytes]:
-        """Ids of words that a comma ends, many to a text, which costs the library half the time."""
-        groups = [",".join(words[i : i + together]) + "," for i in range(0, len(words), together)]
-        out: list[bytes] = []
-        for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
-            ids = np.array(e.ids, "<u4")
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == np.frombuffer(self.marks[","], "<u4")) * 4).tolist()
-            out += [raw[a:b] for a, b in zip([0, *(end + 4 for end in ends[:-1])], ends, strict=True)]
-        return out
-
-    def _ends_in_letter(self, word: str) -> bool:
-        last = word[-1]
-        if last not in self.endings:
-            self.endings[last] = self.tokenizer.normalizer.normalize_str(last)[-1].isalpha()
-        return self.endings[last]
-
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words. A letter run and a single mark after it are tokenized apart anyway.
-
-        That holds for plain letters. Others may normalize to a letter and a combining mark, which a closing
-        mark then joins, or depend on their place in the word, so such words are tokenized whole.
-        """
-        parts, whole, marks = [], [], self.marks
-        for w in words:
-            mark = marks.get(w[-1], b"")
-            stem = w[:-1] if mark else w
-            if stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and self._ends_in_letter(stem.lower())):
-                parts.append((w, stem.lower(), mark))
-            else:
-                whole.append(w)
-        new = list({stem for _, stem, _ in parts} - self.stems.keys())
-        made = dict(zip(new, self._ids_of_letters(new), strict=True))
-        if len(self.stems) < WORD_CACHE:
-            self.stems.update(made)
-        self.stems.at_hand = made
-        found = {w: self.stems[stem] + mark for w, stem, mark in parts}
-        found.update(zip(whole, self._ids(whole), strict=True))
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"].get("end_of_word_suffix") if "ByteLevel" in json.dumps(spec["pre_tokenizer"]) else None
+        self.parts = None
+        if suffix:
+            bare = {"normalizer": None, "pre_tokenizer": {"type": "CharDelimiterSplit", "delimiter": " "}, "post_processor": None}
+            self.parts = Tokenizer.from_str(json.dumps(spec | bare | {"added_tokens": [], "truncation": None, "padding": None}))
+            vocabulary = self.parts.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])  # word n has the ids from ends[n] to ends[n + 1]
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of new words, and return the words' numbers."""
+        plain = pc.match_substring_regex(words, _PLAIN).to_numpy(zero_copy_only=False) & (self.parts is not None)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        first, names = len(self.numbers), _strings(words.take(pa.array(order)))
+        self.numbers.update(zip(names, range(first, first + len(names)), strict=True))
+        if plain.any():
+            letters = words.filter(pa.array(plain))
+            marked = pc.match_substring_regex(letters, _MARKS).to_numpy(zero_copy_only=False)
+            text = _joined(pc.replace_substring_regex(letters, _MARKS, r" \1"), len(letters))[0].lower()
+            parts = pc.split_pattern(pa.array([text]), " ").flatten().dictionary_encode()
+            made = self.parts.encode_batch_fast([_byte_letters(t) for t in _joined(parts.dictionary, 100)], add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in made])
+            ends = np.concatenate([[0], np.flatnonzero(self.last[ids]) + 1])
+            at = parts.indices.to_numpy()
+            ids, upto = _runs_of(ids, ends[at], np.diff(ends)[at])
+            self.ends.frombytes((len(self.ids) + upto[np.cumsum(1 + marked)]).astype(np.int64).tobytes())
+            self.ids.frombytes(ids.tobytes())
+        for e in self.tokenizer.encode_batch_fast(names[int(plain.sum()) :], add_special_tokens=False):
+            self.ids.extend(e.ids)
+            self.ends.append(len(self.ids))
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.arange(first, first + len(order))
+        return numbers
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        made = self._look_up(set().union(*words) - self.words.keys())
-        if len(self.words) < WORD_CACHE:
-            self.words.update(made)
-        self.words.at_hand = made
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
+        if not len(texts):
+            return []
+        if len(self.numbers) > WORD_CACHE:
+            self._forget()
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        numbers = np.array([self.numbers.get(w, -1) for w in _strings(coded.dictionary)])
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = self._remember(coded.dictionary.take(pa.array(new)))
+        ends = np.frombuffer(self.ends, np.int64)
+        at = numbers[coded.indices.to_numpy()]
+        ids, upto = _runs_of(np.frombuffer(self.ids, "<u4"), ends[at], ends[at + 1] - ends[at])
+        raw = ids.tobytes()
+        cuts = (4 * upto[words.offsets.to_numpy() - words.offsets[0].as_py()]).tolist()
+        return [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 _PIECES = ("piece", "start", "length", "ids_crc32")
@@ -185,9 +215,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, key_col: str, text_col
         encoder = word_encoder(vocabulary.value)
         for batch in batches:
             done = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), WORD_SLICE):
                 source, made = [], []
-                for i, ids in enumerate(encoder.encode(part.to_pylist())):
+                for i, ids in enumerate(encoder.encode(part)):
                     ids += end
                     for n, start in enumerate(range(0, len(ids), 4 * most)):
                         piece = ids[start : start + 4 * most]

@@ -112,3 +112,30 @@ def test_all_letters_before_closing_marks():
         part = texts[i : i + 20_000]
         library = tokenizer.encode_batch_fast(part, add_special_tokens=False)
         assert [m == np.array(e.ids, "<u4").tobytes() for m, e in zip(encoder.encode(part), library)].count(False) == 0
+
+
+class WholeWords:
+    """Stands for the whole tokenizer, and notes the words that it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.given = tokenizer, []
+
+    def encode_batch_fast(self, words, add_special_tokens):
+        self.given += words
+        return self.tokenizer.encode_batch_fast(words, add_special_tokens=add_special_tokens)
+
+
+def test_letters_with_marks_skip_the_normalizer_and_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    with open(VOCABULARY, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    rng = random.Random(5)
+    mixed = ["".join(rng.choices("aabcXéÉßİıΣς中1'.,;<|>$* \n\t\u0301", k=rng.randint(0, 60))) for _ in range(5000)]
+    plain = ["Thé cask, ÉTÉ... Ёлка$$$\nthé Cask", "cask, cask"]
+    for texts in (plain, mixed, plain):
+        encoder.tokenizer = WholeWords(tokenizer)
+        library = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in library]
+        assert bool(encoder.tokenizer.given) == (texts is mixed)
