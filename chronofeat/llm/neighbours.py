@@ -101,52 +101,62 @@ def _coarse_parts(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best(edges: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` highest-scored edges of each node."""
+    """The ``degree`` highest-scored edges of each node. Each edge comes once."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-    return edges.distinct().withColumn("rank", rank).where(F.col("rank") <= degree).drop("rank")
+    return edges.withColumn("rank", rank).where(F.col("rank") <= degree).drop("rank")
 
 
-def _side_by_side(nodes: DataFrame, graph: Graph, seed: int) -> DataFrame:
-    """Edges among nodes that stand close together in the order of a random projection's signs."""
+def _first_graph(nodes: DataFrame, graph: Graph) -> DataFrame:
+    """Edges among nodes that stand close together in the order of some random projection's signs.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Quantiles cut each order into blocks of about ``graph.block`` nodes, however many partitions there are. Nodes
+    of equal signs are shuffled anew for each projection, so a large group of near copies is cut elsewhere each time.
+    """
+    names = [f"p{seed}" for seed in range(graph.projections)]
+    pieces = max(1, round(nodes.count() / graph.block))
+
+    def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        name, x = batch.column(0).to_numpy().view(np.uint64), _coarse_matrix(batch.column(1))
+        for seed in range(graph.projections):
+            planes = np.random.default_rng(seed).standard_normal((x.shape[1], 24))
+            signs = ((x @ planes > 0) << np.arange(24)[::-1]).sum(axis=1)
+            yield (signs << 39) + (mix(name + np.uint64(seed + 1)) >> np.uint64(25)).astype(np.int64)
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = _coarse_matrix(batch.column(1))
-                planes = np.random.default_rng(seed).standard_normal((x.shape[1], 24))
-                code = ((x @ planes > 0) << np.arange(24)[::-1]).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code, pa.int64())], names=["node", "coarse", "code"])
+                yield pa.RecordBatch.from_arrays([pa.array(p) for p in places(batch)], names=names)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = []
+    cuts = [[] for _ in names]
+    if pieces > 1:
+        ordered = map_arrow(nodes.select("node", "coarse"), order, StructType([StructField(c, LongType()) for c in names]))
+        cuts = ordered.approxQuantile(names, [i / pieces for i in range(1, pieces)], 0.05 / pieces)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table.append(batch)
-            if sum(b.num_rows for b in table) >= graph.block:
-                yield from edges(pa.Table.from_batches(table))
-                table = []
-        if table:
-            yield from edges(pa.Table.from_batches(table))
-
-    def edges(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        pieces = max(1, round(table.num_rows / graph.block))
-        for rows in np.array_split(np.arange(table.num_rows), pieces):
-            if len(rows) < 2:
-                continue
-            part = table.slice(rows[0], len(rows))
-            name, (scale, x) = part["node"].to_numpy(), _coarse_parts(part["coarse"])
-            k = min(graph.degree, len(name) - 1)
-            for at in range(0, len(name), 512):  # few rows at a time keep the score table small
-                score = (x[at : at + 512] @ x.T) * (scale[at : at + 512, None] * scale)
-                own = np.arange(len(score))
-                score[own, at + own] = -np.inf
-                near = np.argpartition(score, len(name) - k, axis=1)[:, len(name) - k :]
-                values = np.take_along_axis(score, near, axis=1).astype(np.float64)
-                columns = np.repeat(name[at : at + 512], k), name[near].ravel(), values.ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_EDGES.names)
-
-    schema = StructType([*nodes.select("node", "coarse").schema.fields, StructField("code", LongType())])
-    placed = map_arrow(nodes.select("node", "coarse"), place, schema)
-    return map_arrow(placed.repartitionByRange("code").sortWithinPartitions("code", "node"), compare, _EDGES)
+            if batch.num_rows:
+                for seed, place in enumerate(places(batch)):
+                    block = seed * pieces + np.searchsorted(cuts[seed], place)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block, pa.int64())], names=["node", "coarse", "block"])
+
+    def compare(part: pa.Table) -> pa.Table:
+        name, (scale, x) = part["node"].to_numpy(), _coarse_parts(part["coarse"])
+        k = min(graph.degree, len(name) - 1)
+        out = [pa.table([pa.array([], f) for f in (pa.int64(), pa.int64(), pa.float64())], names=_EDGES.names)]
+        for at in range(0, len(name) if k else 0, 512):  # few rows at a time keep the score table small
+            score = (x[at : at + 512] @ x.T) * (scale[at : at + 512, None] * scale)
+            own = np.arange(len(score))
+            score[own, at + own] = -np.inf
+            near = np.argpartition(score, len(name) - k, axis=1)[:, len(name) - k :]
+            values = np.take_along_axis(score, near, axis=1).astype(np.float64)
+            columns = np.repeat(name[at : at + 512], k), name[near].ravel(), values.ravel()
+            out.append(pa.table([pa.array(c) for c in columns], names=_EDGES.names))
+        return pa.concat_tables(out)
+
+    schema = StructType([*nodes.select("node", "coarse").schema.fields, StructField("block", LongType())])
+    dealt = map_arrow(nodes.select("node", "coarse"), deal, schema)
+    found = dealt.groupBy("block").applyInArrow(compare, _EDGES)
+    return found.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"))
 
 
 def _reversed(edges: DataFrame, degree: int) -> DataFrame:
@@ -185,7 +195,7 @@ def _neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, degree: int) -
 
     found = map_arrow(lists, run, _EDGES).withColumn("new", F.lit(True))
     known = edges.withColumn("new", F.lit(False)).union(found)
-    return known.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+    return known.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
 
 
 def _scored(pairs: DataFrame, nodes: DataFrame, kind: type | None = None) -> DataFrame:
@@ -215,11 +225,7 @@ def nearest(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
         raise ValueError("the first graph needs at least two projections")
     kind = _number_type(rows, vector_col)
     nodes = durable(_nodes(rows, id_col, vector_col, top))
-    edges = _side_by_side(nodes, graph, 0)
-    for seed in range(1, graph.projections):
-        edges = edges.union(_side_by_side(nodes, graph, seed))
-    edges = edges.groupBy("node", "other").agg(F.max("score").alias("score")).withColumn("new", F.lit(True))
-    edges = durable(_best(edges, graph.degree))
+    edges = durable(_best(_first_graph(nodes, graph).withColumn("new", F.lit(True)), graph.degree))
     while (edges.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0) > graph.settled:
         edges = durable(_best(_neighbours_of_neighbours(edges, nodes, graph.degree), graph.degree))
 

@@ -37,3 +37,26 @@ def test_tables_without_usable_vectors(spark):
     for rows in ([], [(0, None), (20, [0.0, 0.0]), (None, [1.0, 0.0])], [(0, [1.0, 0.0])]):
         df = spark.createDataFrame(rows, SCHEMA)
         assert neighbours.nearest(df, df.select("vec_id")).count() == 0
+
+
+def test_first_graph_does_not_depend_on_the_number_of_partitions(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400, 8))
+    x[:200] = x[0] + 0.05 * x[:200]  # a large group of near copies
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], SCHEMA)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        # A share of 1 ends descent before its first round, and a beam of 10 opens little more than the first links.
+        graph = neighbours.Graph(degree=10, settled=1.0, beam=10, opened=1)
+        got = neighbours.nearest(df, df.where("vec_id % 20 = 0").select("vec_id"), top=5, graph=graph).toPandas()
+        edges = neighbours._first_graph(neighbours._nodes(df, "vec_id", "embedding", 5), graph)
+        assert edges.count() == 400 * 10
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    score = x.astype(np.float32).astype(np.float64) @ x.astype(np.float32).astype(np.float64).T
+    np.fill_diagonal(score, -np.inf)
+    found = sum(len(set(np.argsort(-score[q])[:5]) & set(near.vec_id)) for q, near in got.groupby("query_id"))
+    assert found >= 0.95 * 5 * 20
