@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,6 +16,8 @@ from chronofeat.workspace import shared_root
 
 #: Text bytes that one call of a column function sees, apart from single longer texts.
 SLICE_BYTES = 1 << 20
+#: Rows in a file of a condensed table, where that makes at least as many files as there are cores.
+FILE_ROWS = 1 << 18
 
 
 def package_for_workers(spark: SparkSession) -> None:
@@ -81,5 +84,19 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def durable_in_few_files(df: DataFrame) -> DataFrame:
+    """``durable`` for tables of few narrow rows, however many tasks it takes to make them.
+
+    All tasks make their rows and hold them on the executors' disks; then few write them. Each file would cost
+    a task in every later step, and on file systems without native calls for file modes also a process that
+    the executor starts, which counts with all of the executor's memory for a moment.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return durable(held.coalesce(max(held.count() // FILE_ROWS, df.sparkSession.sparkContext.defaultParallelism)))
+    finally:
+        held.unpersist()
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from chronofeat.llm.components import components
-from chronofeat.llm.frames import add_columns, durable, map_arrow
+from chronofeat.llm.frames import add_columns, durable, durable_in_few_files, map_arrow
 from chronofeat.llm.wordhash import mix, words_of
 
 WIDTH = 5
@@ -271,17 +271,17 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     hubs = lists.groupBy("value").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     pairs = lists.join(hubs, "value").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     best = _matching(pairs, nodes, least).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = durable(_confirmed(best, sets, percent))
+    links = durable_in_few_files(_confirmed(best, sets, percent))
 
     def members(of: DataFrame) -> DataFrame:
         known = components(links)
-        return durable(of.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
+        return durable_in_few_files(of.join(known, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component")))
 
     # Most components are joined by the closest pairs between them. Where such a pair fails on the full sets,
     # others may still hold, so all pairs are confirmed that lie between components still apart.
-    close = durable(_links_within(members(lists), nodes, least, percent))
-    confirmed = durable(_confirmed(close.select("a", "b").distinct(), sets, percent))
-    links = durable(links.union(confirmed))
+    close = durable_in_few_files(_links_within(members(lists), nodes, least, percent))
+    confirmed = durable_in_few_files(_confirmed(close.select("a", "b").distinct(), sets, percent))
+    links = durable_in_few_files(links.union(confirmed))
     failed = close.join(confirmed, ["a", "b"], "left_anti").select("value").distinct()
     apart = members(lists.join(failed, "value", "left_semi"))
     rest = _links_within(apart, nodes, least, percent, joining=False)

@@ -47,3 +47,18 @@ def test_components_equal_a_plain_search(spark, links):
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(got) == len({r.node for r in got})
     assert {r.node: r.component for r in got} == smallest_reachable(links)
+
+
+def test_many_tasks_leave_few_files(spark):
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    links = shuffled_chain(50, seed=3)
+    try:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        found = components(spark.createDataFrame(links, "a long, b long"))
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert {r.node: r.component for r in found.collect()} == smallest_reachable(links)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
