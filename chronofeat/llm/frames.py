@@ -18,16 +18,21 @@ from chronofeat.workspace import shared_root
 SLICE_BYTES = 1 << 20
 #: Rows in a file of a condensed table, where that makes at least as many files as there are cores.
 FILE_ROWS = 1 << 18
+#: Workers live on between tasks. These settings make them return what a task has freed, which they would otherwise hold.
+WORKER_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(4 << 20), "MALLOC_TRIM_THRESHOLD_": str(4 << 20)}
 
 
 def package_for_workers(spark: SparkSession) -> None:
-    """Let Python workers find this package where the driver program found it.
+    """Let Python workers find this package where the driver program found it, and return memory they have freed.
 
-    On a cluster without that folder, the package comes as usual, by ``--py-files`` or installed.
+    On a cluster without that folder, the package comes as usual, by ``--py-files`` or installed. Settings of
+    the session (``spark.executorEnv``) come first.
     """
     own, known = str(Path(__file__).parents[2]), spark.sparkContext.environment
     if own not in known.get("PYTHONPATH", "").split(os.pathsep):
         known["PYTHONPATH"] = os.pathsep.join(filter(None, [known.get("PYTHONPATH"), own]))
+    for name, value in WORKER_MEMORY.items():
+        known.setdefault(name, value)
 
 
 def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from chronofeat.llm.frames import durable, map_arrow, slices, text_or_empty
 
 #: Distinct words whose ids a Python worker remembers; beyond that it starts anew.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 300_000
 #: Text bytes that are taken apart into distinct words at once.
 WORD_SLICE = 4 << 20
 #: Pieces that are packed together. A group wastes about one sequence in thousands.

@@ -7,7 +7,6 @@ from a prefix sum of weighted values, so every window costs the same whatever it
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +22,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+#: The longest table of powers that is kept, for texts of some megabytes.
+_KEPT_POWERS = 1 << 22
+_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(base, -1, 1 << 64)
-    out = []
-    for b in (base, inverse):
-        p = np.full(length, b, dtype=np.uint64)
+    """Powers of ``base`` and of its inverse, ``length`` or more. Only the longest table of each base is kept."""
+    if base in _tables and len(_tables[base][0]) >= length:
+        return _tables[base]
+    size, out = -(-length >> 16) << 16, []
+    for b in (base, pow(base, -1, 1 << 64)):
+        p = np.full(size, b, dtype=np.uint64)
         p[0] = 1
         out.append(np.multiply.accumulate(p))
+    if size <= _KEPT_POWERS:
+        _tables[base] = out[0], out[1]
     return out[0], out[1]
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
     """Hash of ``values[s:e]`` for every start and end; equal runs get equal hashes anywhere."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    power, inverse = _powers(int(base), size)
+    power, inverse = _powers(int(base), len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
